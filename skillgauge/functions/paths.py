@@ -46,7 +46,7 @@ def landing_day_of(path: Column, root: str) -> Column:
     in, at any depth. NULL for directory markers, other folders and invalid dates."""
     pattern = "^" + _quoted(root.rstrip("/")) + r"/(\d{4}/\d{2}/\d{2})/archivos/.*[^/]$"
     token = F.regexp_extract(path, pattern, 1)
-    return F.when(token != "", F.try_to_date(token, F.lit("yyyy/MM/dd")))
+    return F.when(token != "", F.try_to_date(token, "yyyy/MM/dd"))
 
 
 def prefix_day_of(path: Column, root: str) -> Column:
@@ -54,7 +54,7 @@ def prefix_day_of(path: Column, root: str) -> Column:
     date, whatever folder follows; NULL otherwise. Used to partition Bronze."""
     pattern = "^" + _quoted(root.rstrip("/")) + r"/(\d{4}/\d{2}/\d{2})/"
     token = F.regexp_extract(path, pattern, 1)
-    return F.when(token != "", F.try_to_date(token, F.lit("yyyy/MM/dd")))
+    return F.when(token != "", F.try_to_date(token, "yyyy/MM/dd"))
 
 
 def path_day_token(day: dt.date, slashes: bool = True) -> str:

@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANK_ORDER = (
-    F.col("demand_score_1_to_5").desc(),
-    F.col("frequency").desc(),
-    F.col("skill_name").asc(),
-    F.col("seniority_level").asc(),
-)
+def rank_order() -> list:
+    """Score and frequency descending, then skill and level in code-point order."""
+    return [
+        F.col("demand_score_1_to_5").desc(),
+        F.col("frequency").desc(),
+        F.col("skill_name").asc(),
+        F.col("seniority_level").asc(),
+    ]
 
 
 def filter_seniority(gold: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -70,8 +72,8 @@ def top_seniority(gold: DataFrame) -> DataFrame:
 def full_ranking(gold: DataFrame) -> DataFrame:
     """Every Gold row with ``overall_rank`` and ``level_rank``, both unique and 1-based,
     in the order score, frequency (both descending), skill, level."""
-    overall = Window.orderBy(*RANK_ORDER)
-    per_level = Window.partitionBy("seniority_level").orderBy(*RANK_ORDER)
+    overall = Window.orderBy(*rank_order())
+    per_level = Window.partitionBy("seniority_level").orderBy(*rank_order())
     return gold.select(
         "skill_name",
         "seniority_level",
@@ -94,7 +96,7 @@ def main_table(
         "demand_score_1_to_5",
         "frequency",
         "learning_url",
-        F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("long").alias("position"),
+        F.row_number().over(Window.orderBy(*rank_order())).cast("long").alias("position"),
     )
 
 
