@@ -88,7 +88,11 @@ def replace_partitions(
     """
     values = list(values)
     seen = Observation(f"partitions_of_{column}")
-    observed = df.observe(seen, F.collect_set(F.col(column).cast("string")).alias("parts"))
+    observed = df.observe(
+        seen,
+        F.collect_set(F.col(column).cast("string")).alias("parts"),
+        F.max(F.col(column).isNull().cast("int")).alias("has_null"),
+    )
     writer_df = observed.sortWithinPartitions(column, *sort_by) if sort_by else observed
     (
         writer_df.write.mode("overwrite")
@@ -96,7 +100,10 @@ def replace_partitions(
         .partitionBy(column)
         .parquet(table)
     )
-    written = set(seen.get.get("parts") or [])
+    metrics = seen.get
+    written = set(metrics.get("parts") or [])
+    if metrics.get("has_null") == 1:
+        written.add(_partition_literal(None))
     empty = df.drop(column).limit(0)
     for value in values:
         if _partition_literal(value) not in written:
