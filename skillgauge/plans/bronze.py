@@ -128,3 +128,65 @@ def media_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def seniority_distribution_daily(spark: SparkSession, folder: str) -> DataFrame:
     docs = matching.with_seniority(matching.with_search_text(TableFolder(spark, folder).bronze()))
     return audits.level_distribution(docs.drop("search_text"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above with
+# their default parameters. Tests compare each job with its statement.
+
+BRONZE_DAY_SCAN_SQL = """
+SELECT * FROM raw_transcriptions
+WHERE CAST(ingestion_timestamp AS DATE) = DATE '2026-03-03' OR contains(file_path, '2026/03/03')
+"""
+
+BRONZE_LATEST_PER_PATH_SQL = """
+SELECT file_path, file_name, extracted_content, ingestion_timestamp, ingest_count FROM (
+  SELECT *, count(*) OVER (PARTITION BY file_path) AS ingest_count,
+         row_number() OVER (PARTITION BY file_path
+                            ORDER BY ingestion_timestamp DESC, extracted_content DESC NULLS LAST,
+                                     file_name DESC NULLS LAST) AS rn
+  FROM raw_transcriptions)
+WHERE rn = 1
+"""
+
+BRONZE_DUPLICATE_AUDIT_SQL = """
+SELECT file_path, count(*) AS row_count,
+       count(DISTINCT row(file_name, ingestion_timestamp, extracted_content)) AS distinct_rows,
+       count(DISTINCT extracted_content)
+         + max(CASE WHEN extracted_content IS NULL THEN 1 ELSE 0 END) AS distinct_contents,
+       min(ingestion_timestamp) AS first_ingestion, max(ingestion_timestamp) AS last_ingestion
+FROM raw_transcriptions GROUP BY file_path HAVING count(*) >= 2
+"""
+
+LATE_FILE_AUDIT_SQL = r"""
+SELECT *, CAST(ingestion_date - landing_date AS INTEGER) AS days_late FROM (
+  SELECT file_path, file_name, ingestion_timestamp,
+         CAST(try_strptime(regexp_extract(file_path,
+              '^file:/lake/landing/(\d{4}/\d{2}/\d{2})/', 1), '%Y/%m/%d') AS DATE) AS landing_date,
+         CAST(ingestion_timestamp AS DATE) AS ingestion_date
+  FROM raw_transcriptions)
+WHERE landing_date IS NOT NULL AND landing_date <> ingestion_date
+"""
+
+TAXONOMY_VALIDATE_SQL = r"""
+WITH t AS (
+  SELECT *, count(*) OVER (PARTITION BY keyword, standardized_name, skill_category, language)
+           AS copies
+  FROM skills_taxonomy),
+conflicts AS (
+  SELECT lower(keyword) AS lk FROM t WHERE keyword IS NOT NULL AND standardized_name IS NOT NULL
+  GROUP BY lk HAVING count(DISTINCT standardized_name) >= 2)
+SELECT DISTINCT keyword, standardized_name, problem FROM (
+  SELECT keyword, standardized_name, 'null_keyword' AS problem FROM t WHERE keyword IS NULL
+  UNION ALL
+  SELECT keyword, standardized_name, 'null_name' FROM t WHERE standardized_name IS NULL
+  UNION ALL
+  SELECT keyword, standardized_name, 'empty_keyword' FROM t WHERE trim(keyword, ' ') = ''
+  UNION ALL
+  SELECT keyword, standardized_name, 'untrimmed_keyword' FROM t
+  WHERE regexp_matches(keyword, '^\s|\s$')
+  UNION ALL
+  SELECT keyword, standardized_name, 'repeated_row' FROM t WHERE copies > 1
+  UNION ALL
+  SELECT keyword, standardized_name, 'name_conflict' FROM t
+  WHERE lower(keyword) IN (SELECT lk FROM conflicts))
+"""

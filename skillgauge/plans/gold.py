@@ -73,3 +73,88 @@ def dashboard_main_table(
 
 def dashboard_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scorecards(_gold(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above
+# return, with their default parameters. Tests compare each job with its statement.
+
+GOLD_SKILLS_SCORING_SQL = """
+WITH counts AS (
+  SELECT skill_name, seniority_level, count(*) AS frequency,
+         max(processed_timestamp) AS processed_timestamp
+  FROM normalized_skills GROUP BY skill_name, seniority_level),
+level_max AS (
+  SELECT seniority_level, max(frequency) AS max_f FROM counts GROUP BY seniority_level)
+SELECT c.skill_name, c.seniority_level, c.frequency,
+       CAST(round(CAST(4 * c.frequency AS DOUBLE) / m.max_f) + 1 AS BIGINT) AS demand_score_1_to_5,
+       'https://www.google.com/search?q=curriculum+course+java+' || replace(c.skill_name, ' ', '+')
+         AS learning_url,
+       c.processed_timestamp
+FROM counts c JOIN level_max m USING (seniority_level)
+"""
+
+SKILL_COUNTS_SQL = """
+SELECT skill_name, seniority_level, count(*) AS frequency,
+       max(processed_timestamp) AS processed_timestamp
+FROM normalized_skills GROUP BY skill_name, seniority_level
+"""
+
+SENIORITY_MAX_FREQUENCY_SQL = f"""
+SELECT seniority_level, max(frequency) AS max_f FROM ({SKILL_COUNTS_SQL}) GROUP BY seniority_level
+"""
+
+DEMAND_SCORE_SQL = f"""
+SELECT skill_name, seniority_level, frequency, demand_score_1_to_5, processed_timestamp
+FROM ({GOLD_SKILLS_SCORING_SQL})
+"""
+
+REPORT_FILTER_SENIORITY_SQL = f"""
+SELECT * FROM ({GOLD_SKILLS_SCORING_SQL}) WHERE seniority_level IN ('Senior')
+"""
+
+REPORT_FILTER_DATES_SQL = f"""
+SELECT * FROM ({GOLD_SKILLS_SCORING_SQL})
+WHERE CAST(processed_timestamp AS DATE) BETWEEN DATE '2026-04-04' - 29 AND DATE '2026-04-04'
+"""
+
+REPORT_SKILL_MATRIX_SQL = f"""
+SELECT skill_name, min(learning_url) AS learning_url, CAST(sum(frequency) AS BIGINT) AS frequency,
+       avg(demand_score_1_to_5) AS avg_score, max(demand_score_1_to_5) AS max_score
+FROM ({GOLD_SKILLS_SCORING_SQL}) GROUP BY skill_name
+"""
+
+REPORT_DISTINCT_SKILLS_SQL = f"""
+SELECT count(DISTINCT skill_name) AS distinct_skills FROM ({GOLD_SKILLS_SCORING_SQL})
+"""
+
+REPORT_LAST_UPDATED_SQL = f"""
+SELECT max(processed_timestamp) AS last_updated FROM ({GOLD_SKILLS_SCORING_SQL})
+"""
+
+REPORT_FULL_RANKING_SQL = f"""
+SELECT skill_name, seniority_level, frequency, demand_score_1_to_5, learning_url,
+       row_number() OVER (ORDER BY demand_score_1_to_5 DESC, frequency DESC, skill_name,
+                          seniority_level) AS overall_rank,
+       row_number() OVER (PARTITION BY seniority_level ORDER BY demand_score_1_to_5 DESC,
+                          frequency DESC, skill_name) AS level_rank
+FROM ({GOLD_SKILLS_SCORING_SQL})
+"""
+
+REPORT_TOP_SENIORITY_SQL = f"""
+SELECT seniority_level, CAST(sum(frequency) AS BIGINT) AS total_frequency
+FROM ({GOLD_SKILLS_SCORING_SQL}) GROUP BY seniority_level
+ORDER BY total_frequency DESC, seniority_level LIMIT 1
+"""
+
+DASHBOARD_MAIN_TABLE_SQL = f"""
+SELECT skill_name, seniority_level, demand_score_1_to_5, frequency, learning_url,
+       row_number() OVER (ORDER BY demand_score_1_to_5 DESC, frequency DESC, skill_name,
+                          seniority_level) AS position
+FROM ({REPORT_FILTER_DATES_SQL}) WHERE seniority_level IN ('Senior')
+"""
+
+DASHBOARD_SCORECARDS_SQL = f"""
+SELECT (SELECT count(DISTINCT skill_name) FROM ({GOLD_SKILLS_SCORING_SQL})) AS distinct_skills,
+       (SELECT seniority_level FROM ({REPORT_TOP_SENIORITY_SQL})) AS top_seniority_level,
+       (SELECT max(processed_timestamp) FROM normalized_skills) AS last_updated
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillgauge.operators import audits, modeling, quality, scoring, trends
 from skillgauge.plans import defaults as D
+from skillgauge.plans.gold import GOLD_SKILLS_SCORING_SQL
 from skillgauge.sources import TableFolder
 
 
@@ -62,3 +63,111 @@ def business_demand_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_schema_validate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.silver_problems(TableFolder(spark, folder).silver())
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above with
+# their default parameters. Tests compare each job with its statement.
+
+SKILL_TREND_DAILY_SQL = """
+SELECT execution_date, skill_name, seniority_level, count(*) AS mentions
+FROM normalized_skills GROUP BY ALL
+"""
+
+SKILL_TREND_ROLLING_7D_SQL = """
+WITH daily AS (
+  SELECT skill_name, execution_date AS d, count(*) AS n FROM normalized_skills GROUP BY ALL),
+days AS (
+  SELECT CAST(range AS DATE) AS as_of
+  FROM range(TIMESTAMP '2026-01-05', TIMESTAMP '2026-04-05', INTERVAL 1 DAY))
+SELECT daily.skill_name, days.as_of, CAST(sum(n) AS BIGINT) AS mentions_7d,
+       CAST(coalesce(sum(n) FILTER (WHERE d = days.as_of), 0) AS BIGINT) AS mentions_day
+FROM days JOIN daily ON daily.d BETWEEN days.as_of - 6 AND days.as_of
+GROUP BY ALL
+"""
+
+NEW_SKILLS_DETECTED_SQL = """
+WITH firsts AS (
+  SELECT skill_name, min(execution_date) AS first_seen, count(*) AS total_mentions
+  FROM normalized_skills GROUP BY skill_name)
+SELECT f.skill_name, f.first_seen,
+       (SELECT count(*) FROM normalized_skills s
+        WHERE s.skill_name = f.skill_name AND s.execution_date = f.first_seen) AS first_day_mentions,
+       f.total_mentions
+FROM firsts f
+"""
+
+
+def _gold_until(day: str) -> str:
+    return GOLD_SKILLS_SCORING_SQL.replace(
+        "FROM normalized_skills GROUP BY",
+        f"FROM normalized_skills WHERE execution_date <= DATE '{day}' GROUP BY",
+    )
+
+
+DEMAND_SCORE_CHANGE_SQL = f"""
+SELECT coalesce(b.skill_name, a.skill_name) AS skill_name,
+       coalesce(b.seniority_level, a.seniority_level) AS seniority_level,
+       b.frequency AS frequency_before, a.frequency AS frequency_after,
+       b.demand_score_1_to_5 AS score_before, a.demand_score_1_to_5 AS score_after,
+       a.demand_score_1_to_5 - b.demand_score_1_to_5 AS score_change
+FROM ({_gold_until('2026-03-05')}) b
+FULL OUTER JOIN ({_gold_until('2026-04-04')}) a
+  ON a.skill_name = b.skill_name AND a.seniority_level = b.seniority_level
+"""
+
+GOLD_DAILY_SNAPSHOTS_SQL = """
+WITH days AS (
+  SELECT CAST(range AS DATE) AS as_of
+  FROM range(TIMESTAMP '2026-01-05', TIMESTAMP '2026-04-05', INTERVAL 1 DAY)),
+counts AS (
+  SELECT as_of, skill_name, seniority_level, count(*) AS frequency,
+         max(processed_timestamp) AS processed_timestamp
+  FROM days JOIN normalized_skills ON execution_date <= as_of GROUP BY ALL)
+SELECT as_of, skill_name, seniority_level, frequency,
+       CAST(round(CAST(4 * frequency AS DOUBLE)
+            / max(frequency) OVER (PARTITION BY as_of, seniority_level)) + 1 AS BIGINT)
+         AS demand_score_1_to_5,
+       processed_timestamp
+FROM counts
+"""
+
+SKILL_LEVEL_SHARE_SQL = """
+WITH counts AS (
+  SELECT skill_name, seniority_level, count(*) AS mentions FROM normalized_skills GROUP BY ALL)
+SELECT skill_name, seniority_level, mentions,
+       mentions / sum(mentions) OVER (PARTITION BY skill_name) AS share
+FROM counts
+"""
+
+SILVER_DUPLICATE_AUDIT_SQL = """
+SELECT file_name, skill_name, seniority_level, execution_date, processed_timestamp,
+       count(*) AS copies
+FROM normalized_skills GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DLQ_REASON_SUMMARY_SQL = """
+SELECT execution_date, error_reason, count(*) AS dead_letters,
+       count(DISTINCT file_name) AS distinct_files
+FROM normalized_skills_dlq GROUP BY ALL
+"""
+
+SKILL_BY_CATEGORY_REPORT_SQL = f"""
+WITH categories AS (
+  SELECT standardized_name AS skill_name, min(skill_category) AS skill_category
+  FROM skills_taxonomy WHERE standardized_name IS NOT NULL GROUP BY ALL)
+SELECT c.skill_category, g.seniority_level, CAST(sum(g.frequency) AS BIGINT) AS frequency,
+       count(DISTINCT g.skill_name) AS skills
+FROM ({GOLD_SKILLS_SCORING_SQL}) g LEFT JOIN categories c USING (skill_name)
+GROUP BY ALL
+"""
+
+SILVER_SCHEMA_VALIDATE_SQL = """
+SELECT * FROM (
+  SELECT file_name, skill_name, seniority_level, execution_date, processed_timestamp,
+         CASE WHEN file_name IS NULL OR skill_name IS NULL OR seniority_level IS NULL
+                   OR execution_date IS NULL OR processed_timestamp IS NULL THEN 'null_column'
+              WHEN seniority_level NOT IN ('Junior', 'Senior', 'Arquitecto') THEN 'bad_level'
+         END AS reason
+  FROM normalized_skills)
+WHERE reason IS NOT NULL
+"""
