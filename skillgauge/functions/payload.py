@@ -39,10 +39,14 @@ def wrap_raw_text(text: Column) -> Column:
 
 
 def json_or_wrapped(text: Column) -> Column:
-    """The JSON value of ``text`` when it is one valid value, else ``{"raw_text": text}``."""
-    return F.when(is_single_json(text), F.to_json(F.try_parse_json(text))).otherwise(
-        wrap_raw_text(text)
-    )
+    """The JSON value of ``text`` when it is one valid value, else ``{"raw_text": text}``.
+
+    The value is read back from the array-wrapped parse that the validity test already
+    made, so each payload is parsed twice rather than three times."""
+    as_array = _wrapped_parse(text, "[", "]")
+    return F.when(
+        is_single_json(text), F.to_json(F.try_variant_get(as_array, "$[0]", "variant"))
+    ).otherwise(wrap_raw_text(text))
 
 
 def search_text_of(payload: Column) -> Column:

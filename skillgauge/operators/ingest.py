@@ -23,7 +23,8 @@ from skillgauge.functions.paths import (
     file_name_of,
     ingest_route,
 )
-from skillgauge.functions.payload import is_single_json, utf8_text, wrap_raw_text
+from skillgauge.functions.payload import is_single_json, json_or_wrapped, utf8_text, wrap_raw_text
+from skillgauge.sources.parallelism import spread
 
 # Sentence stored as the text of a media file until an external service transcribes it.
 MEDIA_PLACEHOLDER = "[PROCESSED BY API] External processing requested for "
@@ -59,7 +60,7 @@ def media_manifest(listing: DataFrame, placeholder: str = MEDIA_PLACEHOLDER) ->
 
 
 def _readable(listing: DataFrame, route: str | None) -> DataFrame:
-    files = classify_files(listing).where(F.col("route") != ROUTE_MEDIA)
+    files = spread(classify_files(listing).where(F.col("route") != ROUTE_MEDIA))
     if route is not None:
         files = files.where(F.col("route") == route)
     return files.withColumn("text", utf8_text(F.col("content"))).drop("content")
@@ -81,13 +82,11 @@ def json_ingest(listing: DataFrame) -> DataFrame:
     lines, a byte-order mark, empty or truncated text) is wrapped as raw text, which is
     not a failure."""
     files = _readable(listing, ROUTE_JSON).where(F.col("text").isNotNull())
-    valid = is_single_json(F.col("text"))
+    content = json_or_wrapped(F.col("text"))
     return files.select(
         "path",
-        F.when(valid, F.to_json(F.try_parse_json(F.col("text"))))
-        .otherwise(wrap_raw_text(F.col("text")))
-        .alias("extracted_content"),
-        (~valid).alias("is_wrapped"),
+        content.alias("extracted_content"),
+        (~F.col("text").isNotNull() | ~is_single_json(F.col("text"))).alias("is_wrapped"),
     )
 
 
@@ -103,12 +102,7 @@ def bronze_rows(
     decoded = readable.select(
         "file_name",
         F.col("path").alias("file_path"),
-        F.when(
-            F.col("route") == ROUTE_JSON,
-            F.when(
-                is_single_json(F.col("text")), F.to_json(F.try_parse_json(F.col("text")))
-            ).otherwise(wrap_raw_text(F.col("text"))),
-        )
+        F.when(F.col("route") == ROUTE_JSON, json_or_wrapped(F.col("text")))
         .otherwise(wrap_raw_text(F.col("text")))
         .alias("extracted_content"),
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES, seniority_of
 from skillgauge.functions.paths import path_day_token
 from skillgauge.functions.payload import is_single_json, search_text_of
+from skillgauge.sources.parallelism import spread
 
 NO_SKILLS_REASON = "No relevant Java skills detected"
 INVALID_PAYLOAD_REASON = "Payload is missing or is not valid JSON"
@@ -55,7 +56,9 @@ def bronze_day_scan(bronze: DataFrame, day: dt.date) -> DataFrame:
 
 
 def with_search_text(bronze: DataFrame, payload: str = "extracted_content") -> DataFrame:
-    return bronze.withColumn("search_text", search_text_of(F.col(payload)))
+    """Add the lower-case search text. Rendering and matching are CPU-bound, so an input
+    read as fewer partitions than the session's parallelism is spread first."""
+    return spread(bronze).withColumn("search_text", search_text_of(F.col(payload)))
 
 
 def with_seniority(docs: DataFrame, rules=DEFAULT_LEVEL_RULES, default=DEFAULT_LEVEL) -> DataFrame:
@@ -69,6 +72,13 @@ def keyword_count_within(keywords: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
+def broadcastable(keywords: DataFrame) -> bool:
+    """Whether the keyword list is small enough to pair with every document in each
+    task. Plan statistics only give compressed file sizes, which do not bound the number
+    of rows, so the list is counted, reading at most the limit plus one row."""
+    return keyword_count_within(keywords, BROADCAST_KEYWORD_LIMIT) is not None
+
+
 def _broadcast_match(docs: DataFrame, keywords: DataFrame, how: str) -> DataFrame:
     cond = F.col("search_text").contains(F.col("keyword"))
     return docs.join(F.broadcast(keywords), cond, how)
@@ -117,7 +127,7 @@ def match_keywords(docs: DataFrame, keywords: DataFrame, how: str = "inner") ->
     """Pair each document (with ``search_text``) with every keyword it contains; adds
     ``keyword`` and ``standardized_name``. ``how='left'`` keeps unmatched documents with
     NULL keyword. Repeated documents are kept and matched separately."""
-    if keyword_count_within(keywords, BROADCAST_KEYWORD_LIMIT) is not None:
+    if broadcastable(keywords):
         return _broadcast_match(docs, keywords, how)
     return _gram_match(docs, keywords, how)
 

@@ -119,7 +119,10 @@ def overwrite_table(
 ) -> None:
     """Replace a whole table, optionally partitioned and sorted within files."""
     if column is not None:
-        df = df.repartition(column).sortWithinPartitions(column, *sort_by)
+        # Rebalance rather than repartition by the partition column: adaptive execution
+        # splits a very large day over several tasks and merges small ones, so one
+        # partition value never ends up in a single task.
+        df = df.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
         df.write.mode("overwrite").partitionBy(column).parquet(table)
     else:
         df.write.mode("overwrite").parquet(table)

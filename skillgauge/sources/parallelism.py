@@ -1,0 +1,21 @@
+"""Matching the number of input partitions to the work done on them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when it is read as fewer
+    partitions than that (a single small file, say), so CPU-bound work that follows runs
+    on every core. Inputs of many files already have enough partitions and are returned
+    as they are, with no shuffle."""
+    try:
+        sc = df.sparkSession.sparkContext
+        target = sc.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep their partitioning
+        return df
+    if current >= target:
+        return df
+    return df.repartition(target)
