@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgauge.schemas import LEVELS
+
 def rank_order() -> list:
     """Score and frequency descending, then skill and level in code-point order."""
     return [
@@ -111,3 +113,18 @@ def scorecards(gold: DataFrame) -> DataFrame:
         _top_level_expr().alias("top_seniority_level"),
         F.max("processed_timestamp").alias("last_updated"),
     )
+
+
+def level_pivot(gold: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
+    """One row per skill with its frequency and score at each level side by side (NULL
+    where the skill has no mentions at that level) and its total frequency. The levels
+    are listed up front, so no extra job is run to discover them."""
+    cols = []
+    for level in levels:
+        at = F.col("seniority_level") == F.lit(level)
+        key = level.lower()
+        cols.append(F.max(F.when(at, F.col("frequency"))).alias(f"{key}_frequency"))
+        cols.append(F.max(F.when(at, F.col("demand_score_1_to_5"))).alias(f"{key}_score"))
+    return gold.groupBy("skill_name").agg(
+        *cols, F.sum("frequency").cast("long").alias("total_frequency")
+    )

@@ -75,6 +75,11 @@ def dashboard_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scorecards(_gold(spark, folder))
 
 
+def skill_level_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per skill, frequency and score at each level side by side, for a matrix view."""
+    return reports.level_pivot(_gold(spark, folder))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs above
 # return, with their default parameters. Tests compare each job with its statement.
 
@@ -158,3 +163,15 @@ SELECT (SELECT count(DISTINCT skill_name) FROM ({GOLD_SKILLS_SCORING_SQL})) AS d
        (SELECT seniority_level FROM ({REPORT_TOP_SENIORITY_SQL})) AS top_seniority_level,
        (SELECT max(processed_timestamp) FROM normalized_skills) AS last_updated
 """
+
+SKILL_LEVEL_PIVOT_SQL = f"""
+SELECT skill_name,
+       max(frequency) FILTER (WHERE seniority_level = 'Junior') AS junior_frequency,
+       max(demand_score_1_to_5) FILTER (WHERE seniority_level = 'Junior') AS junior_score,
+       max(frequency) FILTER (WHERE seniority_level = 'Senior') AS senior_frequency,
+       max(demand_score_1_to_5) FILTER (WHERE seniority_level = 'Senior') AS senior_score,
+       max(frequency) FILTER (WHERE seniority_level = 'Arquitecto') AS arquitecto_frequency,
+       max(demand_score_1_to_5) FILTER (WHERE seniority_level = 'Arquitecto') AS arquitecto_score,
+       CAST(sum(frequency) AS BIGINT) AS total_frequency
+FROM ({GOLD_SKILLS_SCORING_SQL}) GROUP BY skill_name
+"""

@@ -6,7 +6,6 @@ built: the settings below can all be changed at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,58 +37,39 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     try:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+        sc = spark.sparkContext
+        value = sc.getConf().get(CHECKPOINT_SETTING, None)
+        if not value:
+            current = sc._jsc.sc().getCheckpointDir()
+            value = current.get() if current.isDefined() else None
     except Exception:  # Spark Connect sessions have no SparkContext
         value = None
     return value or None
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint directory
+    set on the SparkContext).
 
-    On a cluster the setting must be given, since a machine-local folder would not be seen
-    by the executors. In local mode an unset value is filled with a fresh folder under the
-    system temporary directory, which is then used as the checkpoint directory too.
+    On a cluster one of them must be set, since a machine-local folder would not be seen
+    by the executors. In local mode, when neither is set, a fresh folder under the system
+    temporary directory becomes the checkpoint directory.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
-    master = spark.conf.get("spark.master", None)
-    if master is None:
-        try:
-            master = spark.sparkContext.master
-        except Exception:
-            master = ""
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = ""
     if not str(master).startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="skillgauge-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    try:
-        spark.sparkContext.setCheckpointDir(folder)
-    except Exception:
-        pass
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skillgauge-"))
+    return _configured_checkpoint_dir(spark).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/skillgauge/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be used with ``os`` functions."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
-def exists_local(uri: str) -> bool:
-    return is_local_uri(uri) and os.path.exists(local_path(uri))
