@@ -190,3 +190,46 @@ def stored_new_readable(spark, folder, raw_paths):
     files = landing_files_all_days(TableFolder(spark, folder).landing_files(), ROOT)
     rows = ingest.bronze_rows(files, NOW)
     return {r.file_path for r in rows.collect()} - raw_paths
+
+
+def test_backfill_formula(spark, folder):
+    from skillgauge.sources.landing import landing_files_all_days
+
+    first, last = dt.date(2026, 1, 5), dt.date(2026, 4, 4)
+    now = dt.datetime(2026, 4, 5, 6, 0)
+    t = TableFolder(spark, folder)
+    tokens = [(first + dt.timedelta(days=i)).strftime("/%Y/%m/%d/") for i in range((last - first).days + 1)]
+    raw = t.bronze()
+    kept = raw.where(~F.exists(F.array(*[F.lit(x) for x in tokens]), lambda x: F.col("file_path").contains(x)))
+    files = landing_files_all_days(t.landing_files(), ROOT).where(F.col("landing_date").between(first, last))
+    want = bronze_rows(kept) + bronze_rows(ingest.bronze_rows(files, now))
+    assert bronze_rows(stored.bronze_backfill(spark, folder)) == want
+
+
+def test_full_rebuild_against_python(spark, folder):
+    from tests import bruteforce as bf
+    import re
+
+    t = TableFolder(spark, folder)
+    keywords = bf.taxonomy_load([r.asDict() for r in t.taxonomy().collect()])
+    best = {}
+    for r in (x.asDict() for x in t.bronze().collect()):
+        key = (r["ingestion_timestamp"], r["extracted_content"] is not None, r["extracted_content"] or "")
+        if r["file_path"] not in best or key > best[r["file_path"]][0]:
+            best[r["file_path"]] = (key, r)
+    prefix = re.compile(r"^file:/lake/landing/(\d{4})/(\d{2})/(\d{2})/")
+    want = Counter()
+    for _, r in best.values():
+        m = prefix.match(r["file_path"])
+        day = None
+        if m:
+            try:
+                day = dt.date(int(m[1]), int(m[2]), int(m[3]))
+            except ValueError:
+                day = None
+        day = day or r["ingestion_timestamp"].date()
+        text = bf.search_text(r["extracted_content"])
+        for _, name in bf.matches(text, keywords):
+            want[(r["file_name"], name, bf.seniority(text), day, dt.datetime.combine(day, dt.time(12)))] += 1
+    got = Counter(tuple(r) for r in stored.silver_full_rebuild(spark, folder).collect())
+    assert got == want
