@@ -66,6 +66,54 @@ def _readable(listing: DataFrame, route: str | None) -> DataFrame:
     return files.withColumn("text", utf8_text(F.col("content"))).drop("content")
 
 
+def decode_files(listing: DataFrame) -> DataFrame:
+    """Every file with ``file_name``, ``file_ext``, ``route``, decoded ``text`` (NULL for
+    media and for bytes that are not UTF-8) and ``readable``. Media rows never touch
+    ``content``. Staging this frame lets Bronze rows, failures and counts come from one
+    read of the files."""
+    meta = _metadata_only(listing)
+    media = (
+        classify_files(meta)
+        .where(F.col("route") == ROUTE_MEDIA)
+        .withColumn("text", F.lit(None).cast("string"))
+        .withColumn("readable", F.lit(True))
+    )
+    other = _readable(listing, None).withColumn("readable", F.col("text").isNotNull())
+    return media.unionByName(other)
+
+
+def bronze_rows_from_decoded(
+    decoded: DataFrame, now: dt.datetime, placeholder: str = MEDIA_PLACEHOLDER
+) -> DataFrame:
+    """Bronze rows of readable decoded files, stamped with ``now``."""
+    content = (
+        F.when(
+            F.col("route") == ROUTE_MEDIA,
+            F.to_json(
+                F.struct(
+                    F.concat(F.lit(placeholder), F.col("file_name")).alias("raw_text"),
+                    F.col("path").alias("source_uri"),
+                    F.col("file_ext").alias("format"),
+                )
+            ),
+        )
+        .when(F.col("route") == ROUTE_JSON, json_or_wrapped(F.col("text")))
+        .otherwise(wrap_raw_text(F.col("text")))
+    )
+    return decoded.where(F.col("readable")).select(
+        "file_name",
+        F.col("path").alias("file_path"),
+        content.alias("extracted_content"),
+        F.lit(now).cast("timestamp").alias("ingestion_timestamp"),
+    )
+
+
+def failures_from_decoded(decoded: DataFrame) -> DataFrame:
+    return decoded.where(~F.col("readable")).select(
+        F.col("path").alias("file"), F.lit(NOT_UTF8_ERROR).alias("error")
+    )
+
+
 def text_ingest(listing: DataFrame) -> DataFrame:
     """``(path, extracted_content)`` for text-route files that are valid UTF-8: the whole
     decoded text, markup, carriage returns and byte-order mark kept, as ``raw_text``."""

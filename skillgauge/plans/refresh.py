@@ -124,10 +124,11 @@ def _rewrite_unfiled(lake: Lake, days: Sequence[dt.date], additions: DataFrame |
     )
 
 
-def _write_days(lake: Lake, batch: DataFrame, days: Sequence[dt.date], root: str) -> None:
-    """Replace ``days`` in Bronze with ``batch``. The batch is staged once (so landing
-    files are read and decoded once), then its single-day rows replace their days'
-    partitions (days without rows are cleared) and the rest join the NULL partition."""
+def _write_days(lake: Lake, batch: DataFrame, days: Sequence[dt.date], root: str) -> int:
+    """Replace ``days`` in Bronze with ``batch`` and return the number of rows written.
+    The batch is staged once (so landing files are read and decoded once), then its
+    single-day rows replace their days' partitions (days without rows are cleared) and
+    the rest join the NULL partition."""
     spark = lake.spark
     rows = require_filled(_bronze_layout(batch, root), schemas.BRONZE_REQUIRED, "bronze")
     staging = _staging(lake, "batch")
@@ -138,6 +139,7 @@ def _write_days(lake: Lake, batch: DataFrame, days: Sequence[dt.date], root: str
         staged.where(part.isNotNull()), lake.bronze_path, Lake.BRONZE_PARTITION, days, BRONZE_SORT
     )
     _rewrite_unfiled(lake, days, staged.where(part.isNull()).drop(Lake.BRONZE_PARTITION))
+    return staged.count()
 
 
 def replace_bronze_day(lake: Lake, batch: DataFrame, day: dt.date, root: str) -> None:
@@ -153,19 +155,21 @@ def ingest_day(
     """Load one landing day into Bronze, replacing the day, and store failed files.
 
     Lists the day's files at any depth under its ``archivos`` folder (directory markers
-    skipped), catalogues media without reading their bytes, decodes the rest, sets aside
-    files that are not valid UTF-8 and replaces the day's Bronze rows with the batch.
+    skipped), catalogues media without reading their bytes, decodes the rest once (the
+    decoded files are staged), sets aside files that are not valid UTF-8 and replaces
+    the day's Bronze rows with the batch. The report's counts come from the staged files.
     """
-    day_files = landing_scan(listing, root, day).withColumn("landing_date", F.lit(day))
-    batch = ingest.bronze_rows(day_files, now)
-    replace_bronze_day(lake, batch, day, root)
-    failures = ingest.ingest_failures(day_files)
+    spark = lake.spark
+    staging = _staging(lake, "decoded")
+    ingest.decode_files(landing_scan(listing, root, day)).write.mode("overwrite").parquet(staging)
+    decoded = spark.read.parquet(staging)
+    processed = _write_days(lake, ingest.bronze_rows_from_decoded(decoded, now), [day], root)
+    failures = ingest.failures_from_decoded(decoded)
     overwrite_partition(failures, lake.failures_path, "landing_date", day)
-    summary = ingest.ingest_summary(day_files).collect()
-    if not summary:
-        return IngestReport("success", 0, 0)
-    row = summary[0]
-    return IngestReport(row["status"], row["processed_count"], row["failed_count"])
+    failed = spark.read.schema(schemas.FAILURES).parquet(
+        partition_path(lake.failures_path, "landing_date", day)
+    ).count()
+    return IngestReport("error" if failed else "success", processed, failed)
 
 
 def backfill_bronze(

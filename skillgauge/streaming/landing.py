@@ -19,22 +19,32 @@ from skillgauge.sources.lake import Lake, read_or_empty, require_filled
 def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
     spark = lake.spark
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    day_files = landing_files_all_days(files, root)
-    loaded = lake.bronze().select(F.col("file_path").alias("path")).distinct()
-    fresh = day_files.join(loaded, "path", "left_anti")
-    rows = ingest.bronze_rows(fresh, now)
-    rows = require_filled(rows, schemas.BRONZE_REQUIRED, "bronze").withColumn(
-        Lake.BRONZE_PARTITION, bronze_day_of(F.col("file_path"), root)
-    )
     staging = f"{lake.root}/_staging/stream-{batch_id}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(lake.bronze_schema).parquet(staging)
+    day_files = landing_files_all_days(files, root).withColumn(
+        Lake.BRONZE_PARTITION, bronze_day_of(F.col("path"), root)
+    )
+    ingest.decode_files(day_files).write.mode("overwrite").parquet(staging + "/decoded")
+    decoded = spark.read.parquet(staging + "/decoded")
+    # A path always maps to the same Bronze partition, so only the partitions of this
+    # batch's paths are searched for paths already loaded.
+    days = [r[0] for r in decoded.select(Lake.BRONZE_PARTITION).distinct().collect()]
+    part = F.col(Lake.BRONZE_PARTITION)
+    in_days = part.isin(*[d for d in days if d is not None]) if any(d is not None for d in days) else F.lit(False)
+    if None in days:
+        in_days = in_days | part.isNull()
+    loaded = lake.bronze().where(in_days).select(F.col("file_path").alias("path")).distinct()
+    fresh = decoded.join(loaded, "path", "left_anti")
+    rows = require_filled(
+        ingest.bronze_rows_from_decoded(fresh, now), schemas.BRONZE_REQUIRED, "bronze"
+    ).withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("file_path"), root))
+    rows.write.mode("overwrite").parquet(staging + "/rows")
+    staged = spark.read.schema(lake.bronze_schema).parquet(staging + "/rows")
     staged.write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(lake.bronze_path)
 
-    failure_schema = schemas.FAILURES
-    known = read_or_empty(spark, lake.failures_path + "_stream", failure_schema).select("file")
-    failures = ingest.ingest_failures(fresh).join(known, "file", "left_anti")
-    failures.write.mode("append").parquet(lake.failures_path + "_stream")
+    failures_path = lake.failures_path + "_stream"
+    known = read_or_empty(spark, failures_path, schemas.FAILURES).select("file")
+    failures = ingest.failures_from_decoded(fresh).join(known, "file", "left_anti")
+    failures.write.mode("append").parquet(failures_path)
 
 
 def start_landing_ingest(
