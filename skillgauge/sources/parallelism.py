@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism when it is read as fewer
-    partitions than that (a single small file, say), so CPU-bound work that follows runs
-    on every core. Inputs of many files already have enough partitions and are returned
-    as they are, with no shuffle."""
+def _scan_partitions(df: DataFrame) -> int | None:
+    """Partition count of a frame whose physical plan has no exchange (a scan with narrow
+    steps on top), read from its file splits without running a job; None otherwise."""
     try:
-        sc = df.sparkSession.sparkContext
-        target = sc.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep their partitioning
-        return df
-    if current >= target:
+        plan = df._jdf.queryExecution().executedPlan()
+        if plan.nodeName().startswith("AdaptiveSparkPlan") or "Exchange" in plan.toString():
+            return None
+        return int(plan.execute().getNumPartitions())
+    except Exception:  # sessions without access to the JVM plan keep their partitioning
+        return None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scanned ``df`` over the session's default parallelism when its files
+    split into fewer partitions than that (one small file, say), so CPU-bound work that
+    follows runs on every core. Inputs of many files, and frames that already went
+    through a shuffle, are returned as they are."""
+    current = _scan_partitions(df)
+    if current is None:
         return df
-    return df.repartition(target)
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if current < target else df
