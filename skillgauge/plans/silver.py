@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillgauge.operators import audits, modeling, quality, scoring, trends
+from skillgauge.operators import audits, modeling, scoring, trends
 from skillgauge.plans import defaults as D
 from skillgauge.plans.gold import GOLD_SKILLS_SCORING_SQL
 from skillgauge.sources import TableFolder
@@ -61,9 +61,6 @@ def business_demand_join(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.gold_with_demand(scoring.gold_skills_scoring(t.silver()), demand)
 
 
-def silver_schema_validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.silver_problems(TableFolder(spark, folder).silver())
-
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above with
 # their default parameters. Tests compare each job with its statement.

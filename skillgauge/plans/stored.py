@@ -13,7 +13,7 @@ from skillgauge.plans import defaults as D
 from skillgauge.plans import refresh
 from skillgauge.session import run_folder
 from skillgauge.sources import TableFolder
-from skillgauge.sources.lake import Lake, overwrite_table, read_or_empty
+from skillgauge.sources.lake import Lake, overwrite_partition, require_filled
 from skillgauge.sources.landing import landing_scan
 
 
@@ -80,8 +80,6 @@ def silver_replace_day(spark: SparkSession, folder: str, day=D.DAY, now=None) ->
     lake = _lake(spark, "silver_replace_day")
     refresh.adopt_silver(lake, t.silver())
     rows = matching.silver_rows(t.bronze(), t.taxonomy(), day, now or D.normalize_time(day))
-    from skillgauge.sources.lake import overwrite_partition, require_filled
-
     rows = require_filled(rows, schemas.SILVER_REQUIRED, "silver")
     overwrite_partition(rows.drop("execution_date"), lake.silver_path, Lake.SILVER_PARTITION, day)
     return refresh.silver_table(lake)

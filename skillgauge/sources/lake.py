@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,9 +110,6 @@ def replace_partitions(
             overwrite_partition(empty, table, column, value)
 
 
-def append_partitioned(df: DataFrame, table: str, column: str) -> None:
-    df.write.mode("append").partitionBy(column).parquet(table)
-
 
 def overwrite_table(
     df: DataFrame, table: str, column: str | None = None, sort_by: Sequence[str] = ()
@@ -193,7 +190,3 @@ class Lake:
         ensure_table(self.spark, self.bronze_path, self.bronze_schema, self.BRONZE_PARTITION)
         ensure_table(self.spark, self.silver_path, self.silver_schema, self.SILVER_PARTITION)
         ensure_table(self.spark, self.dlq_path, self.dlq_schema, self.DLQ_PARTITION)
-
-
-def bronze_columns() -> list[Column]:
-    return [F.col(c) for c in schemas.BRONZE.fieldNames()]
