@@ -28,6 +28,24 @@ def skill_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_counts(silver: DataFrame) -> DataFrame:
+    """``(execution_date, skill_name, seniority_level, mentions, latest_timestamp)``: Silver
+    reduced to one row per day, skill and level. Kept beside Silver and replaced with
+    each Silver day, it lets Gold be rebuilt without reading Silver history."""
+    return silver.groupBy("execution_date", SKILL, LEVEL).agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.max("processed_timestamp").alias("latest_timestamp"),
+    )
+
+
+def counts_from_daily(daily: DataFrame) -> DataFrame:
+    """``skill_counts`` recombined from daily counts: sums of mentions, latest times."""
+    return daily.groupBy(SKILL, LEVEL).agg(
+        F.sum("mentions").cast("long").alias("frequency"),
+        F.max("latest_timestamp").alias("processed_timestamp"),
+    )
+
+
 def seniority_max_frequency(counts: DataFrame) -> DataFrame:
     """``(seniority_level, max_f)``: the largest frequency in each level."""
     return counts.groupBy(LEVEL).agg(F.max("frequency").alias("max_f"))
@@ -60,7 +78,13 @@ def demand_scores(silver: DataFrame) -> DataFrame:
 def gold_skills_scoring(silver: DataFrame) -> DataFrame:
     """Gold: one row per (skill, level) with frequency, score, learning link and the
     latest mention time."""
-    return scored(skill_counts(silver)).select(
+    return gold_from_counts(skill_counts(silver))
+
+
+def gold_from_counts(counts: DataFrame) -> DataFrame:
+    """Gold from ``skill_counts`` rows (over Silver directly, or recombined from daily
+    counts)."""
+    return scored(counts).select(
         SKILL,
         LEVEL,
         "frequency",

@@ -60,8 +60,26 @@ def adopt_bronze(lake: Lake, bronze: DataFrame, root: str) -> None:
 
 
 def adopt_silver(lake: Lake, silver: DataFrame) -> None:
+    """Store an existing Silver export in the lake layout, with its daily counts."""
     rows = require_filled(silver.select(*schemas.SILVER.fieldNames()), schemas.SILVER_REQUIRED, "silver")
     overwrite_table(rows, lake.silver_path, Lake.SILVER_PARTITION)
+    rebuild_daily_counts(lake)
+
+
+def rebuild_daily_counts(lake: Lake) -> None:
+    """Recompute the daily counts from all of Silver (after a full Silver rewrite)."""
+    overwrite_table(scoring.daily_counts(lake.silver()), lake.daily_counts_path, Lake.SILVER_PARTITION)
+
+
+def refresh_day_counts(lake: Lake, day: dt.date) -> None:
+    """Replace one day's daily counts from that day's Silver partition alone; a lake
+    without daily counts yet has them built from all of Silver instead."""
+    if not path_exists(lake.spark, lake.daily_counts_path):
+        rebuild_daily_counts(lake)
+        return
+    silver_day = lake.silver().where(F.col(Lake.SILVER_PARTITION) == F.lit(day))
+    counts = scoring.daily_counts(silver_day).drop(Lake.SILVER_PARTITION)
+    overwrite_partition(counts, lake.daily_counts_path, Lake.SILVER_PARTITION, day)
 
 
 def adopt_dlq(lake: Lake, dlq: DataFrame) -> None:
@@ -252,6 +270,7 @@ def normalize_day(
         matching.silver_from_matches(matched, day, now), schemas.SILVER_REQUIRED, "silver"
     )
     overwrite_partition(silver.drop("execution_date"), lake.silver_path, Lake.SILVER_PARTITION, day)
+    refresh_day_counts(lake, day)
     dead = matching.dlq_from_matches(matched, day)
     if replace_dlq_day:
         overwrite_partition(dead.drop("execution_date"), lake.dlq_path, Lake.DLQ_PARTITION, day)
@@ -261,8 +280,15 @@ def normalize_day(
 
 def refresh_gold(lake: Lake) -> None:
     """Replace Gold with the scores over all Silver history, partitioned by processing
-    date and sorted by level and skill inside each file."""
-    gold = scoring.with_processed_date(scoring.gold_skills_scoring(lake.silver()))
+    date and sorted by level and skill inside each file.
+
+    History is read through the daily counts (one row per day, skill and level), which
+    every Silver write keeps in step, so the cost does not grow with Silver's size. A
+    lake without them has them built from Silver first."""
+    if not path_exists(lake.spark, lake.daily_counts_path):
+        rebuild_daily_counts(lake)
+    counts = scoring.counts_from_daily(lake.daily_counts())
+    gold = scoring.with_processed_date(scoring.gold_from_counts(counts))
     overwrite_table(gold, lake.gold_path, Lake.GOLD_PARTITION, ("seniority_level", "skill_name"))
 
 
@@ -314,6 +340,7 @@ def rebuild_silver(lake: Lake, bronze: DataFrame, taxonomy: DataFrame, root: str
         name, F.lit(matching.NO_SKILLS_REASON).alias("error_reason"), "execution_date"
     )
     overwrite_table(require_filled(silver, schemas.SILVER_REQUIRED, "silver"), lake.silver_path, Lake.SILVER_PARTITION)
+    rebuild_daily_counts(lake)
     overwrite_table(dead, lake.dlq_path, Lake.DLQ_PARTITION)
 
 

@@ -82,6 +82,7 @@ def silver_replace_day(spark: SparkSession, folder: str, day=D.DAY, now=None) ->
     rows = matching.silver_rows(t.bronze(), t.taxonomy(), day, now or D.normalize_time(day))
     rows = require_filled(rows, schemas.SILVER_REQUIRED, "silver")
     overwrite_partition(rows.drop("execution_date"), lake.silver_path, Lake.SILVER_PARTITION, day)
+    refresh.refresh_day_counts(lake, day)
     return refresh.silver_table(lake)
 
 

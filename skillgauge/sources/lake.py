@@ -161,6 +161,10 @@ class Lake:
     def dlq_path(self) -> str:
         return f"{self.root}/silver/normalized_skills_dlq"
 
+    @property
+    def daily_counts_path(self) -> str:
+        return f"{self.root}/silver/skill_daily_counts"
+
     @property
     def gold_path(self) -> str:
         return f"{self.root}/gold/skills_scoring"
@@ -172,6 +176,13 @@ class Lake:
     silver_schema = schemas.SILVER
     dlq_schema = schemas.DLQ
     gold_schema = with_partition(schemas.GOLD, "processed_date", T.DateType())
+    daily_counts_schema = T.StructType([
+        T.StructField("skill_name", T.StringType()),
+        T.StructField("seniority_level", T.StringType()),
+        T.StructField("mentions", T.LongType()),
+        T.StructField("latest_timestamp", T.TimestampType()),
+        T.StructField("execution_date", T.DateType()),
+    ])
 
     def bronze(self) -> DataFrame:
         return read_or_empty(self.spark, self.bronze_path, self.bronze_schema)
@@ -185,6 +196,9 @@ class Lake:
     def gold(self) -> DataFrame:
         return read_or_empty(self.spark, self.gold_path, self.gold_schema)
 
+    def daily_counts(self) -> DataFrame:
+        return read_or_empty(self.spark, self.daily_counts_path, self.daily_counts_schema)
+
     def ensure_tables(self) -> None:
         """Create the Bronze, Silver and dead-letter tables when missing."""
         ensure_table(self.spark, self.bronze_path, self.bronze_schema, self.BRONZE_PARTITION)
