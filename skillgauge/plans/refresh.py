@@ -63,23 +63,30 @@ def adopt_silver(lake: Lake, silver: DataFrame) -> None:
     """Store an existing Silver export in the lake layout, with its daily counts."""
     rows = require_filled(silver.select(*schemas.SILVER.fieldNames()), schemas.SILVER_REQUIRED, "silver")
     overwrite_table(rows, lake.silver_path, Lake.SILVER_PARTITION)
-    rebuild_daily_counts(lake)
+    overwrite_table(scoring.daily_counts(silver), lake.daily_counts_path)
 
 
 def rebuild_daily_counts(lake: Lake) -> None:
-    """Recompute the daily counts from all of Silver (after a full Silver rewrite)."""
-    overwrite_table(scoring.daily_counts(lake.silver()), lake.daily_counts_path, Lake.SILVER_PARTITION)
+    """Recompute the daily counts from all of Silver (after a full Silver rewrite). The
+    table has one row per day, skill and level, so it is small at any data size and is
+    stored unpartitioned."""
+    overwrite_table(scoring.daily_counts(lake.silver()), lake.daily_counts_path)
 
 
 def refresh_day_counts(lake: Lake, day: dt.date) -> None:
-    """Replace one day's daily counts from that day's Silver partition alone; a lake
-    without daily counts yet has them built from all of Silver instead."""
-    if not path_exists(lake.spark, lake.daily_counts_path):
+    """Replace one day's daily counts, computed from that day's Silver partition alone;
+    a lake without daily counts yet has them built from all of Silver instead. The small
+    table is rewritten through a staging folder, since it is read while being replaced."""
+    spark = lake.spark
+    if not path_exists(spark, lake.daily_counts_path):
         rebuild_daily_counts(lake)
         return
-    silver_day = lake.silver().where(F.col(Lake.SILVER_PARTITION) == F.lit(day))
-    counts = scoring.daily_counts(silver_day).drop(Lake.SILVER_PARTITION)
-    overwrite_partition(counts, lake.daily_counts_path, Lake.SILVER_PARTITION, day)
+    day_col = F.col(Lake.SILVER_PARTITION)
+    fresh = scoring.daily_counts(lake.silver().where(day_col == F.lit(day)))
+    kept = lake.daily_counts().where(day_col != F.lit(day))
+    staging = _staging(lake, "daily-counts")
+    kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
+    overwrite_table(spark.read.schema(lake.daily_counts_schema).parquet(staging), lake.daily_counts_path)
 
 
 def adopt_dlq(lake: Lake, dlq: DataFrame) -> None:
