@@ -21,7 +21,6 @@ from skillgauge import schemas
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES
 from skillgauge.functions.paths import bronze_day_of, path_day_token, prefix_day_of
 from skillgauge.operators import ingest, matching, scoring
-from skillgauge.operators.audits import latest_per_path
 from skillgauge.sources.landing import landing_files_all_days, landing_scan
 from skillgauge.sources.lake import (
     Lake,
@@ -320,30 +319,55 @@ def daily_refresh(
 def rebuild_silver(lake: Lake, bronze: DataFrame, taxonomy: DataFrame, root: str) -> None:
     """Rebuild all of Silver and the dead letters from Bronze history: each path once
     (its latest row), under its landing date (the path's day, else the ingestion date),
-    processed at 12:00 UTC on that date. Both tables are replaced."""
+    processed at 12:00 UTC on that date. Both tables are replaced.
+
+    Every Bronze row is matched where it is read, and only the narrow match rows (path,
+    time, payload digest, keyword) are staged and shuffled to pick each path's latest
+    row, so the texts themselves never move. Among rows tied at the latest time, the one
+    with the greatest payload digest is used."""
     spark = lake.spark
-    latest = latest_per_path(bronze)
     run_date = F.coalesce(prefix_day_of(F.col("file_path"), root), F.to_date("ingestion_timestamp"))
-    docs = matching.with_seniority(matching.with_search_text(latest.withColumn("execution_date", run_date)))
+    docs = matching.with_seniority(matching.with_search_text(bronze)).select(
+        "file_path",
+        "file_name",
+        "ingestion_timestamp",
+        F.sha2(F.col("extracted_content"), 256).alias("_content_key"),
+        "seniority_level",
+        "search_text",
+    )
     matches = matching.match_keywords(docs, matching.taxonomy_load(taxonomy), "left").select(
-        "file_name", "seniority_level", "keyword", "standardized_name", "execution_date"
+        "file_path", "file_name", "ingestion_timestamp", "_content_key", "seniority_level",
+        "keyword", "standardized_name",
     )
     staging = _staging(lake, "rebuild")
     matches.write.mode("overwrite").parquet(staging)
-    matched = spark.read.parquet(staging)
+    staged = spark.read.parquet(staging)
+    winners = staged.groupBy("file_path").agg(
+        F.max(F.struct("ingestion_timestamp", "_content_key", "file_name")).alias("_w")
+    )
+    chosen = (
+        staged.join(winners, "file_path")
+        .where(
+            (F.col("ingestion_timestamp") == F.col("_w.ingestion_timestamp"))
+            & F.col("_content_key").eqNullSafe(F.col("_w._content_key"))
+            & F.col("file_name").eqNullSafe(F.col("_w.file_name"))
+        )
+        .dropDuplicates(["file_path", "keyword"])
+        .withColumn("execution_date", run_date)
+    )
     name = F.coalesce(F.col("file_name"), F.lit(matching.UNKNOWN_FILE)).alias("file_name")
     noon = F.make_timestamp(
         F.year("execution_date"), F.month("execution_date"), F.dayofmonth("execution_date"),
         F.lit(12), F.lit(0), F.lit(0),
     )
-    silver = matched.where(F.col("keyword").isNotNull()).select(
+    silver = chosen.where(F.col("keyword").isNotNull()).select(
         name,
         F.col("standardized_name").alias("skill_name"),
         "seniority_level",
         "execution_date",
         noon.alias("processed_timestamp"),
     )
-    dead = matched.where(F.col("keyword").isNull()).select(
+    dead = chosen.where(F.col("keyword").isNull()).select(
         name, F.lit(matching.NO_SKILLS_REASON).alias("error_reason"), "execution_date"
     )
     overwrite_table(require_filled(silver, schemas.SILVER_REQUIRED, "silver"), lake.silver_path, Lake.SILVER_PARTITION)
