@@ -105,3 +105,27 @@ def score_change(silver: DataFrame, before: dt.date, after: dt.date) -> DataFram
         "score_after",
         (F.col("score_after") - F.col("score_before")).alias("score_change"),
     )
+
+
+def weekly_momentum(silver: DataFrame, as_of: dt.date, width: int = 7) -> DataFrame:
+    """Per skill: mentions in the ``width`` days ending on ``as_of`` and in the ``width``
+    days before, their difference and ratio (NULL when the earlier window is empty), for
+    skills mentioned in either window. One filtered aggregation; no window function."""
+    first = as_of - dt.timedelta(days=2 * width - 1)
+    split = as_of - dt.timedelta(days=width - 1)
+    d = F.col("execution_date")
+    recent = silver.where(d.between(F.lit(first), F.lit(as_of)))
+    counts = recent.groupBy("skill_name").agg(
+        F.count_if(d >= F.lit(split)).alias("mentions_this_week"),
+        F.count_if(d < F.lit(split)).alias("mentions_last_week"),
+    )
+    return counts.select(
+        "skill_name",
+        "mentions_this_week",
+        "mentions_last_week",
+        (F.col("mentions_this_week") - F.col("mentions_last_week")).alias("change"),
+        F.when(
+            F.col("mentions_last_week") > 0,
+            F.col("mentions_this_week").cast("double") / F.col("mentions_last_week"),
+        ).alias("growth"),
+    )

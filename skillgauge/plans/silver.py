@@ -37,6 +37,11 @@ def gold_daily_snapshots(
     return trends.gold_as_of_each_day(TableFolder(spark, folder).silver(), start, end)
 
 
+def skill_momentum_weekly(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
+    """Week-over-week change in each skill's mentions, to spot rising technologies."""
+    return trends.weekly_momentum(TableFolder(spark, folder).silver(), as_of)
+
+
 def skill_level_share(spark: SparkSession, folder: str) -> DataFrame:
     return audits.skill_level_share(TableFolder(spark, folder).silver())
 
@@ -168,3 +173,18 @@ SELECT * FROM (
   FROM normalized_skills)
 WHERE reason IS NOT NULL
 """
+
+SKILL_MOMENTUM_WEEKLY_SQL = """
+WITH counts AS (
+  SELECT skill_name,
+         count(*) FILTER (WHERE execution_date >= DATE '2026-04-04' - 6) AS mentions_this_week,
+         count(*) FILTER (WHERE execution_date < DATE '2026-04-04' - 6) AS mentions_last_week
+  FROM normalized_skills
+  WHERE execution_date BETWEEN DATE '2026-04-04' - 13 AND DATE '2026-04-04'
+  GROUP BY skill_name)
+SELECT skill_name, mentions_this_week, mentions_last_week,
+       mentions_this_week - mentions_last_week AS change,
+       CASE WHEN mentions_last_week > 0
+            THEN CAST(mentions_this_week AS DOUBLE) / mentions_last_week END AS growth
+FROM counts
+"""
