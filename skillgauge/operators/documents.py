@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillgauge.operators.audits import content_key, latest_per_path
+from skillgauge.operators.audits import content_key, keep_latest_rows
 from skillgauge.operators.matching import (
     match_keywords,
     taxonomy_load,
@@ -41,15 +41,23 @@ def skill_profile(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
     ).drop("_content_key")
 
 
-def _latest_documents(bronze: DataFrame) -> DataFrame:
-    return with_search_text(latest_per_path(bronze)).select("file_path", "search_text")
+def _keyed_documents(bronze: DataFrame) -> DataFrame:
+    return with_search_text(bronze).select(
+        "file_path", "ingestion_timestamp", content_key().alias("_content_key"), "search_text"
+    )
 
 
 def cooccurrence(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Unordered pairs of distinct skills (a < b) found together in a document, one
-    document per path (its latest Bronze row), with the number of such documents."""
-    matched = match_keywords(_latest_documents(bronze), taxonomy_load(taxonomy))
-    skills = matched.groupBy("file_path").agg(
+    document per path (its latest Bronze row), with the number of such documents.
+
+    Every row is matched where it is read; the narrow match rows are then restricted to
+    each path's latest row, so texts are never shuffled."""
+    matched = match_keywords(_keyed_documents(bronze), taxonomy_load(taxonomy)).select(
+        "file_path", "ingestion_timestamp", "_content_key", "standardized_name"
+    )
+    latest = keep_latest_rows(matched, bronze)
+    skills = latest.groupBy("file_path").agg(
         F.array_sort(F.collect_set("standardized_name")).alias("_skills")
     )
     n = F.size("_skills")
@@ -142,20 +150,24 @@ JSON_ESCAPE = r"\\(u[0-9a-fA-F]{4}|.)"
 
 
 def unmatched_terms(bronze: DataFrame, taxonomy: DataFrame, top: int = 100) -> DataFrame:
-    """The ``top`` terms found in most documents that matched no keyword. Terms are
-    runs of letters, digits, '+' and '#' (two or more) in the lower-cased string values
-    of the payload, keys excluded; escapes in the JSON text act as separators."""
-    docs = _latest_documents(bronze)
-    unmatched = match_keywords(docs, taxonomy_load(taxonomy), "left").where(
-        F.col("keyword").isNull()
-    )
+    """The ``top`` terms found in most documents that matched no keyword (one document
+    per path, its latest Bronze row). Terms are runs of letters, digits, '+' and '#'
+    (two or more) in the lower-cased string values of the payload, keys excluded;
+    escapes in the JSON text act as separators. Terms are extracted where each row is
+    read, so only term lists, not texts, reach the shuffle."""
+    matched = match_keywords(_keyed_documents(bronze), taxonomy_load(taxonomy), "left")
+    unmatched = matched.where(F.col("keyword").isNull())
     tokens = F.regexp_extract_all(F.col("search_text"), F.lit(JSON_STRING_TOKEN), 0)
     values = F.filter(tokens, lambda t: ~t.endswith('":'))
     text = F.array_join(F.transform(values, lambda v: F.regexp_replace(v, JSON_ESCAPE, " ")), " ")
-    terms = unmatched.select(
+    with_terms = unmatched.select(
         "file_path",
-        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0))).alias("term"),
+        "ingestion_timestamp",
+        "_content_key",
+        F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("_terms"),
     )
+    latest = keep_latest_rows(with_terms, bronze).dropDuplicates(["file_path"])
+    terms = latest.select("file_path", F.explode("_terms").alias("term"))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     best = counts.orderBy(F.col("documents").desc(), F.col("term")).limit(top)
     return best.select(
