@@ -198,3 +198,20 @@ def ingest_summary(day_files: DataFrame) -> DataFrame:
             "failed_count",
         )
     )
+
+
+def summary_from_decoded(decoded: DataFrame) -> DataFrame:
+    """``ingest_summary`` from decoded files that carry ``landing_date``."""
+    return (
+        decoded.groupBy("landing_date")
+        .agg(
+            F.count_if(F.col("readable")).alias("processed_count"),
+            F.count_if(~F.col("readable")).alias("failed_count"),
+        )
+        .select(
+            "landing_date",
+            F.when(F.col("failed_count") > 0, F.lit("error")).otherwise(F.lit("success")).alias("status"),
+            "processed_count",
+            "failed_count",
+        )
+    )

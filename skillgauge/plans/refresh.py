@@ -208,16 +208,20 @@ def backfill_bronze(
     with the same ``now``. Each day's partition is replaced once (days with no files
     are cleared); a stopped run is resumed by running it again, which rewrites the same
     partitions. Returns the per-day summary (status and counts)."""
+    spark = lake.spark
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     files = landing_files_all_days(listing, root).where(
         F.col("landing_date").between(F.lit(first), F.lit(last))
     )
-    _write_days(lake, ingest.bronze_rows(files, now), days, root)
-    failures = ingest.ingest_failures(files).join(
-        files.select(F.col("path").alias("file"), "landing_date"), "file"
+    staging = _staging(lake, "decoded-span")
+    ingest.decode_files(files).write.mode("overwrite").parquet(staging)
+    decoded = spark.read.parquet(staging)
+    _write_days(lake, ingest.bronze_rows_from_decoded(decoded, now), days, root)
+    failures = decoded.where(~F.col("readable")).select(
+        F.col("path").alias("file"), F.lit(ingest.NOT_UTF8_ERROR).alias("error"), "landing_date"
     )
     replace_partitions(failures, lake.failures_path, "landing_date", days)
-    return ingest.ingest_summary(files)
+    return ingest.summary_from_decoded(decoded)
 
 
 def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:

@@ -100,6 +100,10 @@ def test_backfill_equals_day_by_day(spark, folder):
     refresh.adopt_bronze(one, t.bronze(), ROOT)
     summary = refresh.backfill_bronze(one, t.landing_files(), ROOT, first, last, now).collect()
     assert {r.landing_date for r in summary} <= {first + dt.timedelta(days=i) for i in range(6)}
+    from skillgauge.sources.landing import landing_files_all_days
+
+    span = landing_files_all_days(t.landing_files(), ROOT).where(F.col("landing_date").between(first, last))
+    assert Counter(tuple(r) for r in summary) == Counter(tuple(r) for r in ingest.ingest_summary(span).collect())
     daily = Lake(spark, run_folder(spark, "test-daily"))
     refresh.adopt_bronze(daily, t.bronze(), ROOT)
     for i in range((last - first).days + 1):
