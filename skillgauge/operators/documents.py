@@ -127,7 +127,7 @@ def enrich(bronze: DataFrame, taxonomy: DataFrame, language: str) -> DataFrame:
     )
     docs = with_search_text(bronze).select("file_path", "ingestion_timestamp", "search_text")
     matched = match_keywords(docs, keywords)
-    enriched = matched.join(F.broadcast(attrs), ["keyword", "standardized_name"], "left")
+    enriched = matched.join(attrs, ["keyword", "standardized_name"], "left")
     kept = enriched.where(F.col("language") == F.lit(language)).withColumn(
         "_pattern", _version_pattern(F.col("keyword"))
     )

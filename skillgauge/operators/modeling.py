@@ -1,6 +1,7 @@
-"""Gold joined with reference data: skill categories, the business demand sheet, and a
-star-schema layout for BI tools. Reference tables are small, fixed-size sheets; they are
-reduced to one row per join key before being broadcast."""
+"""Gold joined with lookup data: skill categories, the business demand sheet, and a
+star-schema layout for BI tools. Lookup tables are reduced to one row per join key
+before the join; Spark broadcasts them when their measured size is under its
+broadcast threshold, and shuffles otherwise."""
 
 from __future__ import annotations
 
@@ -25,7 +26,7 @@ def skill_categories(taxonomy: DataFrame) -> DataFrame:
 
 def category_report(gold: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Summed Gold frequency and distinct skills per category and level."""
-    tagged = gold.join(F.broadcast(skill_categories(taxonomy)), "skill_name", "left")
+    tagged = gold.join(skill_categories(taxonomy), "skill_name", "left")
     return tagged.groupBy("skill_category", "seniority_level").agg(
         F.sum("frequency").cast("long").alias("frequency"),
         F.count_distinct("skill_name").alias("skills"),
@@ -73,7 +74,7 @@ def business_demand(trends: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def gold_with_demand(gold: DataFrame, demand: DataFrame) -> DataFrame:
     """Every Gold row with the sheet's demand for its skill and level (NULL if none)."""
-    return gold.join(F.broadcast(demand), ["skill_name", "seniority_level"], "left").select(
+    return gold.join(demand, ["skill_name", "seniority_level"], "left").select(
         "skill_name",
         "seniority_level",
         "frequency",

@@ -130,7 +130,7 @@ def seniority_distribution_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audits.level_distribution(docs.drop("search_text"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above with
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs above with
 # their default parameters. Tests compare each job with its statement.
 
 BRONZE_DAY_SCAN_SQL = """

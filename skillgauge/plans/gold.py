@@ -80,7 +80,7 @@ def skill_level_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return reports.level_pivot(_gold(spark, folder))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs above
 # return, with their default parameters. Tests compare each job with its statement.
 
 GOLD_SKILLS_SCORING_SQL = """

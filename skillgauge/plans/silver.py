@@ -1,5 +1,5 @@
 """Jobs over Silver history and the dead letters: trends, shares, audits, reports
-joined with reference data."""
+joined with lookup data."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def business_demand_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above with
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs above with
 # their default parameters. Tests compare each job with its statement.
 
 SKILL_TREND_DAILY_SQL = """

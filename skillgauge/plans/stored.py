@@ -175,9 +175,9 @@ def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     read = {name: spark.read.parquet(f"{lake.root}/gold/{name}") for name in tables}
     return (
         read["fact_demand"]
-        .join(F.broadcast(read["dim_skill"]), "skill_key")
-        .join(F.broadcast(read["dim_level"]), "level_key")
-        .join(F.broadcast(read["dim_date"]), "date_key")
+        .join(read["dim_skill"], "skill_key")
+        .join(read["dim_level"], "level_key")
+        .join(read["dim_date"], "date_key")
         .select(
             "skill_key", "level_key", "date_key", "skill_name", "seniority_level", "date",
             "frequency", "demand_score_1_to_5", "learning_url", "processed_timestamp",
