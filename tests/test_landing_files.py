@@ -71,3 +71,42 @@ def test_stream_loads_each_file_once_across_restarts(spark, tmp_path):
     assert rows.groupBy("file_path").count().where(F.col("count") > 1).count() == 0
     failures = spark.read.parquet(lake.failures_path + "_stream").collect()
     assert [r.file.rsplit("/", 1)[1] for r in failures] == ["sheet.xls"]
+
+
+def test_silver_stream_handles_each_bronze_row_once(spark, tmp_path):
+    from collections import Counter
+
+    from skillgauge.operators import matching
+    from skillgauge.schemas import BRONZE, TAXONOMY
+    from skillgauge.streaming.silver import read_stream_silver, start_silver_normalize
+    from skillgauge.streaming.sources import table_stream
+
+    source = str(tmp_path / f"bronze{uuid.uuid4().hex[:6]}")
+    ts = dt.datetime(2026, 3, 3, 9, 0)
+    first = [("a.txt", "file:/lake/landing/2026/03/03/archivos/a.txt", '{"raw_text": "java and sql"}', ts),
+             ("b.txt", "file:/lake/landing/2026/03/03/archivos/b.txt", '{"raw_text": "nothing"}', ts)]
+    second = [("c.txt", "file:/lake/landing/2026/03/04/archivos/c.txt", '{"raw_text": "senior k8s"}',
+               ts + dt.timedelta(days=1))]
+    taxonomy = spark.createDataFrame(
+        [("java", "Java", None, None), ("sql", "SQL", None, None), ("k8s", "Kubernetes", None, None)], TAXONOMY
+    )
+    spark.createDataFrame(first, BRONZE).coalesce(1).write.parquet(f"{source}/part1")
+    base = run_folder(spark, "silver-stream-test")
+
+    def run():
+        stream = table_stream(spark, source + "/*", "*", BRONZE)
+        query = start_silver_normalize(stream, taxonomy, f"{base}/silver", f"{base}/dlq", f"{base}/ck")
+        query.awaitTermination()
+
+    run()
+    run()
+    spark.createDataFrame(second, BRONZE).coalesce(1).write.parquet(f"{source}/part2")
+    run()
+    silver = read_stream_silver(spark, f"{base}/silver").collect()
+    assert Counter((r.file_name, r.skill_name, r.seniority_level, r.execution_date) for r in silver) == Counter({
+        ("a.txt", "Java", "Junior", dt.date(2026, 3, 3)): 1,
+        ("a.txt", "SQL", "Junior", dt.date(2026, 3, 3)): 1,
+        ("c.txt", "Kubernetes", "Senior", dt.date(2026, 3, 4)): 1,
+    })
+    dead = spark.read.parquet(f"{base}/dlq").collect()
+    assert [(r.file_name, r.error_reason) for r in dead] == [("b.txt", matching.NO_SKILLS_REASON)]
