@@ -44,15 +44,19 @@ def taxonomy_load(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def bronze_day_scan(bronze: DataFrame, day: dt.date) -> DataFrame:
+def bronze_day_scan(bronze: DataFrame, day: dt.date, landing_only: bool = False) -> DataFrame:
     """Bronze rows one day's normalise run reads: ingested on ``day`` (UTC) or with the
     day's 'YYYY/MM/DD' anywhere in the path. A file landed on one day and ingested on
-    another is selected by both days."""
+    another is selected by both days, so it counts twice in Gold; ``landing_only``
+    selects by the path alone, so each file belongs to one day."""
+    on_path = F.col("file_path").contains(path_day_token(day, False))
+    if landing_only:
+        return bronze.where(on_path)
     start = dt.datetime.combine(day, dt.time(0, 0))
     end = start + dt.timedelta(days=1)
     ts = F.col("ingestion_timestamp")
     in_day = (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
-    return bronze.where(in_day | F.col("file_path").contains(path_day_token(day, False)))
+    return bronze.where(in_day | on_path)
 
 
 def with_search_text(bronze: DataFrame, payload: str = "extracted_content") -> DataFrame:
@@ -191,18 +195,23 @@ def dlq_no_skills(bronze: DataFrame, taxonomy: DataFrame, day: dt.date) -> DataF
     return dlq_from_matches(matched, day)
 
 
-def dlq_errors(bronze: DataFrame, taxonomy: DataFrame, day: dt.date) -> DataFrame:
-    """All dead letters of one day in strict mode: a NULL or invalid payload is rejected
-    with its own reason instead of being searched; a valid one with no keyword gets the
-    no-skills reason."""
-    selected = bronze_day_scan(bronze, day).withColumn(
-        "_valid", is_single_json(F.col("extracted_content"))
-    )
-    invalid = selected.where(~F.col("_valid")).select(
+def rejected_payloads(rows: DataFrame, day: dt.date) -> DataFrame:
+    """Dead letters for Bronze rows whose payload is NULL or not one valid JSON value,
+    in strict mode, where such payloads are rejected instead of searched."""
+    return rows.select(
         _file_name_or_unknown(),
         F.lit(INVALID_PAYLOAD_REASON).alias("error_reason"),
         F.lit(day).cast("date").alias("execution_date"),
     )
-    valid = with_search_text(selected.where(F.col("_valid"))).select("file_name", "search_text")
-    unmatched = dlq_from_matches(match_keywords(valid, taxonomy_load(taxonomy), "left"), day)
+
+
+def dlq_errors(bronze: DataFrame, taxonomy: DataFrame, day: dt.date) -> DataFrame:
+    """All dead letters of one day in strict mode: a NULL or invalid payload is rejected
+    with its own reason instead of being searched; a valid one with no keyword gets the
+    no-skills reason."""
+    selected = bronze_day_scan(bronze, day)
+    valid = is_single_json(F.col("extracted_content"))
+    invalid = rejected_payloads(selected.where(~valid), day)
+    docs = with_search_text(selected.where(valid)).select("file_name", "search_text")
+    unmatched = dlq_from_matches(match_keywords(docs, taxonomy_load(taxonomy), "left"), day)
     return invalid.unionByName(unmatched)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skillgauge import schemas
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES
 from skillgauge.functions.paths import bronze_day_of, path_day_token, prefix_day_of
+from skillgauge.functions.payload import is_single_json
 from skillgauge.operators import ingest, matching, scoring
 from skillgauge.sources.landing import landing_files_all_days, landing_scan
 from skillgauge.sources.lake import (
@@ -93,14 +94,18 @@ def adopt_dlq(lake: Lake, dlq: DataFrame) -> None:
     overwrite_table(rows, lake.dlq_path, Lake.DLQ_PARTITION)
 
 
-def lake_day_scan(lake: Lake, day: dt.date) -> DataFrame:
+def lake_day_scan(lake: Lake, day: dt.date, landing_only: bool = False) -> DataFrame:
     """The lake version of ``bronze_day_scan``: the same rows, read as the day's
     partition, the NULL partition, and rows of other partitions ingested on the day.
     The last part is a pushed-down filter on ``ingestion_timestamp``, so Parquet
-    statistics skip row groups of other days."""
+    statistics skip row groups of other days; ``landing_only`` leaves it out."""
     bronze = lake.bronze()
     part = F.col(Lake.BRONZE_PARTITION)
-    own = matching.bronze_day_scan(bronze.where((part == F.lit(day)) | part.isNull()), day)
+    own = matching.bronze_day_scan(
+        bronze.where((part == F.lit(day)) | part.isNull()), day, landing_only
+    )
+    if landing_only:
+        return own.select(*schemas.BRONZE.fieldNames())
     start = dt.datetime.combine(day, dt.time(0, 0))
     ts = F.col("ingestion_timestamp")
     late = bronze.where(part.isNotNull() & (part != F.lit(day))).where(
@@ -261,15 +266,26 @@ def normalize_day(
     replace_dlq_day: bool = False,
     rules=DEFAULT_LEVEL_RULES,
     default_level: str = DEFAULT_LEVEL,
+    landing_only: bool = False,
+    strict_json: bool = False,
 ) -> None:
     """Turn the day's Bronze rows into Silver mentions (replacing the day's partition)
     and append its dead letters. The taxonomy is loaded once and broadcast; the match
     result, without the text, is written to a staging folder and both outputs are read
-    from it, so the documents are searched once."""
+    from it, so the documents are searched once.
+
+    ``replace_dlq_day`` replaces the day's dead letters instead of appending them, so a
+    re-run does not repeat them. ``landing_only`` selects the day's rows by path alone.
+    ``strict_json`` sends NULL or malformed payloads to the dead letters with their own
+    reason instead of searching them as raw text."""
     spark = lake.spark
-    docs = matching.with_seniority(
-        matching.with_search_text(lake_day_scan(lake, day)), rules, default_level
-    )
+    selected = lake_day_scan(lake, day, landing_only)
+    rejected = None
+    if strict_json:
+        valid = is_single_json(F.col("extracted_content"))
+        rejected = matching.rejected_payloads(selected.where(~valid), day)
+        selected = selected.where(valid)
+    docs = matching.with_seniority(matching.with_search_text(selected), rules, default_level)
     matches = matching.match_keywords(docs, matching.taxonomy_load(taxonomy), "left").select(
         "file_name", "seniority_level", "keyword", "standardized_name"
     )
@@ -282,6 +298,8 @@ def normalize_day(
     overwrite_partition(silver.drop("execution_date"), lake.silver_path, Lake.SILVER_PARTITION, day)
     refresh_day_counts(lake, day)
     dead = matching.dlq_from_matches(matched, day)
+    if rejected is not None:
+        dead = dead.unionByName(rejected)
     if replace_dlq_day:
         overwrite_partition(dead.drop("execution_date"), lake.dlq_path, Lake.DLQ_PARTITION, day)
     else:

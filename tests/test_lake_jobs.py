@@ -237,3 +237,22 @@ def test_full_rebuild_against_python(spark, folder):
             want[(r["file_name"], name, bf.seniority(text), day, dt.datetime.combine(day, dt.time(12)))] += 1
     got = Counter(tuple(r) for r in stored.silver_full_rebuild(spark, folder).collect())
     assert got == want
+
+
+def test_normalize_options(spark, folder):
+    """Landing-only selection and strict JSON handling against the row-level rules."""
+    t = TableFolder(spark, folder)
+    now = dt.datetime(2026, 3, 3, 12, 0)
+    lake = Lake(spark, run_folder(spark, "test-options"))
+    refresh.adopt_bronze(lake, t.bronze(), ROOT)
+    refresh.adopt_silver(lake, t.silver().limit(0))
+    refresh.adopt_dlq(lake, t.dlq().limit(0))
+    refresh.normalize_day(lake, t.taxonomy(), DAY, now, replace_dlq_day=True, strict_json=True)
+    want = Counter(tuple(r) for r in matching.dlq_errors(t.bronze(), t.taxonomy(), DAY).collect())
+    assert Counter(tuple(r) for r in lake.dlq().select("file_name", "error_reason", "execution_date").collect()) == want
+    refresh.normalize_day(lake, t.taxonomy(), DAY, now, replace_dlq_day=True, landing_only=True)
+    on_path = t.bronze().where(F.col("file_path").contains("2026/03/03"))
+    want_silver = Counter(
+        tuple(r) for r in matching.silver_from_matches(matching.classified_matches(on_path, t.taxonomy()), DAY, now).collect()
+    )
+    assert Counter(tuple(r) for r in refresh.silver_table(lake).collect()) == want_silver
