@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skillgauge.functions.paths import prefix_day_of
 from skillgauge.functions.payload import is_single_json
 from skillgauge.operators.ingest import file_outcomes
+from skillgauge.session import shared_dir
 
 
 def content_key(col: str = "extracted_content"):
@@ -68,6 +69,10 @@ def latest_row_keys(bronze: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("_content_key")).alias("_variants"),
         F.max("_content_key").alias("_content_key"),
     )
+    # Checkpointed to the shared folder: the size check below and the final plan read
+    # the same narrow result, computed once.
+    shared_dir(variants.sparkSession)
+    variants = variants.checkpoint(eager=True)
     settled = variants.where(F.col("_variants") == 1).drop("_variants")
     tied = variants.where(F.col("_variants") > 1).select("file_path", "ingestion_timestamp")
     small = tied.limit(TIED_PATHS_BROADCAST_LIMIT + 1).count() <= TIED_PATHS_BROADCAST_LIMIT
@@ -84,13 +89,13 @@ def latest_row_keys(bronze: DataFrame) -> DataFrame:
 def keep_latest_rows(rows: DataFrame, bronze: DataFrame) -> DataFrame:
     """Rows derived from Bronze rows (carrying ``file_path``, ``ingestion_timestamp`` and
     ``_content_key``) restricted to each path's latest row, on narrow columns only."""
-    winners = latest_row_keys(bronze)
+    winners = latest_row_keys(bronze).alias("w")
     cond = (
-        (rows["file_path"] == winners["file_path"])
-        & (rows["ingestion_timestamp"] == winners["ingestion_timestamp"])
-        & rows["_content_key"].eqNullSafe(winners["_content_key"])
+        (F.col("r.file_path") == F.col("w.file_path"))
+        & (F.col("r.ingestion_timestamp") == F.col("w.ingestion_timestamp"))
+        & F.col("r._content_key").eqNullSafe(F.col("w._content_key"))
     )
-    return rows.join(winners, cond, "left_semi")
+    return rows.alias("r").join(winners, cond, "left_semi")
 
 
 def bronze_duplicates(bronze: DataFrame) -> DataFrame:
