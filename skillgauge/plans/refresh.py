@@ -27,9 +27,10 @@ from skillgauge.sources.lake import (
     Lake,
     overwrite_partition,
     overwrite_table,
+    partition_in,
     partition_path,
-    replace_partitions,
     path_exists,
+    replace_partitions,
     require_filled,
 )
 
@@ -239,11 +240,7 @@ def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:
     incoming.write.mode("overwrite").parquet(staging_batch)
     incoming = spark.read.schema(lake.bronze_schema).parquet(staging_batch)
     parts = [r[0] for r in incoming.select(Lake.BRONZE_PARTITION).distinct().collect()]
-    part = F.col(Lake.BRONZE_PARTITION)
-    in_parts = part.isin(*[p for p in parts if p is not None]) if any(p is not None for p in parts) else F.lit(False)
-    if None in parts:
-        in_parts = in_parts | part.isNull()
-    kept = lake.bronze().where(in_parts).join(
+    kept = lake.bronze().where(partition_in(Lake.BRONZE_PARTITION, parts)).join(
         incoming.select("file_path").distinct(), "file_path", "left_anti"
     )
     merged = kept.unionByName(incoming)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,17 @@ def require_filled(df: DataFrame, columns: Sequence[str], table: str) -> DataFra
     return df.select(*out)
 
 
+def partition_in(column: str, values) -> Column:
+    """Filter on a partition column for a set of values that may include NULL (the
+    default partition); it prunes partitions when applied to a lake table."""
+    present = [v for v in values if v is not None]
+    col = F.col(column)
+    cond = col.isin(*present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | col.isNull()
+    return cond
+
+
 def _partition_literal(value) -> str:
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"

@@ -13,7 +13,7 @@ from skillgauge import schemas
 from skillgauge.functions.paths import bronze_day_of
 from skillgauge.operators import ingest
 from skillgauge.sources.landing import landing_files_all_days
-from skillgauge.sources.lake import Lake, read_or_empty, require_filled
+from skillgauge.sources.lake import Lake, partition_in, read_or_empty, require_filled
 
 
 def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
@@ -28,11 +28,7 @@ def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
     # A path always maps to the same Bronze partition, so only the partitions of this
     # batch's paths are searched for paths already loaded.
     days = [r[0] for r in decoded.select(Lake.BRONZE_PARTITION).distinct().collect()]
-    part = F.col(Lake.BRONZE_PARTITION)
-    in_days = part.isin(*[d for d in days if d is not None]) if any(d is not None for d in days) else F.lit(False)
-    if None in days:
-        in_days = in_days | part.isNull()
-    loaded = lake.bronze().where(in_days).select(F.col("file_path").alias("path")).distinct()
+    loaded = lake.bronze().where(partition_in(Lake.BRONZE_PARTITION, days)).select(F.col("file_path").alias("path")).distinct()
     fresh = decoded.join(loaded, "path", "left_anti")
     rows = require_filled(
         ingest.bronze_rows_from_decoded(fresh, now), schemas.BRONZE_REQUIRED, "bronze"
