@@ -25,7 +25,7 @@ def rank_order() -> list:
 def filter_seniority(gold: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Rows whose level equals one of ``levels`` exactly; an empty list keeps none."""
     if not levels:
-        return gold.limit(0)
+        return gold.where(F.lit(False))
     return gold.where(F.col("seniority_level").isin(*levels))
 
 

@@ -115,7 +115,7 @@ def replace_partitions(
     written = set(metrics.get("parts") or [])
     if metrics.get("has_null") == 1:
         written.add(_partition_literal(None))
-    empty = df.drop(column).limit(0)
+    empty = df.drop(column).where(F.lit(False))
     for value in values:
         if _partition_literal(value) not in written:
             overwrite_partition(empty, table, column, value)
