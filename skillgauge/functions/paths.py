@@ -72,13 +72,13 @@ def bronze_day_of(path: Column, root: str) -> Column:
     """Bronze partition of a path: its prefix day when that is the only day the path can
     mention, else NULL.
 
-    A path is filed under day D only when it starts with ``<root>/YYYY/MM/DD`` for a valid
+    A path is filed under day D only when it starts with ``<root>/YYYY/MM/DD/`` for a valid
     zero-padded D and nothing after that prefix has a digit, '/' and digit in a row, so no
     other 'YYYY/MM/DD' text can occur in it. Every path containing a day's text is
     therefore in that day's partition or in the NULL partition, and a day's selection or
     replacement reads just those two.
     """
-    pattern = "^" + _quoted(root.rstrip("/")) + r"/(\d{4}/\d{2}/\d{2})(/.*)?$"
+    pattern = "^" + _quoted(root.rstrip("/")) + r"/(\d{4}/\d{2}/\d{2})(/.*)$"
     token = F.regexp_extract(path, pattern, 1)
     rest = F.regexp_extract(path, pattern, 2)
     unambiguous = ~rest.rlike(r"\d/\d|^/\d")

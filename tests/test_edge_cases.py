@@ -208,3 +208,31 @@ def test_ingest_routes_and_failures(spark):
     assert [r.file.rsplit("/", 1)[1] for r in failures] == ["bad.txt"]
     summary = ingest.ingest_summary(listing).collect()[0]
     assert (summary.status, summary.processed_count, summary.failed_count) == ("error", 5, 1)
+
+
+def test_bronze_partition_invariant_on_generated_paths(spark):
+    """A path containing a day's 'YYYY/MM/DD' is filed under that day or under NULL, and
+    a path filed under a day contains '/YYYY/MM/DD/' for it. The paths are generated."""
+    import random
+    import re
+
+    rng = random.Random(7)
+    pieces = ["2026", "03", "3", "07", "7", "12", "31", "2025", "archivos", "tmp", "a", "x.txt", "1", "0"]
+    paths = []
+    for _ in range(600):
+        parts = [rng.choice(pieces) for _ in range(rng.randint(1, 7))]
+        paths.append(ROOT + "/" + "/".join(parts))
+    df = spark.createDataFrame([(p,) for p in paths], "p string").select(
+        "p", bronze_day_of(F.col("p"), ROOT).alias("d")
+    )
+    token = re.compile(r"(?=(\d{4}/\d{2}/\d{2}))")
+    for row in df.collect():
+        mentioned = set()
+        for t in token.findall(row.p):
+            try:
+                mentioned.add(dt.datetime.strptime(t, "%Y/%m/%d").date())
+            except ValueError:
+                pass
+        if row.d is not None:
+            assert f"/{row.d:%Y/%m/%d}/" in row.p
+            assert mentioned <= {row.d}, row.p
