@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skillgauge import schemas
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES
@@ -30,8 +31,10 @@ from skillgauge.sources.lake import (
     partition_in,
     partition_path,
     path_exists,
+    read_or_empty,
     replace_partitions,
     require_filled,
+    with_partition,
 )
 
 BRONZE_SORT = ("ingestion_timestamp", "file_path")
@@ -226,10 +229,25 @@ def backfill_bronze(
     failures = decoded.where(~F.col("readable")).select(
         F.col("path").alias("file"), F.lit(ingest.NOT_UTF8_ERROR).alias("error"), "landing_date"
     )
-    replace_partitions(failures, lake.failures_path, "landing_date", days)
+    _replace_failure_days(lake, failures, first, last)
     return ingest.summary_from_decoded(decoded)
 
 
+def _replace_failure_days(lake: Lake, failures: DataFrame, first: dt.date, last: dt.date) -> None:
+    """Replace the failures of the days in [first, last]. The failure table holds one row
+    per unreadable file, a small fraction of the files, so it is rewritten whole through
+    a staging folder in two jobs rather than one job per day to clear."""
+    spark = lake.spark
+    schema = with_partition(schemas.FAILURES, "landing_date", T.DateType())
+    day = F.col("landing_date")
+    kept = read_or_empty(spark, lake.failures_path, schema).where(
+        day.isNull() | ~day.between(F.lit(first), F.lit(last))
+    )
+    staging = _staging(lake, "failures")
+    kept.unionByName(failures).write.mode("overwrite").parquet(staging)
+    overwrite_table(spark.read.schema(schema).parquet(staging), lake.failures_path, "landing_date")
+
+
 def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:
     """Merge a batch into Bronze keyed on ``file_path``, the batch winning: all earlier
     rows of a batch path are replaced by its batch row. A path always maps to the same

@@ -104,6 +104,8 @@ def test_backfill_equals_day_by_day(spark, folder):
 
     span = landing_files_all_days(t.landing_files(), ROOT).where(F.col("landing_date").between(first, last))
     assert Counter(tuple(r) for r in summary) == Counter(tuple(r) for r in ingest.ingest_summary(span).collect())
+    stored_failures = spark.read.parquet(one.failures_path).select("file").collect()
+    assert sorted(r.file for r in stored_failures) == sorted(r.file for r in ingest.ingest_failures(span).collect())
     daily = Lake(spark, run_folder(spark, "test-daily"))
     refresh.adopt_bronze(daily, t.bronze(), ROOT)
     for i in range((last - first).days + 1):
