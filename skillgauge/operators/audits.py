@@ -139,6 +139,7 @@ def late_files(bronze: DataFrame, root: str) -> DataFrame:
 
 
 def silver_duplicates(silver: DataFrame) -> DataFrame:
+    """Whole Silver rows occurring two or more times, with their number of copies."""
     cols = ["file_name", "skill_name", "seniority_level", "execution_date", "processed_timestamp"]
     return (
         silver.groupBy(*cols)
@@ -148,6 +149,7 @@ def silver_duplicates(silver: DataFrame) -> DataFrame:
 
 
 def dlq_reason_summary(dlq: DataFrame) -> DataFrame:
+    """Dead letters and distinct non-NULL file names per run date and reason."""
     return dlq.groupBy("execution_date", "error_reason").agg(
         F.count(F.lit(1)).alias("dead_letters"),
         F.count_distinct("file_name").alias("distinct_files"),
@@ -272,6 +274,7 @@ def level_distribution(classified: DataFrame) -> DataFrame:
 
 
 def skill_level_share(silver: DataFrame) -> DataFrame:
+    """Mentions per skill and level, and their share of the skill's mentions."""
     counts = silver.groupBy("skill_name", "seniority_level").agg(
         F.count(F.lit(1)).alias("mentions")
     )

@@ -109,6 +109,7 @@ def bronze_rows_from_decoded(
 
 
 def failures_from_decoded(decoded: DataFrame) -> DataFrame:
+    """``(file, error)`` for decoded files that are not readable."""
     return decoded.where(~F.col("readable")).select(
         F.col("path").alias("file"), F.lit(NOT_UTF8_ERROR).alias("error")
     )

@@ -66,6 +66,7 @@ def with_search_text(bronze: DataFrame, payload: str = "extracted_content") -> D
 
 
 def with_seniority(docs: DataFrame, rules=DEFAULT_LEVEL_RULES, default=DEFAULT_LEVEL) -> DataFrame:
+    """Add the seniority level from the search text."""
     return docs.withColumn("seniority_level", seniority_of(F.col("search_text"), rules, default))
 
 
@@ -163,6 +164,7 @@ def _file_name_or_unknown() -> Column:
 
 
 def silver_from_matches(matches: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
+    """Silver rows from matched documents of one day, stamped with ``now``."""
     return matches.where(F.col("keyword").isNotNull()).select(
         _file_name_or_unknown(),
         F.col("standardized_name").alias("skill_name"),
@@ -173,6 +175,7 @@ def silver_from_matches(matches: DataFrame, day: dt.date, now: dt.datetime) -> D
 
 
 def dlq_from_matches(matches: DataFrame, day: dt.date) -> DataFrame:
+    """Dead letters from documents of one day that matched no keyword."""
     return matches.where(F.col("keyword").isNull()).select(
         _file_name_or_unknown(),
         F.lit(NO_SKILLS_REASON).alias("error_reason"),

@@ -59,6 +59,7 @@ def bronze_problems(bronze: DataFrame) -> DataFrame:
 
 
 def silver_problems(silver: DataFrame) -> DataFrame:
+    """Silver rows with a NULL column or an unknown level, first reason only."""
     cols = ["file_name", "skill_name", "seniority_level", "execution_date", "processed_timestamp"]
     any_null = F.lit(False)
     for c in cols:

@@ -48,10 +48,12 @@ def skill_matrix(gold: DataFrame) -> DataFrame:
 
 
 def distinct_skills(gold: DataFrame) -> DataFrame:
+    """One row: the number of distinct skill names."""
     return gold.agg(F.count_distinct("skill_name").alias("distinct_skills"))
 
 
 def last_updated(gold: DataFrame) -> DataFrame:
+    """One row: the latest processing time."""
     return gold.agg(F.max("processed_timestamp").alias("last_updated"))
 
 

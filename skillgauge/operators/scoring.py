@@ -64,6 +64,7 @@ def learning_url(skill: Column) -> Column:
 
 
 def scored(counts: DataFrame) -> DataFrame:
+    """Add each row's 1-5 score relative to its level's largest frequency."""
     level_max = F.max("frequency").over(Window.partitionBy(LEVEL))
     return counts.withColumn("demand_score_1_to_5", demand_score(F.col("frequency"), level_max))
 
@@ -95,4 +96,5 @@ def gold_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def with_processed_date(gold: DataFrame) -> DataFrame:
+    """Add the UTC date of ``processed_timestamp`` (Gold's partition column)."""
     return gold.withColumn("processed_date", F.to_date("processed_timestamp"))

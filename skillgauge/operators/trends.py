@@ -18,6 +18,7 @@ KEY = ["skill_name", "seniority_level"]
 
 
 def trend_daily(silver: DataFrame) -> DataFrame:
+    """Mentions per day, skill and level."""
     return silver.groupBy("execution_date", "skill_name", "seniority_level").agg(
         F.count(F.lit(1)).alias("mentions")
     )
@@ -47,6 +48,7 @@ def rolling_7d(silver: DataFrame, start: dt.date, end: dt.date, width: int = 7)
 
 
 def first_seen(silver: DataFrame) -> DataFrame:
+    """Per skill: first execution date, its mentions, and total mentions."""
     daily = silver.groupBy("skill_name", "execution_date").agg(F.count(F.lit(1)).alias("_n"))
     return daily.groupBy("skill_name").agg(
         F.min("execution_date").alias("first_seen"),
@@ -88,6 +90,7 @@ def gold_as_of_each_day(silver: DataFrame, start: dt.date, end: dt.date) -> Data
 
 
 def score_change(silver: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
+    """Gold over rows up to each of two dates, joined per skill and level."""
     def gold_until(day: dt.date, suffix: str) -> DataFrame:
         g = gold_skills_scoring(silver.where(F.col("execution_date") <= F.lit(day)))
         return g.select(

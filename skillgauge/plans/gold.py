@@ -36,42 +36,51 @@ def demand_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_filter_seniority(spark: SparkSession, folder: str, levels=D.LEVELS) -> DataFrame:
+    """Gold rows of the chosen levels (dashboard filter)."""
     return reports.filter_seniority(_gold(spark, folder), list(levels))
 
 
 def report_filter_dates(
     spark: SparkSession, folder: str, as_of=D.AS_OF, days: int = D.WINDOW_DAYS
 ) -> DataFrame:
+    """Gold rows last processed within the window ending on ``as_of`` (dashboard filter)."""
     return reports.filter_dates(_gold(spark, folder), as_of, days)
 
 
 def report_skill_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per skill: total frequency, average and maximum score, and link."""
     return reports.skill_matrix(_gold(spark, folder))
 
 
 def report_distinct_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct skills in Gold (scorecard)."""
     return reports.distinct_skills(_gold(spark, folder))
 
 
 def report_last_updated(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest processing time in Gold (scorecard)."""
     return reports.last_updated(_gold(spark, folder))
 
 
 def report_full_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Gold row ranked overall and within its level, with no cut."""
     return reports.full_ranking(_gold(spark, folder))
 
 
 def report_top_seniority(spark: SparkSession, folder: str) -> DataFrame:
+    """The level with the most skill mentions (scorecard)."""
     return reports.top_seniority(_gold(spark, folder))
 
 
 def dashboard_main_table(
     spark: SparkSession, folder: str, levels=D.LEVELS, as_of=D.AS_OF, days: int = D.WINDOW_DAYS
 ) -> DataFrame:
+    """The chosen levels' skills from the last days, fully ranked, with links."""
     return reports.main_table(_gold(spark, folder), list(levels), as_of, days)
 
 
 def dashboard_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct skills, top level and last update in one row."""
     return reports.scorecards(_gold(spark, folder))
 
 

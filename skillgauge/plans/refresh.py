@@ -94,6 +94,7 @@ def refresh_day_counts(lake: Lake, day: dt.date) -> None:
 
 
 def adopt_dlq(lake: Lake, dlq: DataFrame) -> None:
+    """Store an existing dead-letter export in the lake layout."""
     rows = require_filled(dlq.select(*schemas.DLQ.fieldNames()), schemas.DLQ_REQUIRED, "dlq")
     overwrite_table(rows, lake.dlq_path, Lake.DLQ_PARTITION)
 
@@ -413,8 +414,10 @@ def rebuild_silver(lake: Lake, bronze: DataFrame, taxonomy: DataFrame, root: str
 
 
 def bronze_table(lake: Lake) -> DataFrame:
+    """The lake's Bronze table with its four declared columns."""
     return lake.bronze().select(*schemas.BRONZE.fieldNames())
 
 
 def silver_table(lake: Lake) -> DataFrame:
+    """The lake's Silver table with its five declared columns."""
     return lake.silver().select(*schemas.SILVER.fieldNames())

@@ -12,28 +12,33 @@ from skillgauge.sources import TableFolder
 
 
 def skill_trend_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mentions per skill and level."""
     return trends.trend_daily(TableFolder(spark, folder).silver())
 
 
 def skill_trend_rolling_7d(
     spark: SparkSession, folder: str, start=D.SPAN_START, end=D.SPAN_END
 ) -> DataFrame:
+    """Seven-day rolling and same-day mentions per skill and date."""
     return trends.rolling_7d(TableFolder(spark, folder).silver(), start, end)
 
 
 def new_skills_detected(spark: SparkSession, folder: str) -> DataFrame:
+    """When each skill first appeared, with first-day and total mentions."""
     return trends.first_seen(TableFolder(spark, folder).silver())
 
 
 def demand_score_change(
     spark: SparkSession, folder: str, before=D.BEFORE, after=D.AFTER
 ) -> DataFrame:
+    """Each skill's Gold frequency and score at two dates, and the change."""
     return trends.score_change(TableFolder(spark, folder).silver(), before, after)
 
 
 def gold_daily_snapshots(
     spark: SparkSession, folder: str, start=D.SPAN_START, end=D.SPAN_END
 ) -> DataFrame:
+    """Gold as it stood after each day of the span."""
     return trends.gold_as_of_each_day(TableFolder(spark, folder).silver(), start, end)
 
 
@@ -43,18 +48,22 @@ def skill_momentum_weekly(spark: SparkSession, folder: str, as_of=D.AS_OF) -> Da
 
 
 def skill_level_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each skill's mentions falling in each level."""
     return audits.skill_level_share(TableFolder(spark, folder).silver())
 
 
 def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows stored more than once, a sign of a failed day replacement."""
     return audits.silver_duplicates(TableFolder(spark, folder).silver())
 
 
 def dlq_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters per run date and reason, with distinct files."""
     return audits.dlq_reason_summary(TableFolder(spark, folder).dlq())
 
 
 def skill_by_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold frequency and distinct skills per skill category and level."""
     t = TableFolder(spark, folder)
     return modeling.category_report(scoring.gold_skills_scoring(t.silver()), t.taxonomy())
 

@@ -34,6 +34,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def with_partition(schema: T.StructType, column: str, dtype: T.DataType) -> T.StructType:
+    """A table schema with its partition column appended."""
     return T.StructType(list(schema.fields) + [T.StructField(column, dtype)])
 
 
@@ -78,6 +79,7 @@ def _partition_literal(value) -> str:
 
 
 def partition_path(table: str, column: str, value) -> str:
+    """Folder of one partition value below a table folder."""
     return f"{table.rstrip('/')}/{column}={_partition_literal(value)}"
 
 

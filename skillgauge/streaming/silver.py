@@ -68,6 +68,7 @@ def start_silver_normalize(
 
 
 def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Read the Silver table the stream writes (one folder per batch)."""
     schema = (
         "file_name string, skill_name string, seniority_level string, "
         "processed_timestamp timestamp, batch_id bigint, execution_date date"
