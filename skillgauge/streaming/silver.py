@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillgauge.operators import matching, scoring
+from skillgauge.session import prepare
 
 
 def _normalize_batch(
@@ -58,6 +59,7 @@ def start_silver_normalize(
     writes to its own ``batch_id=N`` folders, which a replayed batch overwrites, so every
     Bronze row is handled once across restarts. ``execution_date`` is the row's UTC
     ingestion date and ``processed_timestamp`` the batch's time."""
+    prepare(bronze_stream.sparkSession)
     keywords = matching.taxonomy_load(taxonomy).cache()
     writer = bronze_stream.writeStream.foreachBatch(
         lambda df, batch_id: _normalize_batch(keywords, silver_path, dlq_path, df, batch_id)
