@@ -110,3 +110,12 @@ def test_silver_stream_handles_each_bronze_row_once(spark, tmp_path):
     })
     dead = spark.read.parquet(f"{base}/dlq").collect()
     assert [(r.file_name, r.error_reason) for r in dead] == [("b.txt", matching.NO_SKILLS_REASON)]
+
+
+def test_missing_root_raises_but_missing_day_is_empty(spark, tmp_path):
+    import pytest
+
+    base, root = landing_zone(tmp_path)
+    assert read_landing_files(spark, root, dt.date(2026, 1, 1)).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_landing_files(spark, root + "-typo", DAY)
