@@ -258,3 +258,15 @@ def test_normalize_options(spark, folder):
         tuple(r) for r in matching.silver_from_matches(matching.classified_matches(on_path, t.taxonomy()), DAY, now).collect()
     )
     assert Counter(tuple(r) for r in refresh.silver_table(lake).collect()) == want_silver
+
+
+def test_replace_and_upsert_on_odd_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip(f"{odd} not present")
+    t = TableFolder(spark, odd)
+    batch = ingest.bronze_rows(landing_scan(t.landing_files(), ROOT, DAY), NOW)
+    assert bronze_rows(stored.bronze_replace_day(spark, odd)) == expected_after_replace(spark, odd, DAY, batch)
+    paths = {r.file_path for r in batch.select("file_path").collect()}
+    want = bronze_rows(t.bronze().where(~F.col("file_path").isin(*paths))) + bronze_rows(batch)
+    assert bronze_rows(stored.bronze_upsert(spark, odd)) == want
