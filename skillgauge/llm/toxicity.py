@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled examples become TF-IDF vectors over the words that tell the two labels apart. They
-lie in an inverted index whose postings are cut into blocks of examples; each word knows its
+Labelled examples become TF-IDF vectors over the words and stems that tell the two labels
+apart. They lie in an inverted index whose postings are cut into blocks of examples; each word knows its
 largest weight in every block. A text looks at the most promising blocks first and stops when
 no other block can hold a nearer example, so its nearest examples by cosine are exact. They
 vote, weighted by cosine, and the votes are calibrated on the examples themselves.
@@ -23,15 +23,25 @@ from pyspark.sql import functions as F
 from skillgauge.llm.batches import balanced_sample
 
 WORD = re.compile(r"\w+")
+STEMS = range(5, 9)
 BLOCK = 64
 NEIGHBOURS = 15
 
 
-def word_counts(text: str | None, vocabulary: dict[str, int]) -> dict[int, int]:
-    """How often each word of the vocabulary stands in the text."""
-    counts = Counter(map(vocabulary.get, WORD.findall((text or "").lower())))
-    counts.pop(None, None)
-    return dict(counts)
+def terms(text: str | None) -> Counter[str]:
+    """The text's words and stems with their counts. Stems are a longer word's first 5 to 8 letters."""
+    counts = Counter(WORD.findall((text or "").lower()))
+    for word, count in list(counts.items()):
+        for letters in STEMS:
+            if len(word) <= letters:
+                break
+            counts[word[:letters] + "*"] += count
+    return counts
+
+
+def term_counts(text: str | None, vocabulary: dict[str, int]) -> dict[int, int]:
+    """How often each term of the vocabulary stands in the text."""
+    return {vocabulary[term]: count for term, count in terms(text).items() if term in vocabulary}
 
 
 @dataclass
@@ -51,8 +61,20 @@ class ExampleIndex:
     rates: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
     @classmethod
-    def build(cls, vocabulary: dict[str, int], ids: list, labels: list[int], counts: list[dict[int, int]]):
-        """Similar examples share blocks: they are ordered by their heaviest word."""
+    def build(
+        cls,
+        vocabulary: dict[str, int],
+        ids: list,
+        labels: list[int],
+        counts: list[dict[int, int]],
+        stands_for: dict[int, float] | None = None,
+    ) -> ExampleIndex:
+        """Similar examples share blocks: they are ordered by their heaviest word.
+
+        ``stands_for`` says how many labelled texts an example of each label was drawn from, so
+        that the scores fit the labels' true frequencies.
+        """
+        share = np.array([(stands_for or {}).get(label, 1.0) for label in labels])
         seen = np.zeros(len(vocabulary))
         for words in counts:
             seen[list(words)] += 1
@@ -72,19 +94,21 @@ class ExampleIndex:
         cuts = np.searchsorted(slot, np.arange(len(vocabulary) * blocks + 1))
         peaks = np.zeros(len(vocabulary) * blocks)
         np.maximum.at(peaks, slot, weight)
-        plain = [label for label, (words, _) in zip(labels, vectors) if not len(words)]
+        truth = np.array(labels, dtype=float)
+        plain = np.array([not len(words) for words, _ in vectors], dtype=bool)
+        overall = share @ truth / max(share.sum(), 1)
         index = cls(
             vocabulary,
             idf,
             np.array(ids, dtype=object)[order],
-            np.array(labels, dtype=float)[order],
+            truth[order],
             example,
             weight,
             cuts,
             peaks.reshape(len(vocabulary), blocks),
-            (sum(plain) + sum(labels) / max(len(labels), 1)) / (len(plain) + 1),
+            float((share[plain] @ truth[plain] + overall) / (share[plain].sum() + 1)),
         )
-        index._calibrate([counts[n] for n in order])
+        index._calibrate([counts[n] for n in order], share[order])
         return index
 
     def nearest(self, counts: dict[int, int], count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +131,7 @@ class ExampleIndex:
             found, cosines = found[best], cosines[best]
         return found, cosines
 
-    def _calibrate(self, counts: list[dict[int, int]]) -> None:
+    def _calibrate(self, counts: list[dict[int, int]], share: np.ndarray) -> None:
         """Map vote shares to label rates, from each example's votes by all others.
 
         Neighbouring shares are pooled until the rates rise with them.
@@ -119,19 +143,19 @@ class ExampleIndex:
             shares[n] = _share(self.labels[found[others]], cosines[others])
         pools: list[list[float]] = []
         for n in np.argsort(shares, kind="stable"):
-            pools.append([shares[n], self.labels[n], 1])
+            pools.append([shares[n], share[n] * self.labels[n], share[n]])
             while len(pools) > 1 and (
                 pools[-2][1] / pools[-2][2] >= pools[-1][1] / pools[-1][2] or pools[-2][0] == pools[-1][0]
             ):
-                share, positive, size = pools.pop()
-                pools[-1] = [share, pools[-1][1] + positive, pools[-1][2] + size]
+                votes, positive, size = pools.pop()
+                pools[-1] = [votes, pools[-1][1] + positive, pools[-1][2] + size]
         if pools:
             self.votes = np.array([pool[0] for pool in pools])
             self.rates = np.array([(pool[1] + 0.5) / (pool[2] + 1) for pool in pools])
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """The probability of label 1, and the examples that speak for it."""
-        counts = word_counts(text, self.vocabulary)
+        counts = term_counts(text, self.vocabulary)
         if not counts:
             return self.base_rate, []
         found, cosines = self.nearest(counts)
@@ -161,14 +185,14 @@ def learn_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    per_label: int = 2_000,
+    per_label: int = 3_000,
     words: int = 2_000,
     least_texts: int = 5,
     least_chi_square: float = 20.0,
 ) -> ExampleIndex:
     """Index about ``per_label`` examples of each label.
 
-    Their vocabulary is the ``words`` words whose presence in a text depends most on its
+    Their vocabulary is the ``words`` words or stems whose presence in a text depends most on its
     label, by the chi-square test over the examples, among words in ``least_texts`` texts or
     more. An id with several labels counts as the largest; equal texts count once.
     """
@@ -179,6 +203,7 @@ def learn_toxicity(
     )
     sample = balanced_sample(known, "label", "id", per_label)
     # The sample's size is bounded, so it can be sent to every task.
+    drawn_from = dict(known.groupBy("label").count().collect())
     examples = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(sample), "id")
@@ -189,7 +214,7 @@ def learn_toxicity(
     def vocabulary_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                words = sorted(set(WORD.findall((text or "").lower())))
+                words = sorted(terms(text))
                 columns = [pa.array(words, pa.string()), pa.array([label] * len(words), pa.int32())]
                 yield pa.record_batch(columns, ["word", "label"])
 
@@ -214,12 +239,16 @@ def learn_toxicity(
 
     @F.arrow_udf("map<int,int>")
     def count(texts: pa.Array) -> pa.Array:
-        counts = [list(word_counts(text, vocabulary).items()) for text in texts.to_pylist()]
+        counts = [list(term_counts(text, vocabulary).items()) for text in texts.to_pylist()]
         return pa.array(counts, pa.map_(pa.int32(), pa.int32()))
 
     rows = examples.select(F.col("id").cast("string"), "label", count("text").alias("counts")).orderBy("id").collect()
     return ExampleIndex.build(
-        vocabulary, [row["id"] for row in rows], [row["label"] for row in rows], [row["counts"] for row in rows]
+        vocabulary,
+        [row["id"] for row in rows],
+        [row["label"] for row in rows],
+        [row["counts"] for row in rows],
+        {label: drawn_from[label] / size for label, size in sizes.items()},
     )
 
 

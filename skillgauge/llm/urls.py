@@ -25,6 +25,7 @@ BLOCK_WORDS = (
 ).split()
 ALLOW_WORDS = "article blog book docs edu forum guide help history library mail news research school science wiki".split()
 SEED_WEIGHT = 20.0
+SMOOTHING = 0.1
 
 
 def host_of(url: Column) -> Column:
@@ -123,7 +124,8 @@ def learn_url_model(
             for host, path in zip(batch["host"], batch["path"]):
                 rule = matching_rule(host, path, rules)
                 if rule:
-                    rows += [(token, rules[rule]) for token in shared.value.tokens(host, path) if token not in own]
+                    found = set(shared.value.tokens(host, path)) - own
+                    rows += [(token, rules[rule]) for token in ["", *found]]
             yield pd.DataFrame(rows, columns=["token", "verdict"])
 
     seen = (
@@ -132,18 +134,24 @@ def learn_url_model(
         .groupBy("token")
         .agg(F.count_if(F.col("verdict") == "block").alias("block"), F.count_if(F.col("verdict") == "allow").alias("allow"))
         .orderBy(F.desc(F.col("block") + F.col("allow")), "token")
-        .limit(most_words)
+        .limit(most_words + 1)
         .collect()
     )
+    # The empty token counts the urls themselves.
     counted = {row["token"]: [float(row["block"]), float(row["allow"])] for row in seen}
+    decided = dict(zip(("block", "allow"), counted.pop("", [0.0, 0.0])))
     for side, known in enumerate((BLOCK_WORDS, ALLOW_WORDS)):
         for word in known:
             counted.setdefault(word, [0.0, 0.0])[side] += SEED_WEIGHT
-    block, allow = (sum(pair[side] + 1 for pair in counted.values()) for side in (0, 1))
-    odds = {
-        token: math.log((pair[0] + 1) / block) - math.log((pair[1] + 1) / allow) for token, pair in counted.items()
-    }
-    return UrlModel(model.words, model.unseen, odds, 0.0)
+    # Counts lean towards what a token's overall frequency would give, so that rare tokens
+    # say little.
+    block, allow = (sum(pair[side] for pair in counted.values()) for side in (0, 1))
+    lean = SMOOTHING * (block + allow)
+    odds = {}
+    for token, (blocked, allowed) in counted.items():
+        usual = lean * (blocked + allowed) / (block + allow)
+        odds[token] = math.log((blocked + usual) / (block + lean)) - math.log((allowed + usual) / (allow + lean))
+    return UrlModel(model.words, model.unseen, odds, math.log((decided["block"] + 1) / (decided["allow"] + 1)))
 
 
 def filter_urls(
