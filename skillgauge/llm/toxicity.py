@@ -28,10 +28,15 @@ BLOCK = 64
 NEIGHBOURS = 15
 
 
-def terms(text: str | None) -> Counter[str]:
-    """The text's words and stems with their counts. Stems are a longer word's first 5 to 8 letters."""
+def terms(text: str | None, roots: set[str] | None = None) -> Counter[str]:
+    """The text's words and stems with their counts. Stems are a longer word's first 5 to 8 letters.
+
+    With ``roots``, only stems that start with one of these five letters matter.
+    """
     counts = Counter(WORD.findall((text or "").lower()))
     for word, count in list(counts.items()):
+        if roots is not None and word[: STEMS.start] not in roots:
+            continue
         for letters in STEMS:
             if len(word) <= letters:
                 break
@@ -39,9 +44,13 @@ def terms(text: str | None) -> Counter[str]:
     return counts
 
 
-def term_counts(text: str | None, vocabulary: dict[str, int]) -> dict[int, int]:
+def term_counts(text: str | None, vocabulary: dict[str, int], roots: set[str]) -> dict[int, int]:
     """How often each term of the vocabulary stands in the text."""
-    return {vocabulary[term]: count for term, count in terms(text).items() if term in vocabulary}
+    return {vocabulary[term]: count for term, count in terms(text, roots).items() if term in vocabulary}
+
+
+def stem_roots(vocabulary: dict[str, int]) -> set[str]:
+    return {term[: STEMS.start] for term in vocabulary if term.endswith("*")}
 
 
 @dataclass
@@ -56,6 +65,7 @@ class ExampleIndex:
     weights: np.ndarray = field(repr=False)
     cuts: np.ndarray = field(repr=False)  # per word and block: where its postings start
     peaks: np.ndarray = field(repr=False)  # per word and block: the largest weight
+    roots: set[str] = field(repr=False)
     base_rate: float = 0.0  # of examples without any word of the vocabulary
     votes: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
     rates: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
@@ -106,6 +116,7 @@ class ExampleIndex:
             weight,
             cuts,
             peaks.reshape(len(vocabulary), blocks),
+            stem_roots(vocabulary),
             float((share[plain] @ truth[plain] + overall) / (share[plain].sum() + 1)),
         )
         index._calibrate([counts[n] for n in order], share[order])
@@ -155,7 +166,7 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """The probability of label 1, and the examples that speak for it."""
-        counts = term_counts(text, self.vocabulary)
+        counts = term_counts(text, self.vocabulary, self.roots)
         if not counts:
             return self.base_rate, []
         found, cosines = self.nearest(counts)
@@ -189,12 +200,14 @@ def learn_toxicity(
     words: int = 2_000,
     least_texts: int = 5,
     least_chi_square: float = 20.0,
+    least_odds: float = 4.0,
 ) -> ExampleIndex:
     """Index about ``per_label`` examples of each label.
 
     Their vocabulary is the ``words`` words or stems whose presence in a text depends most on its
-    label, by the chi-square test over the examples, among words in ``least_texts`` texts or
-    more. An id with several labels counts as the largest; equal texts count once.
+    label, by the chi-square test over the examples, among those that stand in ``least_texts``
+    texts or more and raise the odds of label 1 by the factor ``least_odds``. Words that mark
+    clean texts are no use: most texts are clean, each in words of its own. An id with several labels counts as the largest; equal texts count once.
     """
     known = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -232,14 +245,16 @@ def learn_toxicity(
             F.try_divide(apart * apart * total, n * (total - n) * F.lit(float(positive)) * (total - positive)),
         )
         .where(F.col("chi_square") >= least_chi_square)
+        .where(a * (total - positive) >= least_odds * positive * (n - a))
         .orderBy(F.desc("chi_square"), "word")
         .limit(words)
     )
     vocabulary = {row["word"]: n for n, row in enumerate(table.select("word").collect())}
+    roots = stem_roots(vocabulary)
 
     @F.arrow_udf("map<int,int>")
     def count(texts: pa.Array) -> pa.Array:
-        counts = [list(term_counts(text, vocabulary).items()) for text in texts.to_pylist()]
+        counts = [list(term_counts(text, vocabulary, roots).items()) for text in texts.to_pylist()]
         return pa.array(counts, pa.map_(pa.int32(), pa.int32()))
 
     rows = examples.select(F.col("id").cast("string"), "label", count("text").alias("counts")).orderBy("id").collect()
