@@ -229,7 +229,8 @@ class SentencePiece:
         def decode(tokens: pa.Array) -> pa.Array:
             return pa.array(shared.value.decode(tokens), pa.string(), mask=~tokens.is_valid().to_numpy(zero_copy_only=False))
 
-        self._encode, self._decode = encode, decode
+        # Else Spark would encode again for each further use of the tokens.
+        self._encode, self._decode = encode.asNondeterministic(), decode
 
     def encode(self, text: str | Column) -> Column:
         return self._encode(text)
