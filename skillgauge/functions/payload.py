@@ -9,28 +9,30 @@ from pyspark.sql import functions as F
 # Text stored for a NULL payload, as a Python ``str(None)`` would render it.
 NULL_PAYLOAD_TEXT = "None"
 
+# JSON as the standard has it, with strings and numbers of any length.
+STRICT_JSON = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 
 def utf8_text(content: Column) -> Column:
     """Decoded text of file bytes, or NULL when they are not valid UTF-8."""
     return F.try_validate_utf8(content.cast("string"))
 
 
-def _wrapped_parse(text: Column, before: str, after: str) -> Column:
-    return F.try_parse_json(F.concat(F.lit(before), text, F.lit(after)))
-
-
 def is_single_json(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value, white space around it allowed.
 
-    ``try_parse_json`` stops at the end of the first value and ignores what follows, so
-    the text is parsed inside both an array and an object: trailing text breaks at least
-    one of them. NULL text gives false.
+    The text is parsed inside both an array and an object, whose items are kept as text:
+    anything after the value breaks at least one of them. NULL text gives false, and the
+    length of strings and numbers does not matter.
     """
-    return (
-        text.isNotNull()
-        & _wrapped_parse(text, "[", "]").isNotNull()
-        & _wrapped_parse(text, '{"v":', "}").isNotNull()
-    )
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.coalesce(F.size(in_array) == 1, F.lit(False)) & F.coalesce(F.size(in_object) == 1, F.lit(False))
 
 
 def wrap_raw_text(text: Column) -> Column:
@@ -39,14 +41,15 @@ def wrap_raw_text(text: Column) -> Column:
 
 
 def json_or_wrapped(text: Column) -> Column:
-    """The JSON value of ``text`` when it is one valid value, else ``{"raw_text": text}``.
+    """``text`` as it stands when it is one valid JSON value, else ``{"raw_text": text}``."""
+    return F.when(is_single_json(text), text).otherwise(wrap_raw_text(text))
+
 
-    The value is read back from the array-wrapped parse that the validity test already
-    made, so each payload is parsed twice rather than three times."""
-    as_array = _wrapped_parse(text, "[", "]")
-    return F.when(
-        is_single_json(text), F.to_json(F.try_variant_get(as_array, "$[0]", "variant"))
-    ).otherwise(wrap_raw_text(text))
+def rendered_json(text: Column) -> Column:
+    """Valid JSON with its escaped letters spelled out; values too large for Spark's VARIANT
+    type stay as they are written."""
+    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(F.to_json(F.try_variant_get(as_array, "$[0]", "variant")), text)
 
 
 def search_text_of(payload: Column) -> Column:
@@ -59,6 +62,6 @@ def search_text_of(payload: Column) -> Column:
     """
     return F.lower(
         F.when(payload.isNull(), wrap_raw_text(F.lit(NULL_PAYLOAD_TEXT))).otherwise(
-            json_or_wrapped(payload)
+            F.when(is_single_json(payload), rendered_json(payload)).otherwise(wrap_raw_text(payload))
         )
     )

@@ -49,10 +49,6 @@ def latest_per_path(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Largest set of tied paths whose payloads are compared through a broadcast.
-TIED_PATHS_BROADCAST_LIMIT = 1_000_000
-
-
 def latest_row_keys(bronze: DataFrame) -> DataFrame:
     """``(file_path, ingestion_timestamp, _content_key)`` of the row ``latest_per_path``
     keeps for each path, found without moving payload texts.
@@ -60,8 +56,7 @@ def latest_row_keys(bronze: DataFrame) -> DataFrame:
     The latest time per path comes from narrow columns. When the rows at that time share
     one payload (or all are NULL), the digest identifies the winner. Only paths whose
     latest rows hold different payloads need the payloads compared: those rows are
-    fetched by a join with the tied paths, broadcast when their number is checked to be
-    small, and the greatest payload (NULL least) wins."""
+    fetched by a join with the tied paths, and the greatest payload (NULL least) wins."""
     keyed = bronze.select("file_path", "ingestion_timestamp", content_key().alias("_content_key"))
     latest = keyed.groupBy("file_path").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
     at_latest = keyed.join(latest, ["file_path", "ingestion_timestamp"])
@@ -69,16 +64,13 @@ def latest_row_keys(bronze: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("_content_key")).alias("_variants"),
         F.max("_content_key").alias("_content_key"),
     )
-    # Checkpointed to the shared folder: the size check below and the final plan read
-    # the same narrow result, computed once.
+    # Checkpointed to the shared folder: both parts below read the same narrow result.
     shared_dir(variants.sparkSession)
     variants = variants.checkpoint(eager=True)
     settled = variants.where(F.col("_variants") == 1).drop("_variants")
     tied = variants.where(F.col("_variants") > 1).select("file_path", "ingestion_timestamp")
-    small = tied.limit(TIED_PATHS_BROADCAST_LIMIT + 1).count() <= TIED_PATHS_BROADCAST_LIMIT
-    tied_side = F.broadcast(tied) if small else tied
     resolved = (
-        bronze.join(tied_side, ["file_path", "ingestion_timestamp"])
+        bronze.join(tied, ["file_path", "ingestion_timestamp"])
         .groupBy("file_path", "ingestion_timestamp")
         .agg(F.max(F.struct(F.col("extracted_content"), content_key().alias("k"))).alias("_best"))
         .select("file_path", "ingestion_timestamp", F.col("_best.k").alias("_content_key"))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES, seniority_of
 from skillgauge.functions.paths import path_day_token
 from skillgauge.functions.payload import is_single_json, search_text_of
-from skillgauge.sources.parallelism import spread
 
 NO_SKILLS_REASON = "No relevant Java skills detected"
 INVALID_PAYLOAD_REASON = "Payload is missing or is not valid JSON"
@@ -60,9 +59,8 @@ def bronze_day_scan(bronze: DataFrame, day: dt.date, landing_only: bool = False)
 
 
 def with_search_text(bronze: DataFrame, payload: str = "extracted_content") -> DataFrame:
-    """Add the lower-case search text. Rendering and matching are CPU-bound, so an input
-    read as fewer partitions than the session's parallelism is spread first."""
-    return spread(bronze).withColumn("search_text", search_text_of(F.col(payload)))
+    """Add the lower-case search text."""
+    return bronze.withColumn("search_text", search_text_of(F.col(payload)))
 
 
 def with_seniority(docs: DataFrame, rules=DEFAULT_LEVEL_RULES, default=DEFAULT_LEVEL) -> DataFrame:

@@ -5,12 +5,12 @@ broadcast threshold, and shuffles otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillgauge.functions.levels import seniority_of
 from skillgauge.operators.matching import match_keywords, taxonomy_load
 
+LEVELS = ("Junior", "Senior", "Arquitecto")
 # Demand levels of the business sheet, lowest first.
 DEMAND_LEVELS = ("Low", "Medium", "High", "Very High")
 
@@ -33,56 +33,81 @@ def category_report(gold: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def business_demand(trends: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """The demand sheet as one row per (skill_name, seniority_level).
-
-    Free spellings ('K8s', 'Spring Boot 3') are normalised to standardized names with the
-    same keyword match as documents; each related role is given a level with the
-    document rules ('Senior Java Developer' is Senior, 'Cloud Architect' Arquitecto,
-    other roles Junior). Repeated skills keep their highest demand level, any emerging
-    flag and every role."""
-    rank = F.array_position(
-        F.array(*[F.lit(level.lower()) for level in DEMAND_LEVELS]),
-        F.lower(F.trim(F.col("demand_level"))),
+def skill_keys(names: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """``(skill_name, skill_key)``: what each free skill name of ``names`` stands for.
+
+    That is the standardized names of the keywords found in it, except keywords inside a
+    longer one found ('PostgreSQL' is not 'SQL'). A name without any stands for itself,
+    lower-cased and trimmed. NULL stands for nothing."""
+    distinct = (
+        names.select("skill_name")
+        .where(F.col("skill_name").isNotNull())
+        .distinct()
+        .withColumn("search_text", F.lower("skill_name"))
     )
-    rows = trends.select(
-        F.lower(F.col("skill_name")).alias("search_text"),
-        F.when(rank > 0, rank).alias("_demand_rank"),
-        F.col("emerging_trend"),
-        F.explode_outer(F.split(F.coalesce(F.col("related_roles"), F.lit("")), ",")).alias("_role"),
-    ).withColumn("_role", F.trim("_role"))
-    rows = rows.where(F.col("_role") != "").withColumn(
-        "seniority_level", seniority_of(F.lower(F.col("_role")))
+    found = (
+        match_keywords(distinct, taxonomy_load(taxonomy), "left")
+        .groupBy("skill_name")
+        .agg(F.collect_set(F.when(F.col("keyword").isNotNull(), F.struct("keyword", "standardized_name"))).alias("found"))
     )
-    named = match_keywords(rows, taxonomy_load(taxonomy))
-    agg = named.groupBy(F.col("standardized_name").alias("skill_name"), "seniority_level").agg(
-        F.max("_demand_rank").alias("_demand_rank"),
-        F.max(F.col("emerging_trend").cast("int")).alias("_emerging"),
-        F.array_sort(F.collect_set("_role")).alias("market_roles"),
+
+    def whole(match: Column) -> Column:
+        return ~F.exists(
+            "found",
+            lambda other: (F.length(other["keyword"]) > F.length(match["keyword"]))
+            & F.contains(other["keyword"], match["keyword"]),
+        )
+
+    keys = F.transform(F.filter("found", whole), lambda match: match["standardized_name"])
+    itself = F.array(F.lower(F.trim("skill_name")))
+    return found.select(
+        "skill_name", F.explode(F.when(F.size("found") > 0, F.array_distinct(keys)).otherwise(itself)).alias("skill_key")
     )
-    levels = F.array(*[F.lit(level) for level in DEMAND_LEVELS])
-    return agg.select(
-        "skill_name",
-        "seniority_level",
-        F.when(F.col("_demand_rank").isNotNull(), F.element_at(levels, F.col("_demand_rank").cast("int"))).alias(
-            "demand_level"
-        ),
-        (F.col("_emerging") == 1).alias("emerging_trend"),
-        "market_roles",
+
+
+def levels_of_role(role: Column) -> Column:
+    """The levels a role title speaks of; a title that names none means every level."""
+    title = F.lower(role)
+    senior, architect, junior = (F.array(F.lit(level)) for level in ("Senior", "Arquitecto", "Junior"))
+    return (
+        F.when(F.contains(title, F.lit("senior")), senior)
+        .when(F.contains(title, F.lit("architect")) | F.contains(title, F.lit("arquitect")), architect)
+        .when(F.contains(title, F.lit("junior")), junior)
+        .otherwise(F.array(*map(F.lit, LEVELS)))
     )
 
 
-def gold_with_demand(gold: DataFrame, demand: DataFrame) -> DataFrame:
-    """Every Gold row with the sheet's demand for its skill and level (NULL if none)."""
-    return gold.join(demand, ["skill_name", "seniority_level"], "left").select(
+def business_demand(trends: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The demand sheet as ``(skill_key, seniority_level, demand_rank, emerging_trend)``.
+
+    A row holds for the levels of its roles, or for every level if it lists none."""
+    roles = F.filter(F.split(F.coalesce("related_roles", F.lit("")), ","), lambda role: F.trim(role) != "")
+    levels = F.when(F.size(roles) > 0, F.array_distinct(F.flatten(F.transform(roles, levels_of_role)))).otherwise(
+        F.array(*map(F.lit, LEVELS))
+    )
+    rank = F.array_position(F.array(*[F.lit(level.lower()) for level in DEMAND_LEVELS]), F.lower("demand_level"))
+    rows = trends.select(
         "skill_name",
-        "seniority_level",
-        "frequency",
-        "demand_score_1_to_5",
-        "demand_level",
+        F.explode(levels).alias("seniority_level"),
+        F.when(rank > 0, rank).cast("int").alias("demand_rank"),
         "emerging_trend",
-        "market_roles",
-        "learning_url",
+    )
+    return rows.join(skill_keys(trends, taxonomy), "skill_name").drop("skill_name")
+
+
+def gold_with_demand(gold: DataFrame, trends: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Every Gold row with the sheet's highest demand level for its skill and level, and
+    whether any row calls it emerging (NULL if none says)."""
+    levels = F.array(*map(F.lit, DEMAND_LEVELS))
+    demand = (
+        skill_keys(gold, taxonomy)
+        .join(business_demand(trends, taxonomy), "skill_key")
+        .groupBy("skill_name", "seniority_level")
+        .agg(F.max("demand_rank").alias("demand_rank"), F.max("emerging_trend").alias("emerging_trend"))
+        .withColumn("demand_level", F.when(F.col("demand_rank").isNotNull(), F.element_at(levels, F.col("demand_rank"))))
+    )
+    return gold.join(demand, ["skill_name", "seniority_level"], "left").select(
+        "skill_name", "seniority_level", "frequency", "demand_score_1_to_5", "demand_level", "emerging_trend"
     )
 
 

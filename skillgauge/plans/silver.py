@@ -69,10 +69,9 @@ def skill_by_category_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_demand_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rows with the business sheet's demand level, emerging flag and roles."""
+    """Gold rows with the business sheet's demand level and emerging flag."""
     t = TableFolder(spark, folder)
-    demand = modeling.business_demand(t.market_trends(), t.taxonomy())
-    return modeling.gold_with_demand(scoring.gold_skills_scoring(t.silver()), demand)
+    return modeling.gold_with_demand(scoring.gold_skills_scoring(t.silver()), t.market_trends(), t.taxonomy())
 
 
 

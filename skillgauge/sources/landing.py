@@ -19,7 +19,7 @@ from skillgauge.sources.lake import path_exists
 
 
 def read_landing_files(
-    spark: SparkSession, root: str, day: dt.date | None = None, max_bytes: int | None = None
+    spark: SparkSession, root: str, day: dt.date | None = None
 ) -> DataFrame:
     """List landing files with Spark's ``binaryFile`` source, at any depth.
 
@@ -40,8 +40,6 @@ def read_landing_files(
         .option("recursiveFileLookup", "true")
         .load(location)
     )
-    if max_bytes is not None:
-        df = df.where(F.col("length") <= max_bytes)
     return df.select(*LANDING.fieldNames())
 
 
