@@ -79,10 +79,11 @@ def rebuild_daily_counts(lake: Lake) -> None:
 
 def refresh_day_counts(lake: Lake, day: dt.date) -> None:
     """Replace one day's daily counts, computed from that day's Silver partition alone;
-    a lake without daily counts yet has them built from all of Silver instead. The small
+    a lake without whole daily counts (none yet, or a write that stopped before it marked
+    its end) has them built from all of Silver instead. The small
     table is rewritten through a staging folder, since it is read while being replaced."""
     spark = lake.spark
-    if not path_exists(spark, lake.daily_counts_path):
+    if not path_exists(spark, f"{lake.daily_counts_path}/_SUCCESS"):
         rebuild_daily_counts(lake)
         return
     day_col = F.col(Lake.SILVER_PARTITION)

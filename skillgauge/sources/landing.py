@@ -8,6 +8,7 @@ A listing is a DataFrame ``(path, modificationTime, length, content)`` as Spark'
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from skillgauge.session import prepare
 from skillgauge.sources.lake import path_exists
 
 
+SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?)?"
+
+
 def read_landing_files(
     spark: SparkSession, root: str, day: dt.date | None = None
 ) -> DataFrame:
@@ -40,7 +44,9 @@ def read_landing_files(
         .option("recursiveFileLookup", "true")
         .load(location)
     )
-    return df.select(*LANDING.fieldNames())
+    # Paths come with the scheme that the file system reports; give them the root's own.
+    written = re.match(SCHEME, root)[0]
+    return df.withColumn("path", F.regexp_replace("path", SCHEME, written)).select(*LANDING.fieldNames())
 
 
 def landing_scan(listing: DataFrame, root: str, day: dt.date) -> DataFrame:

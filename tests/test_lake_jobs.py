@@ -270,3 +270,17 @@ def test_replace_and_upsert_on_odd_rows(spark, data_root):
     paths = {r.file_path for r in batch.select("file_path").collect()}
     want = bronze_rows(t.bronze().where(~F.col("file_path").isin(*paths))) + bronze_rows(batch)
     assert bronze_rows(stored.bronze_upsert(spark, odd)) == want
+
+
+def test_daily_counts_recover_after_a_stopped_write(spark, folder):
+    silver = spark.read.parquet(f"{folder}/normalized_skills.parquet")
+    lake = Lake(spark, run_folder(spark, "stopped-counts"))
+    lake.ensure_tables()
+    refresh.adopt_silver(lake, silver)
+    whole = {tuple(row) for row in lake.daily_counts().collect()}
+    # What a write leaves that stopped after it had cleared the table: no rows, no end mark.
+    empty = spark.createDataFrame([], lake.daily_counts_schema).write.mode("overwrite")
+    empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.daily_counts_path)
+    assert lake.daily_counts().count() == 0
+    refresh.refresh_day_counts(lake, silver.first()["execution_date"])
+    assert {tuple(row) for row in lake.daily_counts().collect()} == whole

@@ -119,3 +119,10 @@ def test_missing_root_raises_but_missing_day_is_empty(spark, tmp_path):
     assert read_landing_files(spark, root, dt.date(2026, 1, 1)).count() == 0
     with pytest.raises(FileNotFoundError):
         read_landing_files(spark, root + "-typo", DAY)
+
+
+def test_roots_match_however_they_are_written(spark, tmp_path):
+    base, _ = landing_zone(tmp_path)
+    for root in (base, "file:" + base, "file://" + base):
+        listing = read_landing_files(spark, root, DAY)
+        assert landing_scan(listing, root, DAY).count() == 4, root
