@@ -41,8 +41,9 @@ def taxonomy_problems(taxonomy: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def bronze_problems(bronze: DataFrame) -> DataFrame:
-    """Bronze rows breaking the schema or carrying unreadable JSON, first reason only."""
+def checked_bronze(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with a ``reason``: the first way in which a row breaks the schema or
+    carries unreadable JSON, NULL for valid rows."""
     def missing(col: str):
         return F.col(col).isNull() | (F.col(col) == "")
 
@@ -53,9 +54,7 @@ def bronze_problems(bronze: DataFrame) -> DataFrame:
         .when(F.col("ingestion_timestamp").isNull(), F.lit("missing_ingestion_timestamp"))
         .when(payload.isNotNull() & ~is_single_json(payload), F.lit("invalid_json"))
     )
-    return bronze.select(
-        "file_name", "file_path", "ingestion_timestamp", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return bronze.withColumn("reason", reason)
 
 
 def silver_problems(silver: DataFrame) -> DataFrame:

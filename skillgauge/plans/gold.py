@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillgauge import schemas
 from skillgauge.operators import reports, scoring
 from skillgauge.plans import defaults as D
+from skillgauge.plans.refresh import store_gold
+from skillgauge.session import run_folder
 from skillgauge.sources import TableFolder
+from skillgauge.sources.lake import Lake
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,8 +18,11 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_skills_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every skill from 1 to 5 within each level over all Silver history."""
-    return _gold(spark, folder)
+    """Score every skill from 1 to 5 within each level over all Silver history, replace the
+    Gold table (partitioned by the date of the latest mention) and return it as stored."""
+    lake = Lake(spark, run_folder(spark, "gold_skills_scoring"))
+    store_gold(lake, _gold(spark, folder))
+    return lake.gold().select(*schemas.GOLD.fieldNames())
 
 
 def skill_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,18 +100,20 @@ def skill_level_pivot(spark: SparkSession, folder: str) -> DataFrame:
 # return, with their default parameters. Tests compare each job with its statement.
 
 GOLD_SKILLS_SCORING_SQL = """
-WITH counts AS (
-  SELECT skill_name, seniority_level, count(*) AS frequency,
-         max(processed_timestamp) AS processed_timestamp
-  FROM normalized_skills GROUP BY skill_name, seniority_level),
-level_max AS (
-  SELECT seniority_level, max(frequency) AS max_f FROM counts GROUP BY seniority_level)
-SELECT c.skill_name, c.seniority_level, c.frequency,
-       CAST(round(CAST(4 * c.frequency AS DOUBLE) / m.max_f) + 1 AS BIGINT) AS demand_score_1_to_5,
-       'https://www.google.com/search?q=curriculum+course+java+' || replace(c.skill_name, ' ', '+')
+SELECT skill_name, seniority_level, count(*) AS frequency,
+       1 + CASE
+         WHEN 8 * count(*) >= 7 * max(count(*)) OVER same_level THEN 4
+         WHEN 8 * count(*) >= 5 * max(count(*)) OVER same_level THEN 3
+         WHEN 8 * count(*) >= 3 * max(count(*)) OVER same_level THEN 2
+         WHEN 8 * count(*) >= max(count(*)) OVER same_level THEN 1
+         ELSE 0
+       END::BIGINT AS demand_score_1_to_5,
+       'https://www.google.com/search?q=curriculum+course+java+' || replace(skill_name, ' ', '+')
          AS learning_url,
-       c.processed_timestamp
-FROM counts c JOIN level_max m USING (seniority_level)
+       max(processed_timestamp) AS processed_timestamp
+FROM normalized_skills
+GROUP BY skill_name, seniority_level
+WINDOW same_level AS (PARTITION BY seniority_level)
 """
 
 SKILL_COUNTS_SQL = """

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ from skillgauge import schemas
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES
 from skillgauge.functions.paths import bronze_day_of, path_day_token, prefix_day_of
 from skillgauge.functions.payload import is_single_json
-from skillgauge.operators import ingest, matching, scoring
+from skillgauge.operators import ingest, matching, quality, scoring
 from skillgauge.sources.landing import landing_files_all_days, landing_scan
 from skillgauge.sources.lake import (
     Lake,
+    drop_staging,
     overwrite_partition,
     overwrite_table,
     partition_in,
@@ -92,6 +93,7 @@ def refresh_day_counts(lake: Lake, day: dt.date) -> None:
     staging = _staging(lake, "daily-counts")
     kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
     overwrite_table(spark.read.schema(lake.daily_counts_schema).parquet(staging), lake.daily_counts_path)
+    drop_staging(spark, staging)
 
 
 def adopt_dlq(lake: Lake, dlq: DataFrame) -> None:
@@ -157,6 +159,7 @@ def _rewrite_unfiled(lake: Lake, days: Sequence[dt.date], additions: DataFrame |
         Lake.BRONZE_PARTITION,
         None,
     )
+    drop_staging(spark, staging)
 
 
 def _write_days(lake: Lake, batch: DataFrame, days: Sequence[dt.date], root: str) -> int:
@@ -174,7 +177,9 @@ def _write_days(lake: Lake, batch: DataFrame, days: Sequence[dt.date], root: str
         staged.where(part.isNotNull()), lake.bronze_path, Lake.BRONZE_PARTITION, days, BRONZE_SORT
     )
     _rewrite_unfiled(lake, days, staged.where(part.isNull()).drop(Lake.BRONZE_PARTITION))
-    return staged.count()
+    written = staged.count()
+    drop_staging(spark, staging)
+    return written
 
 
 def replace_bronze_day(lake: Lake, batch: DataFrame, day: dt.date, root: str) -> None:
@@ -192,7 +197,8 @@ def ingest_day(
     Lists the day's files at any depth under its ``archivos`` folder (directory markers
     skipped), catalogues media without reading their bytes, decodes the rest once (the
     decoded files are staged), sets aside files that are not valid UTF-8 and replaces
-    the day's Bronze rows with the batch. The report's counts come from the staged files.
+    the day's Bronze rows with the batch. The report's counts come from the staged files;
+    it is also kept in the lake (``Lake.ingest_reports``).
     """
     spark = lake.spark
     staging = _staging(lake, "decoded")
@@ -204,7 +210,11 @@ def ingest_day(
     failed = spark.read.schema(schemas.FAILURES).parquet(
         partition_path(lake.failures_path, "landing_date", day)
     ).count()
-    return IngestReport("error" if failed else "success", processed, failed)
+    drop_staging(spark, staging)
+    report = IngestReport("error" if failed else "success", processed, failed)
+    row = spark.createDataFrame([astuple(report)], schemas.INGEST_REPORT).coalesce(1)
+    overwrite_partition(row, lake.reports_path, "landing_date", day)
+    return report
 
 
 def backfill_bronze(
@@ -218,7 +228,8 @@ def backfill_bronze(
     """Load every landing day in [first, last] in one job, as if each day had been run
     with the same ``now``. Each day's partition is replaced once (days with no files
     are cleared); a stopped run is resumed by running it again, which rewrites the same
-    partitions. Returns the per-day summary (status and counts)."""
+    partitions. Stores and returns each day's report (status and counts, zero for a day
+    without files)."""
     spark = lake.spark
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     files = landing_files_all_days(listing, root).where(
@@ -232,7 +243,13 @@ def backfill_bronze(
         F.col("path").alias("file"), F.lit(ingest.NOT_UTF8_ERROR).alias("error"), "landing_date"
     )
     _replace_failure_days(lake, failures, first, last)
-    return ingest.summary_from_decoded(decoded)
+    span = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("landing_date"))
+    reports = span.join(ingest.summary_from_decoded(decoded), "landing_date", "left").fillna(
+        {"status": "success", "processed_count": 0, "failed_count": 0}
+    )
+    replace_partitions(reports.coalesce(1), lake.reports_path, "landing_date", days)
+    drop_staging(spark, staging)
+    return lake.ingest_reports().where(F.col("landing_date").between(F.lit(first), F.lit(last)))
 
 
 def _replace_failure_days(lake: Lake, failures: DataFrame, first: dt.date, last: dt.date) -> None:
@@ -248,6 +265,7 @@ def _replace_failure_days(lake: Lake, failures: DataFrame, first: dt.date, last:
     staging = _staging(lake, "failures")
     kept.unionByName(failures).write.mode("overwrite").parquet(staging)
     overwrite_table(spark.read.schema(schema).parquet(staging), lake.failures_path, "landing_date")
+    drop_staging(spark, staging)
 
 
 def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:
@@ -273,6 +291,19 @@ def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:
         parts,
         BRONZE_SORT,
     )
+    drop_staging(spark, staging_batch)
+    drop_staging(spark, staging)
+
+
+def validate_bronze(lake: Lake, bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check Bronze rows and store each under the first problem it has, in one write.
+
+    Returns the valid rows, unchanged, and the quarantined ones with their ``reason``, both
+    as stored."""
+    path = lake.quarantine_path("bronze")
+    quality.checked_bronze(bronze).write.mode("overwrite").partitionBy("reason").parquet(path)
+    rows = lake.spark.read.schema(with_partition(schemas.BRONZE, "reason", T.StringType())).parquet(path)
+    return rows.where("reason is null").drop("reason"), rows.where("reason is not null")
 
 
 def normalize_day(
@@ -321,6 +352,7 @@ def normalize_day(
         overwrite_partition(dead.drop("execution_date"), lake.dlq_path, Lake.DLQ_PARTITION, day)
     else:
         dead.write.mode("append").partitionBy(Lake.DLQ_PARTITION).parquet(lake.dlq_path)
+    drop_staging(spark, staging)
 
 
 def refresh_gold(lake: Lake) -> None:
@@ -332,9 +364,14 @@ def refresh_gold(lake: Lake) -> None:
     lake without them has them built from Silver first."""
     if not path_exists(lake.spark, lake.daily_counts_path):
         rebuild_daily_counts(lake)
-    counts = scoring.counts_from_daily(lake.daily_counts())
-    gold = scoring.with_processed_date(scoring.gold_from_counts(counts))
-    overwrite_table(gold, lake.gold_path, Lake.GOLD_PARTITION, ("seniority_level", "skill_name"))
+    store_gold(lake, scoring.gold_from_counts(scoring.counts_from_daily(lake.daily_counts())))
+
+
+def store_gold(lake: Lake, gold: DataFrame) -> None:
+    """Replace the Gold table with ``gold``, partitioned by processing date."""
+    overwrite_table(
+        scoring.with_processed_date(gold), lake.gold_path, Lake.GOLD_PARTITION, ("seniority_level", "skill_name")
+    )
 
 
 def daily_refresh(
@@ -412,6 +449,7 @@ def rebuild_silver(lake: Lake, bronze: DataFrame, taxonomy: DataFrame, root: str
     overwrite_table(require_filled(silver, schemas.SILVER_REQUIRED, "silver"), lake.silver_path, Lake.SILVER_PARTITION)
     rebuild_daily_counts(lake)
     overwrite_table(dead, lake.dlq_path, Lake.DLQ_PARTITION)
+    drop_staging(spark, staging)
 
 
 def bronze_table(lake: Lake) -> DataFrame:

@@ -109,8 +109,7 @@ FROM firsts f
 
 def _gold_until(day: str) -> str:
     return GOLD_SKILLS_SCORING_SQL.replace(
-        "FROM normalized_skills GROUP BY",
-        f"FROM normalized_skills WHERE execution_date <= DATE '{day}' GROUP BY",
+        "FROM normalized_skills", f"FROM normalized_skills WHERE execution_date <= DATE '{day}'"
     )
 
 

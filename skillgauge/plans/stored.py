@@ -142,13 +142,11 @@ def silver_full_rebuild(spark: SparkSession, folder: str, root: str = D.LANDING_
 
 
 def bronze_schema_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine Bronze rows that break its schema or carry unreadable JSON."""
-    t = TableFolder(spark, folder)
+    """Quarantine Bronze rows that break its schema or carry unreadable JSON, and store the
+    valid ones unchanged beside them; returns what was quarantined, and why."""
     lake = _lake(spark, "bronze_schema_validate")
-    path = lake.quarantine_path("bronze")
-    quality.bronze_problems(t.bronze()).write.mode("overwrite").parquet(path)
-    schema = "file_name string, file_path string, ingestion_timestamp timestamp, reason string"
-    return spark.read.schema(schema).parquet(path)
+    _, quarantined = refresh.validate_bronze(lake, TableFolder(spark, folder).bronze())
+    return quarantined.select("file_name", "file_path", "ingestion_timestamp", "reason")
 
 
 def silver_schema_validate(spark: SparkSession, folder: str) -> DataFrame:

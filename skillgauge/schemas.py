@@ -55,5 +55,11 @@ FAILURES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+INGEST_REPORT = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("processed_count", T.LongType()),
+    T.StructField("failed_count", T.LongType()),
+])
+
 # The three seniority levels, spelled as the reports show them.
 LEVELS = ("Junior", "Senior", "Arquitecto")

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def drop_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the running job made, once its rows are stored."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def with_partition(schema: T.StructType, column: str, dtype: T.DataType) -> T.StructType:
     """A table schema with its partition column appended."""
     return T.StructType(list(schema.fields) + [T.StructField(column, dtype)])
@@ -167,6 +173,10 @@ class Lake:
     def failures_path(self) -> str:
         return f"{self.root}/bronze/ingest_failures"
 
+    @property
+    def reports_path(self) -> str:
+        return f"{self.root}/bronze/ingest_reports"
+
     @property
     def silver_path(self) -> str:
         return f"{self.root}/silver/normalized_skills"
@@ -201,6 +211,12 @@ class Lake:
     def bronze(self) -> DataFrame:
         return read_or_empty(self.spark, self.bronze_path, self.bronze_schema)
 
+    def ingest_reports(self) -> DataFrame:
+        """Per landing day: status, files loaded and files set aside in its latest ingest."""
+        schema = with_partition(schemas.INGEST_REPORT, "landing_date", T.DateType())
+        rows = read_or_empty(self.spark, self.reports_path, schema)
+        return rows.select("landing_date", *schemas.INGEST_REPORT.fieldNames())
+
     def silver(self) -> DataFrame:
         return read_or_empty(self.spark, self.silver_path, self.silver_schema)
 

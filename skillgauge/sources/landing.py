@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgauge.functions.paths import landing_day_of, landing_day_prefix
+from skillgauge.functions.paths import MEDIA_EXTENSIONS, file_extension, landing_day_of, landing_day_prefix
 from skillgauge.schemas import LANDING
 from skillgauge.session import prepare
 from skillgauge.sources.lake import path_exists
@@ -22,6 +22,18 @@ from skillgauge.sources.lake import path_exists
 SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?)?"
 
 
+def leave_media_unread(files: DataFrame) -> DataFrame:
+    """``binaryFile`` rows, with NULL as the ``content`` of media files.
+
+    The test is on the reader's own file metadata, so Spark drops media files from the scan
+    that reads bytes before it opens them. They may be larger than the reader's size limit.
+    """
+    media = file_extension(F.col("_metadata.file_name")).isin(*MEDIA_EXTENSIONS)
+    columns = LANDING.fieldNames()
+    catalogued = files.where(media).withColumn("content", F.lit(None).cast("binary"))
+    return catalogued.select(*columns).unionByName(files.where(~media).select(*columns))
+
+
 def read_landing_files(
     spark: SparkSession, root: str, day: dt.date | None = None
 ) -> DataFrame:
@@ -29,9 +41,8 @@ def read_landing_files(
 
     With ``day`` only that day's ``archivos`` folder is listed. A missing day folder
     gives an empty listing, but a missing root raises, so a typo cannot clear a day.
-    ``content`` is read lazily: leaving it out of a query, or filtering on ``length``,
-    keeps file bytes from being read. ``binaryFile`` skips empty files and names that
-    start with '_' or '.', which therefore never reach Bronze through this reader.
+    Media files are listed without their bytes. ``binaryFile`` skips empty files and names
+    that start with '_' or '.', which therefore never reach Bronze through this reader.
     """
     prepare(spark)
     if not path_exists(spark, root):
@@ -46,7 +57,7 @@ def read_landing_files(
     )
     # Paths come with the scheme that the file system reports; give them the root's own.
     written = re.match(SCHEME, root)[0]
-    return df.withColumn("path", F.regexp_replace("path", SCHEME, written)).select(*LANDING.fieldNames())
+    return leave_media_unread(df).withColumn("path", F.regexp_replace("path", SCHEME, written))
 
 
 def landing_scan(listing: DataFrame, root: str, day: dt.date) -> DataFrame:

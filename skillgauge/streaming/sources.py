@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skillgauge.schemas import LANDING
+from skillgauge.sources.landing import leave_media_unread
 
 
 def landing_file_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """New files below the landing root, as ``binaryFile`` rows. A file rewritten at a
-    path already seen is not read again."""
+    """New files below the landing root, as ``binaryFile`` rows, media files without their
+    bytes. A file rewritten at a path already seen is not read again."""
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.schema(LANDING).load(root)
+    return leave_media_unread(reader.schema(LANDING).load(root))
 
 
 def table_stream(

@@ -45,14 +45,14 @@ def test_day_scan_prunes_partitions(spark, folder):
 
 
 def test_scores_aggregate_before_the_shuffle(spark, folder):
-    text = plan_text(gold.gold_skills_scoring(spark, folder))
+    text = plan_text(gold.demand_score(spark, folder))
     assert "partial_count" in text
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        gold.gold_skills_scoring, gold.report_full_ranking, silver.gold_daily_snapshots,
+        gold.demand_score, gold.report_full_ranking, silver.gold_daily_snapshots,
         silver.skill_trend_rolling_7d, bronze.skill_match, bronze.document_skill_profile,
         bronze.skill_cooccurrence, bronze.unmatched_term_candidates, bronze.bronze_json_query,
         bronze.taxonomy_enrich, landing.bronze_rows, landing.duplicate_content_files,
