@@ -21,6 +21,7 @@ from skillgauge.llm.batches import ranges, steps
 
 MARKER = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0
+ROWS = 500  # of an Arrow batch are worked on at a time, which keeps Python workers small
 
 
 class DoubleArrayTrie:
@@ -199,15 +200,13 @@ class PieceModel:
 
     def decode(self, tokens: pa.ListArray) -> list[str]:
         """The texts of token ids; the space before each text goes again."""
-        sizes = np.array([len(piece) for piece in self.pieces])
-        offsets = np.cumsum(sizes) - sizes
-        data = np.frombuffer(b"".join(self.pieces), np.uint8)
-        ids = tokens.flatten().to_numpy(zero_copy_only=False)
-        text = data[ranges(offsets[ids], sizes[ids])].tobytes()
-        ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+        joined = pa.array(self.pieces, pa.large_binary()).take(tokens.flatten())
+        _, offsets, data = joined.buffers()
+        ends = np.frombuffer(offsets, np.int64) if len(joined) else np.zeros(1, np.int64)
+        text = memoryview(data) if len(joined) else b""
         bounds = np.concatenate([[0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-        cuts = ends[bounds.astype(np.int64)]
-        return [text[low:high].decode("utf-8", "replace").removeprefix(" ") for low, high in zip(cuts[:-1], cuts[1:])]
+        cuts = ends[bounds.astype(np.int64)].tolist()
+        return [str(text[low:high], "utf-8", "replace").removeprefix(" ") for low, high in zip(cuts[:-1], cuts[1:])]
 
 
 class SentencePiece:
@@ -221,13 +220,17 @@ class SentencePiece:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            done = [shared.value.encode(run) for run in steps([text or "" for text in texts.to_pylist()])]
+            parts = (texts.slice(at, ROWS).to_pylist() for at in range(0, len(texts), ROWS))
+            done = [shared.value.encode(run) for part in parts for run in steps([text or "" for text in part])]
             tokens = pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
             return pa.compute.if_else(texts.is_valid(), tokens, pa.scalar(None, tokens.type))
 
         @F.arrow_udf("string")
         def decode(tokens: pa.Array) -> pa.Array:
-            return pa.array(shared.value.decode(tokens), pa.string(), mask=~tokens.is_valid().to_numpy(zero_copy_only=False))
+            parts = (tokens.slice(at, ROWS) for at in range(0, len(tokens), ROWS))
+            done = [pa.array(shared.value.decode(part), pa.string()) for part in parts]
+            texts = pa.concat_arrays(done) if done else pa.array([], pa.string())
+            return pa.compute.if_else(tokens.is_valid(), texts, pa.scalar(None, pa.string()))
 
         # Else Spark would encode again for each further use of the tokens.
         self._encode, self._decode = encode.asNondeterministic(), decode
