@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skillgauge.functions.paths import prefix_day_of
 from skillgauge.functions.payload import is_single_json
 from skillgauge.operators.ingest import file_outcomes
+from skillgauge.operators.matching import NO_SKILLS_REASON, UNKNOWN_FILE
 from skillgauge.session import shared_dir
 
 
@@ -272,3 +273,24 @@ def skill_level_share(silver: DataFrame) -> DataFrame:
     )
     total = F.sum("mentions").over(Window.partitionBy("skill_name"))
     return counts.withColumn("share", F.col("mentions").cast("double") / total.cast("double"))
+
+
+def dead_letter_rates(silver: DataFrame, dlq: DataFrame) -> DataFrame:
+    """Per execution date: documents in Silver, dead letters, those without a skill, and the
+    dead letters' share. Documents are distinct file names, so repeated rows count once."""
+    name = F.coalesce("file_name", F.lit(UNKNOWN_FILE)).alias("file_name")
+    no_skill = F.coalesce(F.col("error_reason") == NO_SKILLS_REASON, F.lit(False))
+    rows = silver.select(
+        "execution_date", name, F.lit(True).alias("silver"), F.lit(False).alias("dead"), F.lit(False).alias("no_skill")
+    ).unionByName(
+        dlq.select(
+            "execution_date", name, F.lit(False).alias("silver"), F.lit(True).alias("dead"), no_skill.alias("no_skill")
+        )
+    )
+    names = rows.groupBy("execution_date", "file_name").agg(*(F.max(c).alias(c) for c in ("silver", "dead", "no_skill")))
+    return names.groupBy("execution_date").agg(
+        F.count_if("silver").alias("silver_documents"),
+        F.count_if("dead").alias("dead_letters"),
+        F.count_if("no_skill").alias("no_skill_dead_letters"),
+        (F.count_if("dead") / (F.count_if("dead") + F.count_if("silver"))).alias("dead_letter_rate"),
+    )

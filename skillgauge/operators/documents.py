@@ -175,3 +175,35 @@ def unmatched_terms(bronze: DataFrame, taxonomy: DataFrame, top: int = 100) -> D
         "documents",
         F.row_number().over(Window.orderBy(F.col("documents").desc(), F.col("term"))).cast("int").alias("rank"),
     )
+
+
+def taxonomy_change(bronze: DataFrame, taxonomy: DataFrame, changes: DataFrame) -> DataFrame:
+    """What ``changes`` to the taxonomy would do, per skill of the current or the changed one.
+
+    ``changes`` holds lower-cased keywords, each once, with their new name, or NULL to remove
+    them. Counts documents (each path's latest row) with the skill before and after, those
+    that had no keyword at all and get one (``rescued``), and those left without any
+    (``orphaned``). Both taxonomies are searched for in one pass."""
+    names = (
+        taxonomy_load(taxonomy)
+        .withColumnRenamed("standardized_name", "_before")
+        .join(changes.select("keyword", F.col("standardized_name").alias("_new"), F.lit(True).alias("_changed")), "keyword", "full")
+        .select("keyword", "_before", F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("_before")).alias("_after"))
+    )
+    matched = match_keywords(_keyed_documents(bronze), names.select("keyword", F.col("keyword").alias("standardized_name")))
+    latest = keep_latest_rows(matched.select("file_path", "ingestion_timestamp", "_content_key", "keyword"), bronze)
+    found = (
+        latest.join(names, "keyword")
+        .groupBy("file_path")
+        .agg(F.collect_set("_before").alias("_before"), F.collect_set("_after").alias("_after"))
+        .withColumn("skill_name", F.explode(F.array_union("_before", "_after")))
+    )
+    before, after = (F.array_contains(side, F.col("skill_name")) for side in ("_before", "_after"))
+    counts = found.groupBy("skill_name").agg(
+        F.count_if(before).alias("documents_before"),
+        F.count_if(after).alias("documents_after"),
+        F.count_if(after & (F.size("_before") == 0)).alias("rescued"),
+        F.count_if(before & (F.size("_after") == 0)).alias("orphaned"),
+    )
+    skills = names.select(F.explode(F.array("_before", "_after")).alias("skill_name")).where("skill_name is not null")
+    return skills.distinct().join(counts, "skill_name", "left").fillna(0)

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from skillgauge.schemas import LEVELS
 
+# The dashboard's choice that shows every level together.
+ALL_LEVELS = "All"
+
+
 def rank_order() -> list:
     """Score and frequency descending, then skill and level in code-point order."""
     return [
@@ -130,3 +134,29 @@ def level_pivot(gold: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     return gold.groupBy("skill_name").agg(
         *cols, F.sum("frequency").cast("long").alias("total_frequency")
     )
+
+
+def dashboard(gold: DataFrame, as_of: dt.date, days: int = 30, levels: Sequence[str] = LEVELS) -> DataFrame:
+    """The ranked skills for every choice of the dashboard's level filter: each level alone, and
+    'All'. A skill's frequency is summed and its best score shown."""
+    level = F.col("seniority_level")
+    choices = F.when(level.isin(*levels), F.array(F.lit(ALL_LEVELS), level)).otherwise(F.array(F.lit(ALL_LEVELS)))
+    skills = (
+        filter_dates(gold, as_of, days)
+        .withColumn("level_filter", F.explode(choices))
+        .groupBy("level_filter", "skill_name")
+        .agg(
+            F.max("demand_score_1_to_5").alias("score"),
+            F.sum("frequency").cast("long").alias("frequency"),
+            F.max("learning_url").alias("learning_url"),
+        )
+    )
+    order = Window.partitionBy("level_filter").orderBy(F.desc("score"), F.desc("frequency"), "skill_name")
+    return skills.select(
+        "level_filter",
+        F.row_number().over(order).cast("long").alias("position"),
+        "skill_name",
+        "score",
+        "frequency",
+        "learning_url",
+    )

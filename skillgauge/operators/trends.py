@@ -132,3 +132,42 @@ def weekly_momentum(silver: DataFrame, as_of: dt.date, width: int = 7) -> DataFr
             F.col("mentions_this_week").cast("double") / F.col("mentions_last_week"),
         ).alias("growth"),
     )
+
+
+def forecast(silver: DataFrame, start: dt.date, days: int) -> DataFrame:
+    """Expected and actual mentions per skill for ``days`` dates from ``start`` on.
+
+    A skill is expected to keep its daily mean, shaped by the weekdays: all skills together
+    say how much busier than the mean each weekday is. Only rows before ``start`` inform it."""
+    daily = silver.groupBy("skill_name", "execution_date").agg(F.count("*").alias("_n"))
+    past = daily.where(F.col("execution_date") < F.lit(start))
+    span = F.sequence("_first", F.date_sub(F.lit(start), 1))
+    occurrences = F.size(F.filter(span, lambda day: F.dayofweek(day) == F.col("_weekday")))
+    weekdays = (
+        past.agg(F.min("execution_date").alias("_first"), F.sum("_n").alias("_total"))
+        .where("_first is not null")
+        .withColumn("_weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+        .join(past.groupBy(F.dayofweek("execution_date").alias("_weekday")).agg(F.sum("_n").alias("_sum")), "_weekday", "left")
+        .select(
+            "_weekday",
+            # The share of all past mentions that one such day gets; the mean day's if none has passed.
+            F.when(occurrences > 0, F.coalesce("_sum", F.lit(0)) / occurrences / F.col("_total"))
+            .otherwise(1 / F.size(span))
+            .alias("_share"),
+        )
+    )
+    dates = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
+    return (
+        past.groupBy("skill_name")
+        .agg(F.sum("_n").alias("_mentions"))
+        .withColumn("forecast_date", F.explode(dates))
+        .withColumn("_weekday", F.dayofweek("forecast_date"))
+        .join(weekdays, "_weekday")
+        .join(daily.withColumnRenamed("execution_date", "forecast_date"), ["skill_name", "forecast_date"], "left")
+        .select(
+            "skill_name",
+            "forecast_date",
+            (F.col("_mentions") * F.col("_share")).alias("expected_mentions"),
+            F.coalesce("_n", F.lit(0)).cast("long").alias("actual_mentions"),
+        )
+    )

@@ -35,3 +35,15 @@ def normalize_time(day: dt.date) -> dt.datetime:
 
 # Ingestion time of whole-span loads: 06:00 UTC on the day after the span.
 SPAN_INGEST_TIME = dt.datetime(2026, 4, 5, 6, 0)
+
+# Keyword changes whose effect is previewed: a new name for each keyword, or none to remove it.
+TAXONOMY_CHANGES = (
+    ("python", "Python"),
+    ("javascript", "JavaScript"),
+    ("liderazgo", "Leadership"),
+    ("k8s", None),
+)
+
+# First day and length of the mention forecast.
+FORECAST_START = dt.date(2026, 3, 22)
+FORECAST_DAYS = 14

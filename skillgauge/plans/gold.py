@@ -86,6 +86,17 @@ def dashboard_main_table(
     return reports.main_table(_gold(spark, folder), list(levels), as_of, days)
 
 
+def dashboard_from_stored_gold(
+    spark: SparkSession, folder: str, as_of=D.AS_OF, days: int = D.WINDOW_DAYS
+) -> DataFrame:
+    """Store Gold, then serve the dashboard from the stored table alone: the ranked skills for
+    every choice of level, and the summary cards in a table of their own."""
+    lake = Lake(spark, run_folder(spark, "dashboard_from_stored_gold"))
+    store_gold(lake, _gold(spark, folder))
+    reports.scorecards(lake.gold()).write.mode("overwrite").parquet(lake.scorecards_path)
+    return reports.dashboard(lake.gold(), as_of, days)
+
+
 def dashboard_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct skills, top level and last update in one row."""
     return reports.scorecards(_gold(spark, folder))
@@ -193,3 +204,18 @@ SELECT skill_name,
        CAST(sum(frequency) AS BIGINT) AS total_frequency
 FROM ({GOLD_SKILLS_SCORING_SQL}) GROUP BY skill_name
 """
+
+DASHBOARD_FROM_STORED_GOLD_SQL = f"""
+WITH shown AS (
+  SELECT * FROM ({GOLD_SKILLS_SCORING_SQL})
+  WHERE CAST(processed_timestamp AS DATE) BETWEEN DATE '2026-04-04' - 29 AND DATE '2026-04-04'),
+choices AS (
+  SELECT 'All' AS level_filter, * FROM shown
+  UNION ALL SELECT seniority_level, * FROM shown WHERE seniority_level IN ('Junior', 'Senior', 'Arquitecto')),
+skills AS (
+  SELECT level_filter, skill_name, max(demand_score_1_to_5) AS score, CAST(sum(frequency) AS BIGINT) AS frequency,
+         any_value(learning_url) AS learning_url
+  FROM choices GROUP BY level_filter, skill_name)
+SELECT *, row_number() OVER (PARTITION BY level_filter ORDER BY score DESC, frequency DESC, skill_name) AS position
+FROM skills
+"""

@@ -52,6 +52,19 @@ def skill_level_share(spark: SparkSession, folder: str) -> DataFrame:
     return audits.skill_level_share(TableFolder(spark, folder).silver())
 
 
+def skill_demand_forecast(
+    spark: SparkSession, folder: str, start=D.FORECAST_START, days: int = D.FORECAST_DAYS
+) -> DataFrame:
+    """Each skill's expected daily mentions for the coming days, beside what really came."""
+    return trends.forecast(TableFolder(spark, folder).silver(), start, days)
+
+
+def dead_letter_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per execution date, how many documents found no place in Silver, to watch the taxonomy."""
+    t = TableFolder(spark, folder)
+    return audits.dead_letter_rates(t.silver(), t.dlq())
+
+
 def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows stored more than once, a sign of a failed day replacement."""
     return audits.silver_duplicates(TableFolder(spark, folder).silver())
@@ -195,3 +208,35 @@ SELECT skill_name, mentions_this_week, mentions_last_week,
             THEN CAST(mentions_this_week AS DOUBLE) / mentions_last_week END AS growth
 FROM counts
 """
+
+SKILL_DEMAND_FORECAST_SQL = """
+WITH past AS (SELECT * FROM normalized_skills WHERE execution_date < DATE '2026-03-22'),
+calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(execution_date) FROM past), DATE '2026-03-21', INTERVAL 1 DAY)) AS DATE) AS day),
+weekdays AS (
+  SELECT dayofweek(day) AS weekday, count(*) AS days,
+         (SELECT count(*) FROM past WHERE dayofweek(execution_date) = dayofweek(day)) AS mentions
+  FROM calendar GROUP BY ALL),
+coming AS (SELECT DATE '2026-03-22' + CAST(n AS INTEGER) AS forecast_date FROM range(14) t(n))
+SELECT s.skill_name, forecast_date,
+       s.mentions * coalesce(CAST(w.mentions AS DOUBLE) / w.days / (SELECT count(*) FROM past),
+                             1.0 / (SELECT count(*) FROM calendar)) AS expected_mentions,
+       (SELECT count(*) FROM normalized_skills n
+        WHERE n.skill_name = s.skill_name AND n.execution_date = forecast_date) AS actual_mentions
+FROM (SELECT skill_name, count(*) AS mentions FROM past GROUP BY ALL) s CROSS JOIN coming
+LEFT JOIN weekdays w ON w.weekday = dayofweek(forecast_date)
+"""
+
+DEAD_LETTER_RATE_DAILY_SQL = """
+WITH good AS (
+  SELECT execution_date, count(DISTINCT coalesce(file_name, 'UNKNOWN')) AS n FROM normalized_skills GROUP BY ALL),
+dead AS (
+  SELECT execution_date, count(DISTINCT coalesce(file_name, 'UNKNOWN')) AS n,
+         count(DISTINCT coalesce(file_name, 'UNKNOWN'))
+           FILTER (WHERE error_reason = 'No relevant Java skills detected') AS no_skill
+  FROM normalized_skills_dlq GROUP BY ALL)
+SELECT execution_date, coalesce(good.n, 0) AS silver_documents, coalesce(dead.n, 0) AS dead_letters,
+       coalesce(no_skill, 0) AS no_skill_dead_letters,
+       coalesce(dead.n, 0) / CAST(coalesce(dead.n, 0) + coalesce(good.n, 0) AS DOUBLE) AS dead_letter_rate
+FROM good FULL JOIN dead USING (execution_date)
+"""

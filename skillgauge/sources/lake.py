@@ -193,6 +193,10 @@ class Lake:
     def gold_path(self) -> str:
         return f"{self.root}/gold/skills_scoring"
 
+    @property
+    def scorecards_path(self) -> str:
+        return f"{self.root}/gold/scorecards"
+
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
