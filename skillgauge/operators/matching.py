@@ -58,6 +58,14 @@ def bronze_day_scan(bronze: DataFrame, day: dt.date, landing_only: bool = False)
     return bronze.where(in_day | on_path)
 
 
+def scan_days(path: Column, ingested: Column) -> Column:
+    """Every day whose ``bronze_day_scan`` selects a row: that of its ingestion (UTC) and each
+    'YYYY/MM/DD' in its path."""
+    tokens = F.regexp_extract_all(path, F.lit(r"(?=(\d{4}/\d{2}/\d{2}))"), F.lit(1))
+    mentioned = F.transform(tokens, lambda token: F.try_to_date(token, "yyyy/MM/dd"))
+    return F.array_compact(F.array_union(F.array(F.to_date(ingested)), mentioned))
+
+
 def with_search_text(bronze: DataFrame, payload: str = "extracted_content") -> DataFrame:
     """Add the lower-case search text."""
     return bronze.withColumn("search_text", search_text_of(F.col(payload)))
@@ -161,26 +169,34 @@ def _file_name_or_unknown() -> Column:
     return F.coalesce(F.col("file_name"), F.lit(UNKNOWN_FILE)).alias("file_name")
 
 
-def silver_from_matches(matches: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
-    """Silver rows from matched documents of one day, stamped with ``now``."""
+def dated_mentions(matches: DataFrame, now: dt.datetime) -> DataFrame:
+    """Silver rows from matched documents that carry ``execution_date``, stamped with ``now``."""
     return matches.where(F.col("keyword").isNotNull()).select(
         _file_name_or_unknown(),
         F.col("standardized_name").alias("skill_name"),
         "seniority_level",
-        F.lit(day).cast("date").alias("execution_date"),
+        "execution_date",
         F.lit(now).cast("timestamp").alias("processed_timestamp"),
     )
 
 
-def dlq_from_matches(matches: DataFrame, day: dt.date) -> DataFrame:
-    """Dead letters from documents of one day that matched no keyword."""
+def dated_dead_letters(matches: DataFrame) -> DataFrame:
+    """Dead letters from documents that carry ``execution_date`` and matched no keyword."""
     return matches.where(F.col("keyword").isNull()).select(
-        _file_name_or_unknown(),
-        F.lit(NO_SKILLS_REASON).alias("error_reason"),
-        F.lit(day).cast("date").alias("execution_date"),
+        _file_name_or_unknown(), F.lit(NO_SKILLS_REASON).alias("error_reason"), "execution_date"
     )
 
 
+def silver_from_matches(matches: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
+    """Silver rows from matched documents of one day, stamped with ``now``."""
+    return dated_mentions(matches.withColumn("execution_date", F.lit(day)), now)
+
+
+def dlq_from_matches(matches: DataFrame, day: dt.date) -> DataFrame:
+    """Dead letters from documents of one day that matched no keyword."""
+    return dated_dead_letters(matches.withColumn("execution_date", F.lit(day)))
+
+
 def silver_rows(bronze: DataFrame, taxonomy: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
     """Silver rows of one day: one per selected Bronze row and matched keyword, with the
     row's level, ``execution_date = day`` and ``processed_timestamp = now``."""

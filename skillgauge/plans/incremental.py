@@ -13,6 +13,7 @@ from skillgauge.plans import refresh
 from skillgauge.session import run_folder
 from skillgauge.sources import TableFolder
 from skillgauge.sources.lake import Lake
+from skillgauge.streaming.gold import start_landing_to_gold
 from skillgauge.streaming.landing import start_landing_ingest
 from skillgauge.streaming.silver import (
     read_stream_silver,
@@ -39,6 +40,19 @@ def landing_stream_to_bronze(spark: SparkSession, folder: str, root: str = D.LAN
     return refresh.bronze_table(lake)
 
 
+def landing_to_gold_stream(spark: SparkSession, folder: str, root: str = D.LANDING_ROOT) -> DataFrame:
+    """Carry landing files not yet in Bronze through Silver into Gold, as a stream, so that
+    streamed and batch-loaded skills are scored together."""
+    t = TableFolder(spark, folder)
+    base = run_folder(spark, "landing_to_gold_stream")
+    lake = Lake(spark, base)
+    refresh.adopt_bronze(lake, t.bronze(), root)
+    refresh.adopt_silver(lake, t.silver())
+    stream = table_stream(spark, folder, "landing_files", schemas.LANDING)
+    _run_twice(lambda: start_landing_to_gold(stream, lake, t.taxonomy(), root, f"{base}/_checkpoints/gold"))
+    return lake.gold().select(*schemas.GOLD.fieldNames())
+
+
 def silver_stream_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Normalise Bronze rows into Silver and dead letters as a stream."""
     t = TableFolder(spark, folder)

@@ -355,6 +355,51 @@ def normalize_day(
     drop_staging(spark, staging)
 
 
+def replay_dead_letters(lake: Lake, taxonomy: DataFrame, now: dt.datetime) -> None:
+    """Try every dead letter again with today's Bronze and taxonomy.
+
+    A case is a file name and an execution date. If that date's scan of Bronze still finds the
+    name, the case is redone whole: its Silver rows and dead letters are replaced by what its
+    documents give now. Other cases stay as they are. Running again with the same ``now``
+    changes nothing. Only the documents of cases are searched, and only the days of retried
+    cases are rewritten."""
+    spark = lake.spark
+    case = ["file_name", "execution_date"]
+    name = F.coalesce("file_name", F.lit(matching.UNKNOWN_FILE))
+    cases = lake.dlq().select(name.alias("file_name"), "execution_date").distinct()
+    days = matching.scan_days(F.col("file_path"), F.col("ingestion_timestamp"))
+    selected = (
+        lake.bronze()
+        .select(name.alias("file_name"), "extracted_content", F.explode(days).alias("execution_date"))
+        .join(cases, case, "left_semi")
+    )
+    docs = matching.with_seniority(matching.with_search_text(selected))
+    staging = _staging(lake, "replay")
+    matching.match_keywords(docs, matching.taxonomy_load(taxonomy), "left").select(
+        *case, "seniority_level", "keyword", "standardized_name"
+    ).write.parquet(f"{staging}/matches")
+    matched = spark.read.parquet(f"{staging}/matches")
+    retried = matched.select(*case).distinct()
+    dates = [row[0] for row in retried.select("execution_date").distinct().collect()]
+
+    def redo(table: DataFrame, fresh: DataFrame, path: str) -> None:
+        kept = (
+            table.where(partition_in("execution_date", dates))
+            .withColumn("_name", name)
+            .join(retried.withColumnRenamed("file_name", "_name"), ["_name", "execution_date"], "left_anti")
+            .select(*fresh.columns)
+        )
+        merged = f"{staging}/{path.rpartition('/')[2]}"
+        kept.unionByName(fresh).write.parquet(merged)
+        staged = spark.read.schema(table.schema).parquet(merged)
+        replace_partitions(staged.hint("rebalance", "execution_date"), path, "execution_date", dates)
+
+    redo(lake.silver(), matching.dated_mentions(matched, now), lake.silver_path)
+    rebuild_daily_counts(lake)
+    redo(lake.dlq(), matching.dated_dead_letters(matched), lake.dlq_path)
+    drop_staging(spark, staging)
+
+
 def refresh_gold(lake: Lake) -> None:
     """Replace Gold with the scores over all Silver history, partitioned by processing
     date and sorted by level and skill inside each file.

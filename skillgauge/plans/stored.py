@@ -110,6 +110,19 @@ def dlq_append(spark: SparkSession, folder: str, day=D.DAY) -> DataFrame:
     return lake.dlq().select(*schemas.DLQ.fieldNames())
 
 
+def dead_letter_replay(
+    spark: SparkSession, folder: str, now=D.SPAN_INGEST_TIME, root: str = D.LANDING_ROOT
+) -> DataFrame:
+    """Retry every dead letter against today's Bronze and taxonomy; returns Silver."""
+    t = TableFolder(spark, folder)
+    lake = _lake(spark, "dead_letter_replay")
+    refresh.adopt_bronze(lake, t.bronze(), root)
+    refresh.adopt_silver(lake, t.silver())
+    refresh.adopt_dlq(lake, t.dlq())
+    refresh.replay_dead_letters(lake, t.taxonomy(), now)
+    return refresh.silver_table(lake)
+
+
 def gold_materialize(spark: SparkSession, folder: str) -> DataFrame:
     """Store Gold partitioned by processing date, sorted by level and skill."""
     t = TableFolder(spark, folder)

@@ -173,6 +173,10 @@ class Lake:
     def failures_path(self) -> str:
         return f"{self.root}/bronze/ingest_failures"
 
+    @property
+    def stream_failures_path(self) -> str:
+        return f"{self.failures_path}_stream"
+
     @property
     def reports_path(self) -> str:
         return f"{self.root}/bronze/ingest_reports"

@@ -37,10 +37,9 @@ def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
     staged = spark.read.schema(lake.bronze_schema).parquet(staging + "/rows")
     staged.write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(lake.bronze_path)
 
-    failures_path = lake.failures_path + "_stream"
-    known = read_or_empty(spark, failures_path, schemas.FAILURES).select("file")
+    known = read_or_empty(spark, lake.stream_failures_path, schemas.FAILURES).select("file")
     failures = ingest.failures_from_decoded(fresh).join(known, "file", "left_anti")
-    failures.write.mode("append").parquet(failures_path)
+    failures.write.mode("append").parquet(lake.stream_failures_path)
 
 
 def start_landing_ingest(

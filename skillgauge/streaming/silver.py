@@ -26,17 +26,7 @@ def _normalize_batch(
     staging = f"{silver_path}_staging/batch_id={batch_id}"
     matches.write.mode("overwrite").parquet(staging)
     matched = spark.read.parquet(staging)
-    name = F.coalesce(F.col("file_name"), F.lit(matching.UNKNOWN_FILE)).alias("file_name")
-    silver = matched.where(F.col("keyword").isNotNull()).select(
-        name,
-        F.col("standardized_name").alias("skill_name"),
-        "seniority_level",
-        "execution_date",
-        F.lit(now).cast("timestamp").alias("processed_timestamp"),
-    )
-    dead = matched.where(F.col("keyword").isNull()).select(
-        name, F.lit(matching.NO_SKILLS_REASON).alias("error_reason"), "execution_date"
-    )
+    silver, dead = matching.dated_mentions(matched, now), matching.dated_dead_letters(matched)
     silver.write.mode("overwrite").partitionBy("execution_date").parquet(
         f"{silver_path}/batch_id={batch_id}"
     )
