@@ -174,9 +174,13 @@ def latency_report(day_files: DataFrame) -> DataFrame:
 def duplicate_content(day_files: DataFrame) -> DataFrame:
     """Files whose bytes equal another file's. Files are grouped by SHA-256 digest and
     length; group sizes and first paths come from one aggregation and are joined back,
-    so a very large group is never gathered into one task."""
-    keyed = day_files.where(F.col("length") > 0).select(
-        "path", F.sha2(F.col("content"), 256).alias("_digest"), "length"
+    so a very large group is never gathered into one task. The digests are checkpointed, so
+    the bytes are read once."""
+    shared_dir(day_files.sparkSession)
+    keyed = (
+        day_files.where(F.col("length") > 0)
+        .select("path", F.sha2(F.col("content"), 256).alias("_digest"), "length")
+        .checkpoint()
     )
     groups = (
         keyed.groupBy("_digest", "length")

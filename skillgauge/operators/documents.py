@@ -119,27 +119,29 @@ def _version_pattern(keyword):
 def enrich(bronze: DataFrame, taxonomy: DataFrame, language: str) -> DataFrame:
     """Matches with category, ecosystem and the version mentioned right after the
     keyword, kept for one ecosystem."""
-    keywords = taxonomy_load(taxonomy)
     attrs = (
         taxonomy.where(F.col("keyword").isNotNull())
         .groupBy(F.lower("keyword").alias("keyword"), "standardized_name")
         .agg(F.min("skill_category").alias("skill_category"), F.min("language").alias("language"))
+        .where(F.col("language") == F.lit(language))
     )
+    # Only the ecosystem's own keywords are searched for.
+    keywords = taxonomy_load(taxonomy).join(attrs, ["keyword", "standardized_name"])
     docs = with_search_text(bronze).select("file_path", "ingestion_timestamp", "search_text")
-    matched = match_keywords(docs, keywords)
-    enriched = matched.join(attrs, ["keyword", "standardized_name"], "left")
-    kept = enriched.where(F.col("language") == F.lit(language)).withColumn(
-        "_pattern", _version_pattern(F.col("keyword"))
-    )
     version = F.expr("nullif(regexp_extract(search_text, _pattern, 1), '')")
-    return kept.select(
+    matched = (
+        match_keywords(docs, keywords.select("keyword", "standardized_name"))
+        .withColumn("_pattern", _version_pattern(F.col("keyword")))
+        .select("file_path", "ingestion_timestamp", "keyword", version.alias("version"))
+    )
+    return matched.join(keywords, "keyword").select(
         "file_path",
         "ingestion_timestamp",
         "keyword",
         F.col("standardized_name").alias("skill_name"),
         "skill_category",
         "language",
-        version.alias("version"),
+        "version",
     )
 
 

@@ -153,12 +153,10 @@ def _rewrite_unfiled(lake: Lake, days: Sequence[dt.date], additions: DataFrame |
         merged = merged.unionByName(extra)
     staging = _staging(lake, "unfiled")
     merged.write.mode("overwrite").parquet(staging)
-    overwrite_partition(
-        spark.read.schema(schemas.BRONZE).parquet(staging),
-        lake.bronze_path,
-        Lake.BRONZE_PARTITION,
-        None,
-    )
+    # The old partition holds rows of many days, so it must outlive a write that stops.
+    staged = spark.read.schema(schemas.BRONZE).parquet(staging)
+    staged = staged.withColumn(Lake.BRONZE_PARTITION, F.lit(None).cast("date"))
+    replace_partitions(staged, lake.bronze_path, Lake.BRONZE_PARTITION, [None], BRONZE_SORT)
     drop_staging(spark, staging)
 
 
@@ -253,19 +251,13 @@ def backfill_bronze(
 
 
 def _replace_failure_days(lake: Lake, failures: DataFrame, first: dt.date, last: dt.date) -> None:
-    """Replace the failures of the days in [first, last]. The failure table holds one row
-    per unreadable file, a small fraction of the files, so it is rewritten whole through
-    a staging folder in two jobs rather than one job per day to clear."""
-    spark = lake.spark
+    """Replace the failures of the days in [first, last]. Only days that hold failures, before or
+    now, are written."""
     schema = with_partition(schemas.FAILURES, "landing_date", T.DateType())
     day = F.col("landing_date")
-    kept = read_or_empty(spark, lake.failures_path, schema).where(
-        day.isNull() | ~day.between(F.lit(first), F.lit(last))
-    )
-    staging = _staging(lake, "failures")
-    kept.unionByName(failures).write.mode("overwrite").parquet(staging)
-    overwrite_table(spark.read.schema(schema).parquet(staging), lake.failures_path, "landing_date")
-    drop_staging(spark, staging)
+    stored = read_or_empty(lake.spark, lake.failures_path, schema).where(day.between(F.lit(first), F.lit(last)))
+    days = [row[0] for row in stored.select(day).distinct().collect()]
+    replace_partitions(failures, lake.failures_path, "landing_date", days)
 
 
 def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:
@@ -392,7 +384,7 @@ def replay_dead_letters(lake: Lake, taxonomy: DataFrame, now: dt.datetime) -> No
         merged = f"{staging}/{path.rpartition('/')[2]}"
         kept.unionByName(fresh).write.parquet(merged)
         staged = spark.read.schema(table.schema).parquet(merged)
-        replace_partitions(staged.hint("rebalance", "execution_date"), path, "execution_date", dates)
+        replace_partitions(staged, path, "execution_date", dates)
 
     redo(lake.silver(), matching.dated_mentions(matched, now), lake.silver_path)
     rebuild_daily_counts(lake)

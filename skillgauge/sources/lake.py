@@ -104,9 +104,12 @@ def replace_partitions(
     Partitions present in ``df`` are replaced in one dynamic-overwrite job; the set of
     values written is gathered during that job with an observation (one entry per
     partition), and listed partitions that received no rows are then cleared.
-    ``df``'s partition values must all be in ``values``.
+    ``df``'s partition values must all be in ``values``. Old partitions stay until all new
+    ones are written. Rows are dealt out by partition first, so that the number of files
+    follows the rows and not the tasks that read them.
     """
     values = list(values)
+    df = df.hint("rebalance", column)
     seen = Observation(f"partitions_of_{column}")
     observed = df.observe(
         seen,
@@ -130,7 +133,6 @@ def replace_partitions(
             overwrite_partition(empty, table, column, value)
 
 
-
 def overwrite_table(
     df: DataFrame, table: str, column: str | None = None, sort_by: Sequence[str] = ()
 ) -> None:

@@ -35,7 +35,9 @@ def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
     ).withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("file_path"), root))
     rows.write.mode("overwrite").parquet(staging + "/rows")
     staged = spark.read.schema(lake.bronze_schema).parquet(staging + "/rows")
-    staged.write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(lake.bronze_path)
+    staged.hint("rebalance", Lake.BRONZE_PARTITION).write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(
+        lake.bronze_path
+    )
 
     known = read_or_empty(spark, lake.stream_failures_path, schemas.FAILURES).select("file")
     failures = ingest.failures_from_decoded(fresh).join(known, "file", "left_anti")

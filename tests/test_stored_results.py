@@ -98,3 +98,33 @@ def test_scoring_stores_gold_by_date(spark, data_root):
     stored = gold.gold_skills_scoring(spark, os.path.join(data_root, "sf0.001"))
     assert stored.count() > 0
     assert all("/gold/skills_scoring/processed_date=" in path for path in stored.inputFiles())
+
+
+@pytest.mark.parametrize("stop_at", ["replace_partitions", "_rewrite_unfiled", "_replace_failure_days"])
+def test_a_stopped_backfill_is_finished_by_running_it_again(spark, root, monkeypatch, stop_at):
+    """Rows whose path names no single day share a partition; none may be lost or doubled."""
+    last = dt.date(2026, 3, 5)
+    old = [(name, f"{root}/{name}", "{}", NOW) for name in ("other/a", "2026/03/03/archivos/2026/03/05/b", "2026/03/03/c")]
+    results = []
+    for stopped in (False, True):
+        lake = Lake(spark, run_folder(spark, "stopped-backfill"))
+        refresh.adopt_bronze(lake, spark.createDataFrame(old, BRONZE), root)
+        listing = read_landing_files(spark, root)
+        if stopped:
+            with monkeypatch.context() as patch:
+                whole = getattr(refresh, stop_at)
+
+                def stop(*args):
+                    if stop_at == "replace_partitions":
+                        whole(*args)
+                    raise RuntimeError("stopped for the test")
+
+                patch.setattr(refresh, stop_at, stop)
+                with pytest.raises(RuntimeError, match="stopped for the test"):
+                    refresh.backfill_bronze(lake, listing, root, DAY, last, NOW)
+            assert "other/a" in names(lake)
+        reports = refresh.backfill_bronze(lake, listing, root, DAY, last, NOW)
+        failures = spark.read.parquet(lake.failures_path).select("file")
+        results.append((names(lake), sorted(map(tuple, reports.collect())), failures.collect()))
+    assert results[0] == results[1]
+    assert results[0][0] == ["offer.txt", "other/a", "role.json", "talk 1.MP4"]
