@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled examples become TF-IDF vectors over the words and stems that tell the two labels
-apart. They lie in an inverted index whose postings are cut into blocks of examples; each word knows its
-largest weight in every block. A text looks at the most promising blocks first and stops when
-no other block can hold a nearer example, so its nearest examples by cosine are exact. They
-vote, weighted by cosine, and the votes are calibrated on the examples themselves.
+Labelled examples become TF-IDF vectors over all their words. A word weighs more the more its
+presence tells the two labels apart, but every word counts. The examples lie in an inverted index
+that is cut into blocks. Many texts are searched at once: the postings of rare words are added up
+first, and the frequent words are then multiplied out only in those blocks where their largest
+weights could still yield a nearer example. The nearest examples by cosine are therefore exact.
+They vote, weighted by cosine, and the votes are calibrated on the examples themselves.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,37 +22,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillgauge.llm.batches import balanced_sample
+from skillgauge.llm.batches import balanced_sample, ranges
 
 WORD = re.compile(r"\w+")
-STEMS = range(5, 9)
 BLOCK = 64
 NEIGHBOURS = 15
+# Words in more than one of so many examples are frequent: their weights form a full matrix.
+FREQUENT = 20
+# Texts that are searched at once.
+TOGETHER = 64
+# More than single precision can be off.
+SLACK = 1e-5
 
 
-def terms(text: str | None, roots: set[str] | None = None) -> Counter[str]:
-    """The text's words and stems with their counts. Stems are a longer word's first 5 to 8 letters.
-
-    With ``roots``, only stems that start with one of these five letters matter.
-    """
-    counts = Counter(WORD.findall((text or "").lower()))
-    for word, count in list(counts.items()):
-        if roots is not None and word[: STEMS.start] not in roots:
-            continue
-        for letters in STEMS:
-            if len(word) <= letters:
-                break
-            counts[word[:letters] + "*"] += count
-    return counts
-
-
-def term_counts(text: str | None, vocabulary: dict[str, int], roots: set[str]) -> dict[int, int]:
-    """How often each term of the vocabulary stands in the text."""
-    return {vocabulary[term]: count for term, count in terms(text, roots).items() if term in vocabulary}
+def terms(text: str | None) -> Counter[str]:
+    """The text's words with their counts."""
+    return Counter(WORD.findall((text or "").lower()))
 
 
-def stem_roots(vocabulary: dict[str, int]) -> set[str]:
-    return {term[: STEMS.start] for term in vocabulary if term.endswith("*")}
+def term_counts(text: str | None, vocabulary: dict[str, int]) -> dict[int, int]:
+    """How often each word of the vocabulary stands in the text."""
+    return {n: count for term, count in terms(text).items() if (n := vocabulary.get(term)) is not None}
 
 
 @dataclass
@@ -58,15 +50,16 @@ class ExampleIndex:
     """Labelled examples as unit vectors in a blocked inverted index."""
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    idf: np.ndarray  # times how far the word tells the labels apart
     ids: np.ndarray
     labels: np.ndarray
-    examples: np.ndarray = field(repr=False)  # postings, word by word, examples in order
+    examples: np.ndarray = field(repr=False)  # postings of rare words, word by word
     weights: np.ndarray = field(repr=False)
-    cuts: np.ndarray = field(repr=False)  # per word and block: where its postings start
-    peaks: np.ndarray = field(repr=False)  # per word and block: the largest weight
-    roots: set[str] = field(repr=False)
-    base_rate: float = 0.0  # of examples without any word of the vocabulary
+    cuts: np.ndarray = field(repr=False)  # per word: where its postings start
+    column: np.ndarray = field(repr=False)  # per word: its row in ``frequent``, or -1
+    frequent: np.ndarray = field(repr=False)  # per frequent word and example: the weight
+    peaks: np.ndarray = field(repr=False)  # per frequent word and block: the largest weight
+    base_rate: float = 0.0  # of examples without any word
     votes: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
     rates: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
@@ -85,26 +78,32 @@ class ExampleIndex:
         that the scores fit the labels' true frequencies.
         """
         share = np.array([(stands_for or {}).get(label, 1.0) for label in labels])
-        seen = np.zeros(len(vocabulary))
-        for words in counts:
+        truth = np.array(labels, dtype=float)
+        seen, positive = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
+        for words, label in zip(counts, truth):
             seen[list(words)] += 1
-        idf = np.log((1 + len(counts)) / (1 + seen)) + 1
+            positive[list(words)] += label
+        among_positive = (positive + 0.5) / (truth.sum() + 1)
+        among_others = (seen - positive + 0.5) / (len(truth) - truth.sum() + 1)
+        apart = np.abs(np.log(among_positive / among_others)) + 0.01
+        idf = (np.log((1 + len(counts)) / (1 + seen)) + 1) * apart
         vectors = [_unit(words, idf) for words in counts]
         order = sorted(
             (n for n, (words, _) in enumerate(vectors) if len(words)),
             key=lambda n: (vectors[n][0][vectors[n][1].argmax()], -vectors[n][1].max()),
         )
-        blocks = -(-len(order) // BLOCK)
         example = np.repeat(np.arange(len(order)), [len(vectors[n][0]) for n in order])
         word = np.concatenate([vectors[n][0] for n in order] or [np.empty(0, int)])
-        weight = np.concatenate([vectors[n][1] for n in order] or [np.empty(0)])
-        by_word = np.lexsort((example, word))
-        example, word, weight = example[by_word], word[by_word], weight[by_word]
-        slot = word * blocks + example // BLOCK
-        cuts = np.searchsorted(slot, np.arange(len(vocabulary) * blocks + 1))
-        peaks = np.zeros(len(vocabulary) * blocks)
-        np.maximum.at(peaks, slot, weight)
-        truth = np.array(labels, dtype=float)
+        weight = np.concatenate([vectors[n][1] for n in order] or [np.empty(0)]).astype(np.float32)
+        often = np.flatnonzero(seen * FREQUENT > len(order))
+        column = np.full(len(vocabulary), -1)
+        column[often] = np.arange(len(often))
+        blocks = -(-len(order) // BLOCK)
+        frequent = np.zeros((len(often), blocks * BLOCK), np.float32)
+        full = column[word] >= 0
+        frequent[column[word[full]], example[full]] = weight[full]
+        example, word, weight = example[~full], word[~full], weight[~full]
+        by_word = np.argsort(word, kind="stable")
         plain = np.array([not len(words) for words, _ in vectors], dtype=bool)
         overall = share @ truth / max(share.sum(), 1)
         index = cls(
@@ -112,11 +111,12 @@ class ExampleIndex:
             idf,
             np.array(ids, dtype=object)[order],
             truth[order],
-            example,
-            weight,
-            cuts,
-            peaks.reshape(len(vocabulary), blocks),
-            stem_roots(vocabulary),
+            example[by_word],
+            weight[by_word].astype(float),
+            np.searchsorted(word[by_word], np.arange(len(vocabulary) + 1)),
+            column,
+            frequent,
+            frequent.reshape(len(often), blocks, BLOCK).max(axis=2),
             float((share[plain] @ truth[plain] + overall) / (share[plain].sum() + 1)),
         )
         index._calibrate([counts[n] for n in order], share[order])
@@ -124,23 +124,48 @@ class ExampleIndex:
 
     def nearest(self, counts: dict[int, int], count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The positions and cosines of the nearest examples; ties go to the earlier one."""
-        words, query = _unit(counts, self.idf)
-        blocks = self.peaks.shape[1]
-        bounds = query @ self.peaks[words]
-        found, cosines = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == count and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(words, query):
-                postings = slice(self.cuts[word * blocks + block], self.cuts[word * blocks + block + 1])
-                scores[self.examples[postings] % BLOCK] += weight * self.weights[postings]
-            near = np.flatnonzero(scores)
-            found = np.concatenate([found, near + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[near]])
-            best = np.lexsort((found, -cosines))[:count]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        return next(self.nearest_of([counts], count))
+
+    def nearest_of(
+        self, texts: list[dict[int, int]], count: int = NEIGHBOURS
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What :meth:`nearest` finds for each of many texts."""
+        for start in range(0, len(texts), TOGETHER):
+            cosines = self._cosines(texts[start : start + TOGETHER], count)
+            for row, least in zip(cosines, _largest(cosines, count)):
+                near = np.flatnonzero((row >= least) & (row > 0))
+                near = near[np.argsort(-row[near], kind="stable")][:count]
+                yield near, row[near].astype(float)
+
+    def _cosines(self, texts: list[dict[int, int]], count: int) -> np.ndarray:
+        """Cosines of texts and examples; too small where an example is not among the nearest."""
+        sizes = [len(counts) for counts in texts]
+        text = np.repeat(np.arange(len(texts)), sizes)
+        word = np.fromiter(chain.from_iterable(texts), int, sum(sizes))
+        times = np.fromiter(chain.from_iterable(counts.values() for counts in texts), float, sum(sizes))
+        weight = (1 + np.log(times)) * self.idf[word]
+        weight /= np.sqrt(np.bincount(text, weight * weight, len(texts)))[text]
+        full = self.column[word] >= 0
+        query = np.zeros((len(texts), len(self.frequent)), np.float32)
+        query[text[full], self.column[word[full]]] = weight[full]
+
+        text, word, weight = text[~full], word[~full], weight[~full]
+        lengths = self.cuts[word + 1] - self.cuts[word]
+        postings = ranges(self.cuts[word], lengths)
+        width = self.frequent.shape[1]
+        places = np.repeat(text * width, lengths) + self.examples[postings]
+        products = np.repeat(weight, lengths) * self.weights[postings]
+        cosines = np.bincount(places, products, len(texts) * width).astype(np.float32).reshape(len(texts), width)
+
+        blocks = cosines.reshape(len(texts), -1, BLOCK)
+        tops = blocks.max(axis=2)
+        bounds = tops + query @ self.peaks + SLACK
+        least = _largest(tops, count)
+        for block in range(blocks.shape[1]):
+            open_to = np.flatnonzero(bounds[:, block] >= least)
+            if len(open_to):
+                blocks[open_to, block] += query[open_to] @ self.frequent[:, block * BLOCK : (block + 1) * BLOCK]
+        return cosines
 
     def _calibrate(self, counts: list[dict[int, int]], share: np.ndarray) -> None:
         """Map vote shares to label rates, from each example's votes by all others.
@@ -148,8 +173,7 @@ class ExampleIndex:
         Neighbouring shares are pooled until the rates rise with them.
         """
         shares = np.empty(len(counts))
-        for n, words in enumerate(counts):
-            found, cosines = self.nearest(words, NEIGHBOURS + 1)
+        for n, (found, cosines) in enumerate(self.nearest_of(counts, NEIGHBOURS + 1)):
             others = found != n
             shares[n] = _share(self.labels[found[others]], cosines[others])
         pools: list[list[float]] = []
@@ -164,20 +188,26 @@ class ExampleIndex:
             self.votes = np.array([pool[0] for pool in pools])
             self.rates = np.array([(pool[1] + 0.5) / (pool[2] + 1) for pool in pools])
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """The probability of label 1, and the examples that speak for it."""
-        counts = term_counts(text, self.vocabulary, self.roots)
-        if not counts:
-            return self.base_rate, []
-        found, cosines = self.nearest(counts)
-        if not len(found):
-            return self.base_rate, []
-        rate = float(np.interp(_share(self.labels[found], cosines), self.votes, self.rates))
-        evidence = [
-            {"example": str(self.ids[n]), "label": int(self.labels[n]), "cosine": float(cosine)}
-            for n, cosine in zip(found, cosines)
-        ]
-        return rate, evidence
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[dict]]]:
+        """Per text the probability of label 1, and the examples that speak for it."""
+        if not len(self.labels):
+            yield from ((self.base_rate, []) for _ in texts)
+            return
+        for found, cosines in self.nearest_of([term_counts(text, self.vocabulary) for text in texts]):
+            if not len(found):
+                yield self.base_rate, []
+                continue
+            rate = float(np.interp(_share(self.labels[found], cosines), self.votes, self.rates))
+            evidence = [
+                {"example": str(self.ids[n]), "label": int(self.labels[n]), "cosine": float(cosine)}
+                for n, cosine in zip(found, cosines)
+            ]
+            yield rate, evidence
+
+
+def _largest(rows: np.ndarray, count: int) -> np.ndarray:
+    """Each row's ``count``-th largest value; 0 if it has fewer."""
+    return np.partition(rows, -count, axis=1)[:, -count] if rows.shape[1] >= count else np.zeros(len(rows))
 
 
 def _unit(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,17 +227,10 @@ def learn_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     per_label: int = 3_000,
-    words: int = 2_000,
-    least_texts: int = 5,
-    least_chi_square: float = 20.0,
-    least_odds: float = 4.0,
 ) -> ExampleIndex:
-    """Index about ``per_label`` examples of each label.
+    """Index about ``per_label`` examples of each label, with all their words.
 
-    Their vocabulary is the ``words`` words or stems whose presence in a text depends most on its
-    label, by the chi-square test over the examples, among those that stand in ``least_texts``
-    texts or more and raise the odds of label 1 by the factor ``least_odds``. Words that mark
-    clean texts are no use: most texts are clean, each in words of its own. An id with several labels counts as the largest; equal texts count once.
+    An id with several labels counts as the largest; equal texts count once.
     """
     known = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -224,53 +247,29 @@ def learn_toxicity(
         .checkpoint()
     )
 
-    def vocabulary_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                words = sorted(terms(text))
-                columns = [pa.array(words, pa.string()), pa.array([label] * len(words), pa.int32())]
-                yield pa.record_batch(columns, ["word", "label"])
-
     sizes = dict(examples.groupBy("label").count().collect())
-    total, positive = sum(sizes.values()), sizes.get(1, 0)
-    a, n = F.col("positive"), F.col("texts")
-    apart = a * total - n * positive
-    table = (
-        examples.mapInArrow(vocabulary_of, "word string, label int")
-        .groupBy("word")
-        .agg(F.count("*").cast("double").alias("texts"), F.sum("label").cast("double").alias("positive"))
-        .where(n >= least_texts)
-        .withColumn(
-            "chi_square",
-            F.try_divide(apart * apart * total, n * (total - n) * F.lit(float(positive)) * (total - positive)),
-        )
-        .where(F.col("chi_square") >= least_chi_square)
-        .where(a * (total - positive) >= least_odds * positive * (n - a))
-        .orderBy(F.desc("chi_square"), "word")
-        .limit(words)
-    )
-    vocabulary = {row["word"]: n for n, row in enumerate(table.select("word").collect())}
-    roots = stem_roots(vocabulary)
 
-    @F.arrow_udf("map<int,int>")
+    @F.arrow_udf("map<string,int>")
     def count(texts: pa.Array) -> pa.Array:
-        counts = [list(term_counts(text, vocabulary, roots).items()) for text in texts.to_pylist()]
-        return pa.array(counts, pa.map_(pa.int32(), pa.int32()))
-
-    rows = examples.select(F.col("id").cast("string"), "label", count("text").alias("counts")).orderBy("id").collect()
+        return pa.array([list(terms(text).items()) for text in texts.to_pylist()], pa.map_(pa.string(), pa.int32()))
+
+    vocabulary: dict[str, int] = {}
+    ids, truth, counts = [], [], []
+    rows = examples.select(F.col("id").cast("string"), "label", count("text").alias("counts")).orderBy("id").toArrow()
+    for batch in rows.to_batches(max_chunksize=100):
+        for row in batch.to_pylist():
+            ids.append(row["id"])
+            truth.append(row["label"])
+            counts.append({vocabulary.setdefault(word, len(vocabulary)): times for word, times in row["counts"]})
     return ExampleIndex.build(
-        vocabulary,
-        [row["id"] for row in rows],
-        [row["label"] for row in rows],
-        [row["counts"] for row in rows],
-        {label: drawn_from[label] / size for label, size in sizes.items()},
+        vocabulary, ids, truth, counts, {label: drawn_from[label] / size for label, size in sizes.items()}
     )
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text", evidence: bool = False) -> DataFrame:
     """``docs`` with a column ``toxicity``: the probability that a text is toxic.
 
-    NULL and empty texts, and texts without any word of the vocabulary, get the rate of such
+    NULL and empty texts, and texts without any word of the examples, get the rate of such
     examples. With ``evidence`` a column of that name lists the nearest examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -278,12 +277,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
 
     @F.pandas_udf(kind if evidence else "double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.score(text) for text in texts]
-        return pd.DataFrame(found, columns=["score", "evidence"])
+        return pd.DataFrame(shared.value.score(list(texts)), columns=["score", "evidence"])
 
     @F.pandas_udf("double")
     def score_only(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(text)[0] for text in texts], dtype=float)
+        return pd.Series([rate for rate, _ in shared.value.score(list(texts))], dtype=float)
 
     if not evidence:
         return docs.withColumn("toxicity", score_only(text_col))

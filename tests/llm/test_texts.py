@@ -194,6 +194,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert {row.toxicity for row in score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_every_word_of_the_examples_counts(spark):
+    """A toxic text in words that only one example holds is found by that example."""
+    docs = spark.createDataFrame(
+        [(n, f"plain talk number{n} about thing{n % 7}") for n in range(200)]
+        + [(n, f"plain talk slur{n} insult{n}") for n in range(200, 230)]
+        + [(300, "slur205 insult205"), (301, "number17 plain")],
+        "doc_id long, text string",
+    )
+    labels = spark.createDataFrame([(n, int(n >= 200)) for n in range(230)], "doc_id long, toxic int")
+    index = learn_toxicity(docs, labels)
+    assert {"number17", "slur205", "plain"} <= set(index.vocabulary)
+    found = {row.doc_id: row.evidence for row in score_toxicity(docs.where("doc_id >= 300"), index, evidence=True).collect()}
+    assert [(found[n][0].example, found[n][0].label) for n in (300, 301)] == [("205", 1), ("17", 0)]
+
+
 # Mixing
 
 
