@@ -178,11 +178,13 @@ class _Member:
     def __init__(self, file: io.BufferedReader):
         self.file, self.start, self.length, self.inflate = file, file.tell(), None, None
         self.ready = b""
-        begin = file.peek(18)[:18]
+        # Not peek(): near the buffer's end it shows fewer bytes than there are.
+        begin = file.read(20)
+        file.seek(self.start)
         if begin[:2] == b"\x1f\x8b":
             self.inflate = zlib.decompressobj(zlib.MAX_WBITS | 16)
-            if len(begin) == 18 and begin[3] & 4 and begin[12:14] == b"sl":
-                self.length = struct.unpack("<I", file.peek(20)[16:20])[0]
+            if len(begin) == 20 and begin[3] & 4 and begin[12:14] == b"sl":
+                self.length = struct.unpack("<I", begin[16:])[0]
 
     def more(self) -> bool:
         """Make more bytes ready; False at the end."""

@@ -2,10 +2,12 @@
 
 import gzip
 import hashlib
+import io
+import random
 import re
 
 from skillgauge.llm.urls import BLOCK_WORDS, UrlModel, filter_urls, learn_url_model
-from skillgauge.llm.warc import page_records, register_warc
+from skillgauge.llm.warc import HeaderFilters, page_records, read_records, record_bytes, register_warc
 from skillgauge.session import run_folder
 
 LONG = "<p>é" + "x" * 200
@@ -54,6 +56,16 @@ def test_foreign_archives(spark, tmp_path):
     assert archive.where("record_id = 'urn:x:3'").count() == 2
 
 
+def test_records_that_start_at_the_end_of_the_buffer():
+    """Payloads are passed over, so that the reader jumps within its buffer."""
+    body = random.Random(1).randbytes(9_000)
+    row = {"record_type": "response", "payload": body, "payload_bytes": len(body)}
+    records = [record_bytes(dict(row, record_id=f"urn:x:{n}"), "2024-01-01T00:00:00Z") for n in range(3)]
+    for left in (1, 2, 17, 18, 19, 20):
+        file = io.BufferedReader(io.BytesIO(b"".join(records)), len(records[0]) + left)
+        assert [r["record_id"] for r in read_records(file, HeaderFilters(), False)] == ["urn:x:0", "urn:x:1", "urn:x:2"], left
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
