@@ -4,13 +4,16 @@ Host names run words together (``cheappills``). A unigram model over the diction
 splits them by Viterbi search, and a multinomial naive Bayes model scores the words of host and
 path. It learns from the urls that the rules decide and from a few words known to be good or
 bad.
+
+The counts of words and tokens stay in Spark, whole. Urls are worked through in chunks, and each
+chunk is joined to the counts of just those words that stand in its urls.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -26,6 +29,7 @@ BLOCK_WORDS = (
 ALLOW_WORDS = "article blog book docs edu forum guide help history library mail news research school science wiki".split()
 SEED_WEIGHT = 20.0
 SMOOTHING = 0.1
+CHUNK_URLS = 4_096
 
 
 def host_of(url: Column) -> Column:
@@ -51,7 +55,8 @@ def matching_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
 
 @dataclass
 class UrlModel:
-    """Log probabilities of dictionary words, and log odds of blocking per token."""
+    """Log probabilities of dictionary words, and log odds of blocking per token, as far as some
+    urls need them."""
 
     words: dict[str, float]
     unseen: float
@@ -78,84 +83,142 @@ class UrlModel:
 
     def tokens(self, host: str, path: str) -> list[str]:
         """The words of host and path; numbers all count as ``0``."""
-        names = [part for name in re.findall(r"[^\W\d_]+", host) for part in self.split(name)]
-        names += [part for name in re.findall(r"[^\W\d_]+", path.lower()) for part in self.split(name)]
-        return names + ["0"] * len(re.findall(r"\d+", path))
+        return [part for name in names_of(host, path) for part in self.split(name)] + ["0"] * len(re.findall(r"\d+", path))
 
-    def block_probability(self, host: str, path: str) -> float:
-        odds = self.prior + sum(self.odds.get(token, 0.0) for token in self.tokens(host, path))
+    def block_probability(self, tokens: Iterable[str]) -> float:
+        odds = self.prior + sum(self.odds.get(token, 0.0) for token in tokens)
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
+def names_of(host: str, path: str) -> list[str]:
+    """The runs of letters in host and path."""
+    return re.findall(r"[^\W\d_]+", host) + re.findall(r"[^\W\d_]+", path.lower())
+
+
+@dataclass
+class UrlCounts:
+    """How often each dictionary word (``word``, ``count``) and each token of a decided url
+    (``token``, ``block``, ``allow``) occurs, and their sums."""
+
+    words: DataFrame
+    all_words: float
+    tokens: DataFrame
+    block: float
+    allow: float
+    prior: float
+
+
+def _dictionary(counts: dict[str, float], total: float) -> UrlModel:
+    """A model that splits names, from the counts of the words that stand in them."""
+    for word in [*BLOCK_WORDS, *ALLOW_WORDS]:
+        counts[word] = counts.get(word, 0) + SEED_WEIGHT
+    return UrlModel({word: math.log(count / total) for word, count in counts.items()}, -math.log(total), {}, 0.0)
+
+
+def _with_tokens(urls: DataFrame, words: DataFrame, total: float) -> DataFrame:
+    """``urls`` with the columns ``chunk`` and ``tokens`` added."""
+    # Checkpointed, so that a url keeps its chunk.
+    rows = urls.withColumn("chunk", F.floor(F.monotonically_increasing_id() / CHUNK_URLS)).checkpoint()
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, urls in batch.groupby("chunk"):
+                names = {name for host, path in zip(urls["host"], urls["path"]) for name in names_of(host, path)}
+                found = {
+                    name[start:end]
+                    for name in names
+                    for start in range(len(name))
+                    for end in range(start + 2, min(start + LONGEST_WORD, len(name)) + 1)
+                }
+                yield pd.DataFrame({"chunk": chunk, "word": list(found)})
+
+    def split(urls: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        model = _dictionary(dict(zip(known["word"], known["count"])), total)
+        return urls.assign(tokens=[model.tokens(host, path) for host, path in zip(urls["host"], urls["path"])])
+
+    needed = rows.select("chunk", "host", "path").mapInPandas(parts, "chunk long, word string").join(words, "word")
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return (
+        rows.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInPandas(split, f"{kinds}, tokens array<string>")
+    )
+
+
 def learn_url_model(
     urls: DataFrame,
     titles: DataFrame,
     rules: dict[str, str],
     url_col: str = "url",
     title_col: str = "title",
-    most_words: int = 50_000,
-) -> UrlModel:
+) -> UrlCounts:
     """Count dictionary words over all ``titles`` and tokens over all ``urls`` that a rule decides.
 
-    Both tables of counts keep the ``most_words`` most frequent words. Tokens that the rules
-    themselves name are left out, since they would only repeat the rules.
+    Tokens that the rules themselves name are left out, since they would only repeat the rules.
     """
     words = (
         titles.select(F.explode(F.split(F.lower(F.col(title_col)), r"[^\p{L}]+")).alias("word"))
         .where(F.length("word").between(2, LONGEST_WORD))
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(most_words)
-        .collect()
+        .checkpoint()
     )
-    counts = {row["word"]: row["count"] for row in words}
-    for word in [*BLOCK_WORDS, *ALLOW_WORDS]:
-        counts[word] = counts.get(word, 0) + SEED_WEIGHT
-    total = sum(counts.values())
-    model = UrlModel({word: math.log(count / total) for word, count in counts.items()}, -math.log(total), {}, 0.0)
-
-    shared = urls.sparkSession.sparkContext.broadcast(model)
+    total = (words.agg(F.sum("count")).first()[0] or 0) + SEED_WEIGHT * len(BLOCK_WORDS + ALLOW_WORDS)
     own = {token for rule in rules for token in re.findall(r"[^\W\d_]+", rule.lower())}
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, path in zip(batch["host"], batch["path"]):
+            for host, path, tokens in zip(batch["host"], batch["path"], batch["tokens"]):
                 rule = matching_rule(host, path, rules)
                 if rule:
-                    found = set(shared.value.tokens(host, path)) - own
-                    rows += [(token, rules[rule]) for token in ["", *found]]
+                    rows += [(token, rules[rule]) for token in ["", *(set(tokens) - own)]]
             yield pd.DataFrame(rows, columns=["token", "verdict"])
 
-    seen = (
-        urls.select(host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-        .mapInPandas(tokens, "token string, verdict string")
+    source = urls.select(host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
+    tokens = (
+        _with_tokens(source, words, total)
+        .mapInPandas(decided, "token string, verdict string")
         .groupBy("token")
-        .agg(F.count_if(F.col("verdict") == "block").alias("block"), F.count_if(F.col("verdict") == "allow").alias("allow"))
-        .orderBy(F.desc(F.col("block") + F.col("allow")), "token")
-        .limit(most_words + 1)
-        .collect()
+        .agg(
+            F.count_if(F.col("verdict") == "block").cast("double").alias("block"),
+            F.count_if(F.col("verdict") == "allow").cast("double").alias("allow"),
+        )
+        .checkpoint()
     )
     # The empty token counts the urls themselves.
-    counted = {row["token"]: [float(row["block"]), float(row["allow"])] for row in seen}
-    decided = dict(zip(("block", "allow"), counted.pop("", [0.0, 0.0])))
+    by_kind = tokens.groupBy((F.col("token") == "").alias("urls"))
+    sums = {row["urls"]: row for row in by_kind.agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")).collect()}
+    block, allow = ((sums[False][side] if False in sums else 0.0) for side in ("block", "allow"))
+    blocked, allowed = ((sums[True][side] if True in sums else 0.0) for side in ("block", "allow"))
+    return UrlCounts(
+        words,
+        total,
+        tokens.where("token != ''"),
+        block + SEED_WEIGHT * len(BLOCK_WORDS),
+        allow + SEED_WEIGHT * len(ALLOW_WORDS),
+        math.log((blocked + 1) / (allowed + 1)),
+    )
+
+
+def token_odds(counts: dict[str, tuple[float, float]], block: float, allow: float) -> dict[str, float]:
+    """Log odds of blocking, from how often each token and all tokens were blocked and allowed.
+
+    Counts lean towards what a token's overall frequency would give, so that rare tokens say
+    little.
+    """
+    counted = {token: list(pair) for token, pair in counts.items()}
     for side, known in enumerate((BLOCK_WORDS, ALLOW_WORDS)):
         for word in known:
             counted.setdefault(word, [0.0, 0.0])[side] += SEED_WEIGHT
-    # Counts lean towards what a token's overall frequency would give, so that rare tokens
-    # say little.
-    block, allow = (sum(pair[side] for pair in counted.values()) for side in (0, 1))
     lean = SMOOTHING * (block + allow)
     odds = {}
     for token, (blocked, allowed) in counted.items():
         usual = lean * (blocked + allowed) / (block + allow)
         odds[token] = math.log((blocked + usual) / (block + lean)) - math.log((allowed + usual) / (allow + lean))
-    return UrlModel(model.words, model.unseen, odds, math.log((decided["block"] + 1) / (decided["allow"] + 1)))
+    return odds
 
 
 def filter_urls(
-    urls: DataFrame, model: UrlModel, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url"
+    urls: DataFrame, counts: UrlCounts, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
     """Judge every url: the id, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
@@ -166,19 +229,27 @@ def filter_urls(
     source = urls.select(
         F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path")
     )
-    shared = urls.sparkSession.sparkContext.broadcast(model)
-
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for host, path in zip(batch["host"], batch["path"]):
-                rule = matching_rule(host, path, rules)
-                chance = shared.value.block_probability(host, path)
-                rows.append((rule, rules[rule] if rule else "block" if chance > 0.5 else "allow", chance))
-            found = pd.DataFrame(rows, columns=["rule", "verdict", "block_probability"])
-            yield pd.concat([batch.reset_index(drop=True), found], axis=1)
+    rows = _with_tokens(source, counts.words, counts.all_words).checkpoint()
+    needed = rows.select(F.col("chunk").alias("of"), F.explode("tokens").alias("token")).distinct().join(counts.tokens, "token")
+    block, allow, prior = counts.block, counts.allow, counts.prior
+
+    def judge(urls: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        pairs = dict(zip(known["token"], zip(known["block"], known["allow"])))
+        model = UrlModel({}, 0.0, token_odds(pairs, block, allow), prior)
+        found = []
+        for host, path, tokens in zip(urls["host"], urls["path"], urls["tokens"]):
+            rule = matching_rule(host, path, rules)
+            chance = model.block_probability(tokens)
+            found.append((rule, rules[rule] if rule else "block" if chance > 0.5 else "allow", chance))
+        judged = pd.DataFrame(found, columns=["rule", "verdict", "block_probability"])
+        return pd.concat([urls[["id", "host", "path"]].reset_index(drop=True), judged], axis=1)
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(
-        judge, f"id {kind}, host string, path string, rule string, verdict string, block_probability double"
-    ).withColumnRenamed("id", id_col)
+    return (
+        rows.groupBy("chunk")
+        .cogroup(needed.groupBy("of"))
+        .applyInPandas(
+            judge, f"id {kind}, host string, path string, rule string, verdict string, block_probability double"
+        )
+        .withColumnRenamed("id", id_col)
+    )
