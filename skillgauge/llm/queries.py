@@ -66,10 +66,10 @@ def with_mix_columns(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's sampling probability for a mix with set shares of sources, languages
-    and topics, and whether the sample holds it."""
+    and topics, whether the sample holds it, and how far the mix is off its targets."""
     mixed = mix_to_targets(with_mix_columns(table(spark, folder, "documents")), MIX_TARGETS)
     return mixed.select(
-        "doc_id", "source", "lang", "topic", "tokens", "mix_weight", "mix_probability", "mix_selected"
+        "doc_id", "source", "lang", "topic", "tokens", "mix_weight", "mix_probability", "mix_selected", "mix_off"
     )
 
 

@@ -232,3 +232,14 @@ def test_mix_meets_its_targets(spark):
     assert mix_to_targets(docs.limit(0), targets).collect() == []
     with pytest.raises(ValueError):
         mix_to_targets(docs, {"source": {"web": 1.5}})
+
+
+def test_targets_that_contradict_each_other(spark):
+    """All French texts are from one source, which may hold less than French needs."""
+    rows = [(n, "src0" if n % 5 == 0 else "src1", "fr" if n % 5 == 0 else "en", 10) for n in range(5_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens int")
+    mixed = mix_to_targets(docs, {"source": {"src0": 0.1}, "lang": {"fr": 0.16}}).toPandas()
+    expected = mixed.tokens * mixed.mix_probability
+    share = expected[mixed.lang == "fr"].sum() / expected.sum()
+    assert abs(share - 0.13) < 0.001 and abs(mixed.mix_off[0] - 0.03) < 0.001
+    assert mixed.mix_probability.max() > 0.999 and mixed.mix_selected.mean() > 0.9
