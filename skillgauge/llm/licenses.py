@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,22 +31,64 @@ PHRASES = {
     "gpl": "general public license",
 }
 
-# Grants, notices and the opening wording of full license texts.
+CC_NAMES = (
+    "<<beginOptional>>creative commons<<endOptional>> <<beginOptional>>cc<<endOptional>> by",
+    "<<beginOptional>>creative commons<<endOptional>> attribution",
+)
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def grants(*names: str) -> tuple[str, ...]:
+    """The usual ways to put something under a license of one of these names."""
+    opening = "under <<beginOptional>>the terms of<<endOptional>> <<beginOptional>>the<<endOptional>> <<beginOptional>>a<<endOptional>>"
+    return tuple(f"{verb} {opening} {name}" for verb in ("licensed", "released", "distributed", "available") for name in names)
+
+
+# Grants, notices and the whole wording of license texts, each in one or more forms.
 TEMPLATES = {
-    "mit-grant": "released under <<beginOptional>>the terms of<<endOptional>> the mit license",
-    "apache-2.0-grant": "licensed under the apache license version 2.0",
-    "gpl-grant": "licensed under <<beginOptional>>the terms of<<endOptional>> the gnu"
-    " <<var;name=kind;most=1>> general public license"
-    " <<beginOptional>>version <<var;name=version;most=2>><<endOptional>>",
-    "cc-grant": "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>creative commons<<endOptional>>"
-    " <<beginOptional>>cc<<endOptional>> by <<var;name=terms;most=2>> 4.0",
+    "mit-grant": grants("mit license"),
+    "apache-2.0-grant": grants("apache license <<beginOptional>>version<<endOptional>> 2.0"),
+    "gpl-grant": grants(
+        "gnu <<var;name=kind;most=1>> general public license"
+        " <<beginOptional>>version <<var;name=version;most=2>><<endOptional>>"
+    ),
+    "cc-grant": (
+        *grants(*(f"{name} <<var;name=terms;most=4>> {version}" for name in CC_NAMES for version in CC_VERSIONS)),
+        *(f"cc by <<var;name=terms;most=2>> {version}" for version in CC_VERSIONS),
+        *(f"creative commons attribution <<var;name=terms;most=4>> {version}" for version in CC_VERSIONS),
+    ),
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software"
     " and associated documentation files <<beginOptional>>the software<<endOptional>> to deal in the software"
-    " without restriction",
+    " without restriction including without limitation the rights to use copy modify merge publish distribute"
+    " sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so"
+    " subject to the following conditions the above copyright notice and this permission notice"
+    " <<beginOptional>>including the next paragraph<<endOptional>> shall be included in all copies or substantial"
+    " portions of the software the software is provided as is without warranty of any kind express or implied"
+    " including but not limited to the warranties of merchantability fitness for a particular purpose and"
+    " noninfringement in no event shall <<var;name=holder;most=20>> be liable for any claim damages or other liability"
+    " whether in an action of contract tort or otherwise arising from out of or in connection with the software or the"
+    " use or other dealings in the software",
     "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted"
-    " provided that the following conditions are met",
+    " provided that the following conditions are met <<var;name=bullet;most=1>> redistributions of source code must"
+    " retain the above copyright notice this list of conditions and the following disclaimer"
+    " <<var;name=bullet;most=1>> redistributions in binary form must reproduce the above copyright notice this list of"
+    " conditions and the following disclaimer in the documentation and or other materials provided with the"
+    " distribution <<beginOptional>><<var;name=bullet;most=1>> neither the name of <<var;name=holder;most=20>> may be"
+    " used to endorse or promote products derived from this software without specific prior written permission"
+    "<<endOptional>> this software is provided by <<var;name=holder;most=20>> as is and any express or implied"
+    " warranties including but not limited to the implied warranties of merchantability and fitness for a particular"
+    " purpose are disclaimed in no event shall <<var;name=holder;most=20>> be liable for any direct indirect incidental"
+    " special exemplary or consequential damages including but not limited to procurement of substitute goods or"
+    " services loss of use data or profits or business interruption however caused and on any theory of liability"
+    " whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use"
+    " of this software even if advised of the possibility of such damage",
     "isc-text": "permission to use copy modify and <<beginOptional>>or<<endOptional>> distribute this software"
-    " for any purpose with or without fee is hereby granted",
+    " for any purpose with or without fee is hereby granted provided that the above copyright notice and this"
+    " permission notice appear in all copies the software is provided as is and <<var;name=holder;most=20>> disclaims"
+    " all warranties with regard to this software including all implied warranties of merchantability and fitness in no"
+    " event shall <<var;name=holder;most=20>> be liable for any special direct indirect or consequential damages or any"
+    " damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or"
+    " other tortious action arising out of or in connection with the use or performance of this software",
     "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of the"
     " gnu <<var;name=kind;most=1>> general public license as published by the free software foundation",
 }
@@ -152,12 +195,16 @@ class Automaton:
                     yield start, end
 
 
+def _outer_first(place: tuple[int, int]) -> tuple[int, int]:
+    return place[0], -place[1]
+
+
 def scan_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     phrases: dict[str, str] = PHRASES,
-    templates: dict[str, str] = TEMPLATES,
+    templates: dict[str, str | tuple[str, ...]] = TEMPLATES,
 ) -> DataFrame:
     """License wording in every whole text, one row per input row.
 
@@ -170,8 +217,11 @@ def scan_licenses(
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     base = {label: Automaton.compile(phrase) for label, phrase in phrases.items()}
-    full = {label: Automaton.compile(template) for label, template in templates.items()}
-    triggers = set().union(*(automaton.first for automaton in [*base.values(), *full.values()]))
+    full = {
+        label: [Automaton.compile(form) for form in ([forms] if isinstance(forms, str) else forms)]
+        for label, forms in templates.items()
+    }
+    triggers = set().union(*(automaton.first for automaton in [*base.values(), *chain(*full.values())]))
 
     def scan(text: str | None) -> tuple:
         words = words_of(text)
@@ -184,8 +234,13 @@ def scan_licenses(
             starts += [start for start, _ in places]
             found += [(label, *place) for place in places]
         named = ",".join(sorted({label for label, _, _ in found}))
-        for label, automaton in full.items():
-            found += [(label, *place) for place in automaton.places(words, present)]
+        for label, forms in full.items():
+            reached = 0
+            # A form inside another one of the same license is no match of its own.
+            for start, end in sorted({place for form in forms for place in form.places(words, present)}, key=_outer_first):
+                if end > reached:
+                    found.append((label, start, end))
+                    reached = end
         covered, reached = 0, 0
         for start, end in sorted(place[1:] for place in found):
             covered += max(0, end - max(start, reached))

@@ -3,12 +3,13 @@
 import itertools
 import math
 import os
+import re
 
 import numpy as np
 import pytest
 
 from skillgauge.llm.language import fit_language_model, identify_languages, learn_languages, marginals
-from skillgauge.llm.licenses import Automaton, scan_licenses, words_of
+from skillgauge.llm.licenses import TEMPLATES, Automaton, scan_licenses, words_of
 from skillgauge.llm.mixing import mix_to_targets
 from skillgauge.llm.sentencepiece import PieceModel, SentencePiece
 from skillgauge.llm.toxicity import ExampleIndex, learn_toxicity, score_toxicity
@@ -149,6 +150,23 @@ def test_license_places(spark):
     assert {row.doc_id: row.n_words for row in odd}[4] == 1
 
 
+def test_whole_license_texts_and_usual_grants(spark):
+    mit = re.sub("<<.*?>>", "", TEMPLATES["mit-text"].replace("<<var;name=holder;most=20>>", "the authors"))
+    isc = re.sub("<<.*?>>", "", TEMPLATES["isc-text"].replace("<<var;name=holder;most=20>>", "the author"))
+    texts = {
+        mit: "mit-text",
+        mit.replace("the above copyright notice and this permission notice", ""): "",
+        isc: "isc-text",
+        isc.replace("provided that the above copyright notice and this permission notice appear in all copies", ""): "",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-grant",
+        "CC BY-SA 3.0": "cc-grant",
+        "released under CC BY 4.0": "cc-grant",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [row.labels for row in sorted(found)] == list(texts.values())
+    assert all(len(row.matches) <= 1 for row in found)
+
+
 # Toxicity
 
 
