@@ -12,6 +12,7 @@ from skillgauge.llm.embedding_dedup import embedding_duplicates
 from skillgauge.llm.exact_dedup import exact_duplicates
 from skillgauge.llm.language import identify_languages, learn_languages
 from skillgauge.llm.licenses import scan_licenses
+from skillgauge.llm.line_dedup import without_repeated_lines
 from skillgauge.llm.mixing import mix_to_targets
 from skillgauge.llm.sentencepiece import PieceModel, SentencePiece
 from skillgauge.llm.session import ready
@@ -135,6 +136,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_duplicates(table(spark, folder, "documents"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines found in three or more stay only in the last."""
+    shorter = without_repeated_lines(table(spark, folder, "documents"))
+    return shorter.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def piece_model(folder: str | None = None) -> PieceModel:
     """The 32,000-piece model in the folder of public tokenizers (default: TOKENIZER_DIR)."""
     return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
