@@ -21,7 +21,9 @@ from skillgauge.llm.batches import ranges, steps
 
 MARKER = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0
-ROWS = 500  # of an Arrow batch are worked on at a time, which keeps Python workers small
+# Rows of an Arrow batch and characters that are worked on at a time: this keeps Python workers small.
+ROWS = 200
+CHARACTERS = 100_000
 
 
 class DoubleArrayTrie:
@@ -221,7 +223,7 @@ class SentencePiece:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             parts = (texts.slice(at, ROWS).to_pylist() for at in range(0, len(texts), ROWS))
-            done = [shared.value.encode(run) for part in parts for run in steps([text or "" for text in part])]
+            done = [shared.value.encode(run) for part in parts for run in steps([text or "" for text in part], CHARACTERS)]
             tokens = pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
             return pa.compute.if_else(texts.is_valid(), tokens, pa.scalar(None, tokens.type))
 

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,11 +126,11 @@ class ExampleIndex:
         return next(self.nearest_of([counts], count))
 
     def nearest_of(
-        self, texts: list[dict[int, int]], count: int = NEIGHBOURS
+        self, texts: Iterable[dict[int, int]], count: int = NEIGHBOURS
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """What :meth:`nearest` finds for each of many texts."""
-        for start in range(0, len(texts), TOGETHER):
-            cosines = self._cosines(texts[start : start + TOGETHER], count)
+        """What :meth:`nearest` finds for each of many texts, taking a few of them at a time."""
+        for together in batched(texts, TOGETHER):
+            cosines = self._cosines(list(together), count)
             for row, least in zip(cosines, _largest(cosines, count)):
                 near = np.flatnonzero((row >= least) & (row > 0))
                 near = near[np.argsort(-row[near], kind="stable")][:count]
@@ -188,12 +187,12 @@ class ExampleIndex:
             self.votes = np.array([pool[0] for pool in pools])
             self.rates = np.array([(pool[1] + 0.5) / (pool[2] + 1) for pool in pools])
 
-    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[dict]]]:
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[dict]]]:
         """Per text the probability of label 1, and the examples that speak for it."""
         if not len(self.labels):
             yield from ((self.base_rate, []) for _ in texts)
             return
-        for found, cosines in self.nearest_of([term_counts(text, self.vocabulary) for text in texts]):
+        for found, cosines in self.nearest_of(term_counts(text, self.vocabulary) for text in texts):
             if not len(found):
                 yield self.base_rate, []
                 continue
@@ -273,15 +272,22 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
     examples. With ``evidence`` a column of that name lists the nearest examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    kind = "score double, evidence array<struct<example:string,label:int,cosine:double>>"
-
-    @F.pandas_udf(kind if evidence else "double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.score(list(texts)), columns=["score", "evidence"])
+    neighbours = pa.list_(pa.struct([("example", pa.string()), ("label", pa.int32()), ("cosine", pa.float64())]))
+
+    @F.arrow_udf("struct<score:double,evidence:array<struct<example:string,label:int,cosine:double>>>")
+    def score(texts: pa.Array) -> pa.Array:
+        # Texts become Python strings one by one, since a batch of long ones is large.
+        rates, evidence = [], []
+        for rate, found in shared.value.score(text.as_py() for text in texts):
+            rates.append(rate)
+            evidence.append(found)
+        return pa.StructArray.from_arrays(
+            [pa.array(rates, pa.float64()), pa.array(evidence, neighbours)], ["score", "evidence"]
+        )
 
-    @F.pandas_udf("double")
-    def score_only(texts: pd.Series) -> pd.Series:
-        return pd.Series([rate for rate, _ in shared.value.score(list(texts))], dtype=float)
+    @F.arrow_udf("double")
+    def score_only(texts: pa.Array) -> pa.Array:
+        return pa.array((rate for rate, _ in shared.value.score(text.as_py() for text in texts)), pa.float64())
 
     if not evidence:
         return docs.withColumn("toxicity", score_only(text_col))
