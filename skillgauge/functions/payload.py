@@ -45,11 +45,24 @@ def json_or_wrapped(text: Column) -> Column:
     return F.when(is_single_json(text), text).otherwise(wrap_raw_text(text))
 
 
-def rendered_json(text: Column) -> Column:
-    """Valid JSON with its escaped letters spelled out; values too large for Spark's VARIANT
-    type stay as they are written."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(F.to_json(F.try_variant_get(as_array, "$[0]", "variant")), text)
+def parsed_json(text: Column) -> Column:
+    """The first JSON value of ``text`` as a VARIANT; NULL for text that does not start with one.
+
+    Strings may have any length, where ``try_parse_json`` stops at 20 million characters. A
+    VARIANT itself holds up to 128 MB.
+    """
+    return F.from_json(text, "variant", STRICT_JSON)
+
+
+def lower_json(text: Column) -> Column:
+    """JSON text with its keys and strings lower-cased as if they stood alone.
+
+    How a capital sigma is lower-cased depends on the letters around it, and the ``n`` of an
+    escaped line break is none of them. A control character, which JSON text never holds, keeps
+    them apart in the meantime.
+    """
+    apart = F.regexp_replace(text, r"(\\(?:u[0-9a-fA-F]{4}|[^u]))", "$1\u0001")
+    return F.replace(F.lower(apart), F.lit("\u0001"), F.lit(""))
 
 
 def search_text_of(payload: Column) -> Column:
@@ -60,8 +73,10 @@ def search_text_of(payload: Column) -> Column:
     characters are escaped, so a newline is the two characters backslash and n and a
     phrase never matches across lines.
     """
-    return F.lower(
+    return lower_json(
         F.when(payload.isNull(), wrap_raw_text(F.lit(NULL_PAYLOAD_TEXT))).otherwise(
-            F.when(is_single_json(payload), rendered_json(payload)).otherwise(wrap_raw_text(payload))
+            F.when(is_single_json(payload), F.coalesce(F.to_json(parsed_json(payload)), payload)).otherwise(
+                wrap_raw_text(payload)
+            )
         )
     )

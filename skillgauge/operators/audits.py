@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgauge.functions.paths import prefix_day_of
-from skillgauge.functions.payload import is_single_json
+from skillgauge.functions.payload import is_single_json, parsed_json
 from skillgauge.operators.ingest import file_outcomes
 from skillgauge.operators.matching import NO_SKILLS_REASON, UNKNOWN_FILE
 from skillgauge.session import shared_dir
@@ -241,7 +241,7 @@ def media_backlog(bronze: DataFrame, placeholder: str) -> DataFrame:
     """Catalogued media rows still awaiting transcription, per ingestion day and format."""
     payload = F.col("extracted_content")
     is_object = F.regexp_extract(payload, r"^[ \t\r\n]*(.)", 1) == "{"
-    value = F.try_parse_json(payload)
+    value = parsed_json(payload)
     raw_text = _string_field(value, "raw_text")
     media = bronze.where(is_single_json(payload) & is_object).select(
         "file_path",

@@ -1,6 +1,6 @@
 """Analyst access to the JSON payloads stored in Bronze.
 
-Payloads are parsed with ``try_parse_json`` into Spark's VARIANT type and read with
+Payloads are parsed into Spark's VARIANT type and read with
 ``try_variant_get``; arrays and objects are cast to ``array<variant>`` and
 ``map<string, variant>``, so no schema has to be inferred or declared."""
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillgauge.functions.payload import is_single_json
+from skillgauge.functions.payload import is_single_json, parsed_json
 
 POSTING_KEY = "titulo"
 
@@ -45,7 +45,7 @@ def variant_text(value: Column) -> Column:
 def valid_payloads(bronze: DataFrame) -> DataFrame:
     """Rows whose payload is one valid JSON value, with the parsed ``_value``."""
     payload = F.col("extracted_content")
-    return bronze.where(is_single_json(payload)).withColumn("_value", F.try_parse_json(payload))
+    return bronze.where(is_single_json(payload)).withColumn("_value", parsed_json(payload))
 
 
 def postings(bronze: DataFrame) -> DataFrame:

@@ -170,13 +170,12 @@ def ingest_failures(listing: DataFrame) -> DataFrame:
 
 
 def file_outcomes(listing: DataFrame) -> DataFrame:
-    """Listing metadata plus ``route`` and ``outcome`` ('loaded' or 'failed') per file,
-    without carrying the bytes further than the UTF-8 check."""
-    files = classify_files(listing)
-    readable = (F.col("route") == ROUTE_MEDIA) | utf8_text(F.col("content")).isNotNull()
-    return files.withColumn(
-        "outcome", F.when(readable, F.lit("loaded")).otherwise(F.lit("failed"))
-    ).drop("content")
+    """Listing metadata plus ``route`` and ``outcome`` ('loaded' or 'failed') per file. Bytes go no
+    further than the UTF-8 check, and those of media files are not read."""
+    media = classify_files(_metadata_only(listing)).where(F.col("route") == ROUTE_MEDIA)
+    other = _readable(listing, None)
+    checked = F.when(F.col("text").isNotNull(), F.lit("loaded")).otherwise(F.lit("failed"))
+    return media.withColumn("outcome", F.lit("loaded")).unionByName(other.withColumn("outcome", checked).drop("text"))
 
 
 def ingest_summary(day_files: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ keyword that is a substring of it is one mention (no word boundaries: 'java' mat
 'javascript'). The document's seniority level comes from ordered phrase rules on the
 same text. Documents with no keyword go to the dead-letter table.
 
-The keyword join is a broadcast nested-loop join: the taxonomy is a curated list (tens
-of rows) and is broadcast only after its size is checked. Above the limit the join runs
-as an exact equi-join on short character n-grams, which shuffles but never pairs every
-document with every keyword.
+All keywords are searched for at once by one pattern, in the task that reads the text, so
+documents are never shuffled and the number of keywords hardly matters.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,7 @@ NO_SKILLS_REASON = "No relevant Java skills detected"
 INVALID_PAYLOAD_REASON = "Payload is missing or is not valid JSON"
 UNKNOWN_FILE = "UNKNOWN"
 
-# Largest taxonomy broadcast to every task; larger ones use the n-gram equi-join.
-BROADCAST_KEYWORD_LIMIT = 20_000
-# Length of the n-grams that index keywords in the equi-join.
-GRAM_LENGTH = 3
+PUNCTUATION = re.compile(r"[!-/:-@\[-^`{-~]")
 
 
 def taxonomy_load(taxonomy: DataFrame) -> DataFrame:
@@ -76,71 +74,60 @@ def with_seniority(docs: DataFrame, rules=DEFAULT_LEVEL_RULES, default=DEFAULT_L
     return docs.withColumn("seniority_level", seniority_of(F.col("search_text"), rules, default))
 
 
-def keyword_count_within(keywords: DataFrame, limit: int) -> int | None:
-    """Number of keywords when it is at most ``limit``, else None. Reads at most
-    ``limit + 1`` rows of the (small) taxonomy."""
-    n = keywords.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def broadcastable(keywords: DataFrame) -> bool:
-    """Whether the keyword list is small enough to pair with every document in each
-    task. Plan statistics only give compressed file sizes, which do not bound the number
-    of rows, so the list is counted, reading at most the limit plus one row."""
-    return keyword_count_within(keywords, BROADCAST_KEYWORD_LIMIT) is not None
-
-
-def _broadcast_match(docs: DataFrame, keywords: DataFrame, how: str) -> DataFrame:
-    cond = F.col("search_text").contains(F.col("keyword"))
-    return docs.join(F.broadcast(keywords), cond, how)
-
-
-def _gram_match(docs: DataFrame, keywords: DataFrame, how: str) -> DataFrame:
-    """Exact keyword search as an equi-join: each document is indexed by its distinct
-    character n-grams of length 1 to ``GRAM_LENGTH``, each keyword by its first
-    ``GRAM_LENGTH`` characters; candidate pairs are then verified by substring test.
-    Identical texts share one content key, so repeated documents are searched once."""
-    q = GRAM_LENGTH
-    keyed = docs.withColumn("_text_key", F.sha2(F.col("search_text"), 256))
-    texts = keyed.select("_text_key", "search_text").dropDuplicates(["_text_key"])
-    grams = texts.select(
-        "_text_key",
-        F.explode(
-            F.array_distinct(
-                F.array_union(
-                    F.array(F.lit("")),
-                    F.flatten(
-                        F.transform(
-                            F.sequence(F.lit(1), F.greatest(F.length("search_text"), F.lit(1))),
-                            lambda i: F.transform(
-                                F.sequence(F.lit(1), F.lit(q)),
-                                lambda n: F.substring(F.col("search_text"), i, n),
-                            ),
-                        )
-                    ),
-                )
-            )
-        ).alias("_gram"),
-    )
-    kw = keywords.withColumn("_gram", F.substring(F.col("keyword"), 1, q)).withColumn(
-        "_gram", F.when(F.length("keyword") == 0, F.lit("")).otherwise(F.col("_gram"))
-    )
-    candidates = grams.join(kw, "_gram").select("_text_key", "keyword", "standardized_name")
-    verified = (
-        candidates.join(texts, "_text_key")
-        .where(F.col("search_text").contains(F.col("keyword")))
-        .select("_text_key", "keyword", "standardized_name")
-    )
-    return keyed.join(verified, "_text_key", how).drop("_text_key")
+def keyword_pattern(keywords: list[str]) -> str:
+    """A pattern for the longest keyword that starts at a place. Keywords are sorted, distinct and
+    not all empty. Those that begin alike share the beginning, so a text is read once for all."""
+    branches = []
+    for _, group in groupby(filter(None, keywords), key=lambda keyword: keyword[0]):
+        alike = list(group)
+        start = commonprefix(alike)
+        rest = [keyword[len(start) :] for keyword in alike]
+        branches.append(PUNCTUATION.sub(r"\\\g<0>", start) + (keyword_pattern(rest) if any(rest) else ""))
+    return f"(?:{'|'.join(branches)})" + ("?" if "" in keywords else "")
+
+
+def _with_beginnings(keywords: list[str]) -> list[tuple[str, str]]:
+    """Each keyword (sorted, distinct, not empty) with itself and all others that it begins with."""
+    pairs, open_keywords = [], []
+    for keyword in keywords:
+        while open_keywords and not keyword.startswith(open_keywords[-1]):
+            open_keywords.pop()
+        open_keywords.append(keyword)
+        pairs += [(keyword, start) for start in open_keywords]
+    return pairs
 
 
 def match_keywords(docs: DataFrame, keywords: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each document (with ``search_text``) with every keyword it contains; adds
     ``keyword`` and ``standardized_name``. ``how='left'`` keeps unmatched documents with
-    NULL keyword. Repeated documents are kept and matched separately."""
-    if broadcastable(keywords):
-        return _broadcast_match(docs, keywords, how)
-    return _gram_match(docs, keywords, how)
+    NULL keyword. Repeated documents are kept and matched separately.
+
+    One pattern finds the longest keyword at every place of a text; a small table adds the
+    shorter ones that it begins with. The keyword list passes through the driver, and each
+    task holds it, as text and as a pattern.
+    """
+    names = {row.keyword: row.standardized_name for row in keywords.select("keyword", "standardized_name").collect()}
+    words = sorted(filter(None, names))
+    pairs = _with_beginnings(words) + ([("", "")] if "" in names else [])
+    table = docs.sparkSession.createDataFrame(
+        [(longest, keyword, names[keyword]) for longest, keyword in pairs],
+        "_longest string, keyword string, standardized_name string",
+    )
+    found = F.array().cast("array<string>")
+    if words:
+        found = F.array_distinct(F.regexp_extract_all("search_text", F.lit(f"(?=({keyword_pattern(words)}))"), F.lit(1)))
+    if "" in names:
+        found = F.array_append(found, F.lit(""))
+    spread = F.explode_outer if how == "left" else F.explode
+    matched = (
+        docs.withColumn("_found", found)
+        .withColumn("_longest", spread("_found"))
+        .join(F.broadcast(table), "_longest", how)
+    )
+    # A keyword that several longer ones begin with counts for the first of them.
+    beginning = F.filter("_found", lambda longest: longest.startswith(F.col("keyword")))
+    first = (F.col("keyword") == "") | (F.col("_longest") == F.get(beginning, F.lit(0)))
+    return matched.where(F.col("_longest").isNull() | first).drop("_found", "_longest")
 
 
 def skill_match(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -16,20 +16,11 @@ from skillgauge.sources.lake import (
     Lake,
     drop_staging,
     overwrite_partition,
-    partition_in,
     path_exists,
     read_or_empty,
     require_filled,
 )
-from skillgauge.sources.landing import landing_files_all_days
-
-
-def _unloaded(lake: Lake, rows: DataFrame, path: str) -> DataFrame:
-    """Rows whose ``path`` is not in Bronze. A path always maps to the same partition, so only
-    those of the rows are searched."""
-    days = [row[0] for row in rows.select(Lake.BRONZE_PARTITION).distinct().collect()]
-    loaded = lake.bronze().where(partition_in(Lake.BRONZE_PARTITION, days))
-    return rows.join(loaded.select(F.col("file_path").alias(path)), path, "left_anti")
+from skillgauge.streaming.landing import decode_new_files, not_in_bronze
 
 
 def _stage(lake: Lake, keywords: DataFrame, root: str, files: DataFrame, staging: str) -> None:
@@ -37,9 +28,7 @@ def _stage(lake: Lake, keywords: DataFrame, root: str, files: DataFrame, staging
     spark = lake.spark
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     today = F.lit(now.date())
-    arrived = landing_files_all_days(files, root).withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("path"), root))
-    ingest.decode_files(arrived).write.mode("overwrite").parquet(f"{staging}/decoded")
-    fresh = _unloaded(lake, spark.read.parquet(f"{staging}/decoded"), "path")
+    fresh = decode_new_files(lake, root, files, staging)
     rows = require_filled(ingest.bronze_rows_from_decoded(fresh, now), schemas.BRONZE_REQUIRED, "bronze")
     rows.withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("file_path"), root)).write.mode("overwrite").parquet(
         f"{staging}/bronze"
@@ -68,7 +57,7 @@ def _carry_batch(lake: Lake, keywords: DataFrame, root: str, checkpoint: str, fi
     day = spark.read.parquet(f"{staging}/whole").first()["day"]
     rows = spark.read.schema(lake.bronze_schema).parquet(f"{staging}/bronze")
     if resumed:
-        rows = _unloaded(lake, rows, "file_path").select(*lake.bronze_schema.fieldNames())
+        rows = not_in_bronze(lake, rows, "file_path").select(*lake.bronze_schema.fieldNames())
     rows.hint("rebalance", Lake.BRONZE_PARTITION).write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(
         lake.bronze_path
     )

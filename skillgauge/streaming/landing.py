@@ -13,35 +13,45 @@ from skillgauge import schemas
 from skillgauge.functions.paths import bronze_day_of
 from skillgauge.operators import ingest
 from skillgauge.sources.landing import landing_files_all_days
-from skillgauge.sources.lake import Lake, partition_in, read_or_empty, require_filled
+from skillgauge.sources.lake import Lake, drop_staging, partition_in, read_or_empty, require_filled
+
+
+def not_in_bronze(lake: Lake, rows: DataFrame, path: str) -> DataFrame:
+    """Rows whose ``path`` is not in Bronze. A path always maps to the same partition, so only
+    those of the rows are searched."""
+    days = [row[0] for row in rows.select(Lake.BRONZE_PARTITION).distinct().collect()]
+    loaded = lake.bronze().where(partition_in(Lake.BRONZE_PARTITION, days))
+    return rows.join(loaded.select(F.col("file_path").alias(path)), path, "left_anti")
+
+
+def decode_new_files(lake: Lake, root: str, files: DataFrame, staging: str) -> DataFrame:
+    """Decode the batch's files of landing days that Bronze lacks, storing them below ``staging``.
+
+    New paths are found first, by name alone, so that files loaded before are not decoded."""
+    arrived = landing_files_all_days(files, root).withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("path"), root))
+    names = arrived.select("path", Lake.BRONZE_PARTITION)
+    not_in_bronze(lake, names, "path").select("path").distinct().write.mode("overwrite").parquet(f"{staging}/new")
+    new = arrived.join(lake.spark.read.parquet(f"{staging}/new"), "path", "left_semi")
+    ingest.decode_files(new).write.mode("overwrite").parquet(f"{staging}/decoded")
+    return lake.spark.read.parquet(f"{staging}/decoded")
 
 
 def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
     spark = lake.spark
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     staging = f"{lake.root}/_staging/stream-{batch_id}-{uuid.uuid4().hex[:8]}"
-    day_files = landing_files_all_days(files, root).withColumn(
-        Lake.BRONZE_PARTITION, bronze_day_of(F.col("path"), root)
-    )
-    ingest.decode_files(day_files).write.mode("overwrite").parquet(staging + "/decoded")
-    decoded = spark.read.parquet(staging + "/decoded")
-    # A path always maps to the same Bronze partition, so only the partitions of this
-    # batch's paths are searched for paths already loaded.
-    days = [r[0] for r in decoded.select(Lake.BRONZE_PARTITION).distinct().collect()]
-    loaded = lake.bronze().where(partition_in(Lake.BRONZE_PARTITION, days)).select(F.col("file_path").alias("path")).distinct()
-    fresh = decoded.join(loaded, "path", "left_anti")
+    fresh = decode_new_files(lake, root, files, staging)
     rows = require_filled(
         ingest.bronze_rows_from_decoded(fresh, now), schemas.BRONZE_REQUIRED, "bronze"
     ).withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("file_path"), root))
-    rows.write.mode("overwrite").parquet(staging + "/rows")
-    staged = spark.read.schema(lake.bronze_schema).parquet(staging + "/rows")
-    staged.hint("rebalance", Lake.BRONZE_PARTITION).write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(
+    rows.hint("rebalance", Lake.BRONZE_PARTITION).write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(
         lake.bronze_path
     )
 
     known = read_or_empty(spark, lake.stream_failures_path, schemas.FAILURES).select("file")
     failures = ingest.failures_from_decoded(fresh).join(known, "file", "left_anti")
     failures.write.mode("append").parquet(lake.stream_failures_path)
+    drop_staging(spark, staging)
 
 
 def start_landing_ingest(

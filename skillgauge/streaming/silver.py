@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skillgauge.operators import matching, scoring
 from skillgauge.session import prepare
+from skillgauge.sources.lake import drop_staging
 
 
 def _normalize_batch(
@@ -33,6 +34,7 @@ def _normalize_batch(
     dead.write.mode("overwrite").partitionBy("execution_date").parquet(
         f"{dlq_path}/batch_id={batch_id}"
     )
+    drop_staging(spark, staging)
 
 
 def start_silver_normalize(

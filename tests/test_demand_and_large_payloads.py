@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from skillgauge.functions.payload import is_single_json, json_or_wrapped, search_text_of
+from skillgauge.operators import bronze_json
 from skillgauge.operators.modeling import gold_with_demand
 
 
@@ -47,3 +48,28 @@ def test_large_and_strict_payloads(spark):
         is_single_json(F.col("text")).alias("valid"), F.substring(search_text_of(F.col("text")), 1, 12).alias("start")
     ).first()
     assert one.valid and one.start.replace(" ", "") in ('{"text":"aba', '{"text":"ab')
+
+
+def test_capital_sigma_is_lowered_by_its_own_string(spark):
+    texts = ["a\nΣ", "ΑΣ\tΣΑΣ", 'Σ"Σ', "x\\Σ", "\u0001ΑΣ\u0002Σ", "ΑΣ"]
+    payloads = texts + [json.dumps({f"K{text}": [text]}) for text in texts]
+    rows = spark.createDataFrame(list(enumerate(payloads)), "n int, text string")
+    found = [row[0] for row in rows.orderBy("n").select(search_text_of(F.col("text"))).collect()]
+    assert [json.loads(text) for text in found[: len(texts)]] == [{"raw_text": text.lower()} for text in texts]
+    assert [json.loads(text) for text in found[len(texts) :]] == [{f"K{text}".lower(): [text.lower()]} for text in texts]
+
+
+def test_postings_with_very_long_strings(spark):
+    """A posting of 25 million characters is searched, queried, profiled and counted like others."""
+    text = F.concat(F.lit('[{"titulo": "\\u00c9lan Senior", "nivel": 3, "requisitos": ["Java"], "notas": "'),
+                    F.repeat(F.lit("Xy"), 12_500_000), F.lit('"}]'))
+    bronze = spark.range(1).select(
+        F.lit("p.json").alias("file_name"), F.lit("file:/p.json").alias("file_path"), text.alias("extracted_content"),
+        F.timestamp_seconds(F.lit(0)).alias("ingestion_timestamp"),
+    )
+    found = bronze_json.postings(bronze).first()
+    assert (found.titulo, found.nivel, found.requisitos) == ("Élan Senior", None, ["Java"])
+    fields = {row.field for row in bronze_json.field_profile(bronze).collect()}
+    assert fields == {"[].titulo", "[].nivel", "[].requisitos", "[].notas"}
+    searched = bronze.select(search_text_of(F.col("extracted_content")).alias("text"))
+    assert searched.where("contains(text, 'élan senior')").count() == 1

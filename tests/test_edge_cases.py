@@ -3,6 +3,7 @@ name, path and payload below is made up for the test."""
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,14 +98,22 @@ def test_empty_keyword_matches_everything(spark):
     assert matched(spark, tax, wrap("nothing relevant")) == ["Anything"]
 
 
-def test_gram_join_equals_broadcast_join(spark, taxonomy, monkeypatch):
-    payloads = [wrap("JavaScript, Spring Boot, k8s"), wrap("plain"), None, '{"kafka": [1, 2]}', wrap("")]
-    docs = bronze(spark, payloads + payloads[:2])
-    expected = sorted(map(tuple, matching.skill_match(docs, taxonomy).collect()))
-    monkeypatch.setattr(matching, "BROADCAST_KEYWORD_LIMIT", 1)
-    assert sorted(map(tuple, matching.skill_match(docs, taxonomy).collect())) == expected
-    tax = spark.createDataFrame([("", "Anything", None, None), ("a", "A", None, None)], TAXONOMY)
-    assert len(matching.skill_match(docs, tax).collect()) == len(docs.collect()) * 2
+def test_matches_equal_a_substring_test(spark):
+    """Nested, overlapping, empty and special keywords, made up at random."""
+    random.seed(8)
+    letters = ["a", "b", "ab", ".", "+", "\\", "(", "é", " ", "^", "]", "-", "\U0001f600"]
+    keywords = {"".join(random.choices(letters, k=random.randrange(5))) for _ in range(150)} | {""}
+    texts = ["".join(random.choices(letters, k=random.randrange(40))) for _ in range(60)] + ["", "zzz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, search_text string")
+    for chosen in (keywords, keywords - {""}, {"a"}, {""}, set()):
+        tax = spark.createDataFrame([(word, f"<{word}>") for word in chosen], "keyword string, standardized_name string")
+        expected = [(n, word, f"<{word}>") for n, text in enumerate(texts) for word in chosen if word in text]
+        columns = ["n", "keyword", "standardized_name"]
+        found = [tuple(row) for row in matching.match_keywords(docs, tax).select(columns).collect()]
+        assert sorted(found) == sorted(expected)
+        kept = [tuple(row) for row in matching.match_keywords(docs, tax, "left").select(columns).collect()]
+        alone = [(n, None, None) for n in range(len(texts)) if n not in {row[0] for row in expected}]
+        assert sorted(kept, key=str) == sorted(expected + alone, key=str)
 
 
 def test_malformed_json_and_null_file_name(spark, taxonomy):

@@ -1,4 +1,4 @@
-"""Physical plans: the keyword join is broadcast, the day scan prunes partitions, media
+"""Physical plans: keywords are found without a shuffle, the day scan prunes partitions, media
 bytes are never read, aggregation is partial before the shuffle, and no query runs
 Python code per row."""
 
@@ -26,9 +26,10 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_keyword_join_is_broadcast(spark, folder):
+def test_keyword_match_pairs_no_texts_with_keywords_and_moves_none(spark, folder):
     text = plan_text(bronze.skill_match(spark, folder))
-    assert "BroadcastNestedLoopJoin" in text and "BuildRight" in text
+    assert "BroadcastHashJoin" in text and "NestedLoop" not in text
+    assert "hashpartitioning" not in text
 
 
 def test_media_catalogue_reads_no_bytes(spark, folder):
