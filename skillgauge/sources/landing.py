@@ -17,7 +17,7 @@ from skillgauge.functions.paths import MEDIA_EXTENSIONS, file_extension, landing
 from skillgauge.schemas import LANDING
 from skillgauge.session import prepare
 from skillgauge.sources.lake import path_exists
-
+from skillgauge.sources.skipped import SOURCE, register
 
 SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?)?"
 
@@ -35,14 +35,16 @@ def leave_media_unread(files: DataFrame) -> DataFrame:
 
 
 def read_landing_files(
-    spark: SparkSession, root: str, day: dt.date | None = None
+    spark: SparkSession, root: str, day: dt.date | None = None, skipped: bool = True
 ) -> DataFrame:
-    """List landing files with Spark's ``binaryFile`` source, at any depth.
+    """List landing files at any depth.
 
     With ``day`` only that day's ``archivos`` folder is listed. A missing day folder
     gives an empty listing, but a missing root raises, so a typo cannot clear a day.
-    Media files are listed without their bytes. ``binaryFile`` skips empty files and names
-    that start with '_' or '.', which therefore never reach Bronze through this reader.
+    Media files are listed without their bytes. Spark's ``binaryFile`` source reads the bulk.
+    Empty files and names that start with '_' or '.', which it skips, come from
+    :mod:`skillgauge.sources.skipped`; turn them off with ``skipped`` on file systems that
+    pyarrow cannot open.
     """
     prepare(spark)
     if not path_exists(spark, root):
@@ -57,7 +59,12 @@ def read_landing_files(
     )
     # Paths come with the scheme that the file system reports; give them the root's own.
     written = re.match(SCHEME, root)[0]
-    return leave_media_unread(df).withColumn("path", F.regexp_replace("path", SCHEME, written))
+    files = leave_media_unread(df).withColumn("path", F.regexp_replace("path", SCHEME, written))
+    if not skipped:
+        return files
+    register(spark)
+    # The day's folder is written as the root is, so these paths need no change.
+    return files.unionByName(spark.read.format(SOURCE).load(location))
 
 
 def landing_scan(listing: DataFrame, root: str, day: dt.date) -> DataFrame:

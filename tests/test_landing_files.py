@@ -126,3 +126,34 @@ def test_roots_match_however_they_are_written(spark, tmp_path):
     for root in (base, "file:" + base, "file://" + base):
         listing = read_landing_files(spark, root, DAY)
         assert landing_scan(listing, root, DAY).count() == 4, root
+
+
+def test_empty_and_hidden_files_are_loaded_once(spark, tmp_path):
+    base, root = landing_zone(tmp_path)
+    folder = "2026/03/03/archivos"
+    extra = {"_notes.txt": b"kafka", ".hidden/plan.json": b'{"a": 1}', "empty.md": b"", "_deck.pdf": b"%PDF", "_bad.txt": b"\xff"}
+    for name, data in extra.items():
+        write(base, f"{folder}/{name}", data)
+    listing = read_landing_files(spark, root, DAY)
+    paths = [row.path for row in listing.collect()]
+    assert len(paths) == len(set(paths)) == 4 + len(extra)
+    assert {f"{root}/{folder}/{name}" for name in extra} <= set(paths)
+    assert listing.where("content IS NOT NULL AND path LIKE '%_deck.pdf'").count() == 0
+
+    lake = Lake(spark, run_folder(spark, "landing-skipped"))
+    lake.ensure_tables()
+    report = refresh.ingest_day(lake, listing, root, DAY, NOW)
+    assert (report.processed_count, report.failed_count) == (7, 2)
+
+    streamed = Lake(spark, run_folder(spark, "landing-skipped-stream"))
+    for late in (None, "_late.txt"):
+        if late:
+            write(base, f"{folder}/{late}", b"")
+        stream = landing_file_stream(spark, root)
+        start_landing_ingest(stream, streamed, root, f"{streamed.root}/_checkpoints/landing").awaitTermination()
+    names = sorted(row.file_name for row in refresh.bronze_table(streamed).collect())
+    assert names == sorted(["deck.PDF", "offer.txt", "other.txt", "roles.json", "_notes.txt", "plan.json", "empty.md",
+                            "_deck.pdf", "_late.txt"])
+    failed = spark.read.parquet(streamed.stream_failures_path).collect()
+    assert sorted(row.file.rsplit("/", 1)[1] for row in failed) == ["_bad.txt", "sheet.xls"]
+    assert not os.path.exists(f"{streamed.root.removeprefix('file:')}/_staging") or not os.listdir(f"{streamed.root.removeprefix('file:')}/_staging")
