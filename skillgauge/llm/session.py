@@ -8,6 +8,9 @@ import skillgauge
 from pyspark.sql import SparkSession
 from skillgauge.session import prepare, shared_dir
 
+# Texts may be long, so that Spark's usual 10,000 rows at a time would take Python workers much memory.
+ROWS_AT_A_TIME = "1000"
+
 
 def ready(spark: SparkSession) -> SparkSession:
     """Apply the library's settings, set the checkpoint directory and let Python workers on
@@ -17,6 +20,7 @@ def ready(spark: SparkSession) -> SparkSession:
     ``--py-files``.
     """
     context = prepare(spark).sparkContext
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_A_TIME)
     shared = shared_dir(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared)

@@ -149,12 +149,16 @@ class ExampleIndex:
         query[text[full], self.column[word[full]]] = weight[full]
 
         text, word, weight = text[~full], word[~full], weight[~full]
-        lengths = self.cuts[word + 1] - self.cuts[word]
-        postings = ranges(self.cuts[word], lengths)
+        cuts = np.searchsorted(text, np.arange(len(texts) + 1))
         width = self.frequent.shape[1]
-        places = np.repeat(text * width, lengths) + self.examples[postings]
-        products = np.repeat(weight, lengths) * self.weights[postings]
-        cosines = np.bincount(places, products, len(texts) * width).astype(np.float32).reshape(len(texts), width)
+        cosines = np.zeros((len(texts), width), np.float32)
+        # One text at a time: the postings of many would take much memory.
+        for row, low, high in zip(cosines, cuts[:-1], cuts[1:]):
+            lengths = self.cuts[word[low:high] + 1] - self.cuts[word[low:high]]
+            postings = ranges(self.cuts[word[low:high]], lengths)
+            row[:] = np.bincount(
+                self.examples[postings], np.repeat(weight[low:high], lengths) * self.weights[postings], width
+            )
 
         blocks = cosines.reshape(len(texts), -1, BLOCK)
         tops = blocks.max(axis=2)
