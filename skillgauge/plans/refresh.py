@@ -33,6 +33,7 @@ from skillgauge.sources.lake import (
     partition_path,
     path_exists,
     read_or_empty,
+    replace_at_once,
     replace_partitions,
     require_filled,
     with_partition,
@@ -398,15 +399,16 @@ def refresh_gold(lake: Lake) -> None:
 
     History is read through the daily counts (one row per day, skill and level), which
     every Silver write keeps in step, so the cost does not grow with Silver's size. A
-    lake without them has them built from Silver first."""
-    if not path_exists(lake.spark, lake.daily_counts_path):
+    lake without whole counts (none yet, or a write of them that stopped) has them built from
+    Silver first."""
+    if not path_exists(lake.spark, f"{lake.daily_counts_path}/_SUCCESS"):
         rebuild_daily_counts(lake)
     store_gold(lake, scoring.gold_from_counts(scoring.counts_from_daily(lake.daily_counts())))
 
 
 def store_gold(lake: Lake, gold: DataFrame) -> None:
     """Replace the Gold table with ``gold``, partitioned by processing date."""
-    overwrite_table(
+    replace_at_once(
         scoring.with_processed_date(gold), lake.gold_path, Lake.GOLD_PARTITION, ("seniority_level", "skill_name")
     )
 

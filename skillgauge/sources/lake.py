@@ -5,11 +5,12 @@
   replacement touches one folder.
 * Silver and dead letters: partitioned by ``execution_date``.
 * Gold: partitioned by ``processed_date`` and sorted by level and skill inside each
-  file, so Parquet statistics skip row groups for level and skill filters.
+  file, so Parquet statistics skip row groups for level and skill filters. It is replaced at
+  once: dashboards read the old table until the new one is whole.
 
 Partition replacement uses Spark's own overwrite: a static overwrite of one partition
 folder clears it even when the new batch is empty, and a dynamic overwrite replaces only
-the partitions present in the batch. Overwrites are not atomic; one writer is assumed,
+the partitions present in the batch. These overwrites are not atomic; one writer is assumed,
 and every job is idempotent so a failed run is repaired by running it again.
 """
 
@@ -26,6 +27,9 @@ from skillgauge import schemas
 from skillgauge.session import prepare
 
 
+COPIES = ("first", "second")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
@@ -147,6 +151,27 @@ def overwrite_table(
         df.write.mode("overwrite").parquet(table)
 
 
+def newest_whole_copy(spark: SparkSession, table: str) -> str | None:
+    """The copy of a table that was finished last, of the two that :func:`replace_at_once` keeps."""
+    finished = []
+    for name in COPIES:
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")
+        files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(mark):
+            finished.append((files.getFileStatus(mark).getModificationTime(), f"{table}/{name}"))
+    return max(finished)[1] if finished else None
+
+
+def replace_at_once(df: DataFrame, table: str, column: str, sort_by: Sequence[str] = ()) -> None:
+    """Replace a whole table so that readers find the old rows until all new ones are stored.
+
+    The table has two copies, and readers take the one that was finished last. The new rows go
+    over the other, so a write that stops leaves the old table in use."""
+    current = newest_whole_copy(df.sparkSession, table)
+    other = COPIES[1] if current == f"{table}/{COPIES[0]}" else COPIES[0]
+    overwrite_table(df, f"{table}/{other}", column, sort_by)
+
+
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType, column: str) -> None:
     """Create an empty partitioned table with a fixed schema when it does not exist."""
     if not path_exists(spark, table):
@@ -234,7 +259,10 @@ class Lake:
         return read_or_empty(self.spark, self.dlq_path, self.dlq_schema)
 
     def gold(self) -> DataFrame:
-        return read_or_empty(self.spark, self.gold_path, self.gold_schema)
+        """The last Gold that was stored whole."""
+        return read_or_empty(
+            self.spark, newest_whole_copy(self.spark, self.gold_path) or self.gold_path, self.gold_schema
+        )
 
     def daily_counts(self) -> DataFrame:
         return read_or_empty(self.spark, self.daily_counts_path, self.daily_counts_schema)

@@ -15,6 +15,7 @@ from skillgauge.plans import refresh
 from skillgauge.sources.lake import (
     Lake,
     drop_staging,
+    newest_whole_copy,
     overwrite_partition,
     path_exists,
     read_or_empty,
@@ -84,7 +85,7 @@ def start_landing_to_gold(
     Gold is then replaced. What a batch adds is staged in the checkpoint folder first, so a
     batch that stopped midway is finished from there and counts once. One writer is assumed."""
     lake.ensure_tables()
-    if not path_exists(lake.spark, lake.gold_path):
+    if newest_whole_copy(lake.spark, lake.gold_path) is None:
         refresh.refresh_gold(lake)
     keywords = matching.taxonomy_load(taxonomy).cache()
     writer = stream.writeStream.foreachBatch(

@@ -3,6 +3,7 @@ the daily refresh, the full rebuild and the streams, each checked against a dire
 computation from the input tables and for idempotent re-runs."""
 
 import datetime as dt
+import hashlib
 import json
 import os
 from collections import Counter
@@ -282,5 +283,67 @@ def test_daily_counts_recover_after_a_stopped_write(spark, folder):
     empty = spark.createDataFrame([], lake.daily_counts_schema).write.mode("overwrite")
     empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.daily_counts_path)
     assert lake.daily_counts().count() == 0
+    refresh.refresh_gold(lake)
+    scored = scoring.gold_skills_scoring(silver).collect()
+    assert {tuple(row) for row in lake.gold().drop("processed_date").collect()} == {tuple(row) for row in scored}
+    empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.daily_counts_path)
     refresh.refresh_day_counts(lake, silver.first()["execution_date"])
     assert {tuple(row) for row in lake.daily_counts().collect()} == whole
+
+
+def test_gold_stays_readable_until_the_new_one_is_whole(spark, folder):
+    lake = Lake(spark, run_folder(spark, "gold-copies"))
+    assert lake.gold().count() == 0
+    gold = scoring.gold_skills_scoring(TableFolder(spark, folder).silver())
+    refresh.store_gold(lake, gold)
+    before = {tuple(row) for row in lake.gold().collect()}
+    failing = gold.withColumn("frequency", F.raise_error(F.lit("stopped for the test")).cast("long"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped for the test"):
+            refresh.store_gold(lake, failing)
+        assert {tuple(row) for row in lake.gold().collect()} == before
+    for level in ("Senior", "Junior"):
+        refresh.store_gold(lake, gold.where(F.col("seniority_level") == level))
+        assert {row.seniority_level for row in lake.gold().collect()} == {level}
+
+
+def test_silver_day_and_dead_letters_against_python(spark, folder):
+    """What the day's jobs store, from plain loops over Bronze and the taxonomy."""
+    t = TableFolder(spark, folder)
+    keywords = {}
+    for row in t.taxonomy().collect():
+        if row.keyword is not None and row.standardized_name is not None:
+            word = row.keyword.lower()
+            keywords[word] = min(keywords.get(word, row.standardized_name), row.standardized_name)
+    mentions, dead = Counter(), Counter()
+    day = DAY.strftime("%Y/%m/%d")
+    for row in matching.with_search_text(t.bronze()).collect():
+        if day not in row.file_path and row.ingestion_timestamp.date() != DAY:
+            continue
+        text, name = row.search_text, row.file_name or "UNKNOWN"
+        found = [skill for word, skill in keywords.items() if word in text]
+        senior = any(phrase in text for phrase in ("senior", "experiencia: 5", "experiencia: 4"))
+        architect = "arquitect" in text or "architect" in text
+        level = "Senior" if senior else "Arquitecto" if architect else "Junior"
+        mentions.update((name, skill, level, DAY) for skill in found)
+        if not found:
+            dead[name, matching.NO_SKILLS_REASON, DAY] += 1
+    columns = ["file_name", "skill_name", "seniority_level", "execution_date"]
+    others = Counter(tuple(row) for row in t.silver().where(F.col("execution_date") != DAY).select(columns).collect())
+    stored_rows = stored.silver_replace_day(spark, folder, DAY).select(columns)
+    assert mentions and Counter(tuple(row) for row in stored_rows.collect()) == mentions + others
+    earlier = Counter(tuple(row) for row in t.dlq().collect())
+    assert dead and Counter(tuple(row) for row in stored.dlq_append(spark, folder, DAY).collect()) == earlier + dead
+
+
+def test_star_schema_against_python(spark, folder):
+    """The fact table joined to its dimensions holds Gold's rows, each once, under stable keys."""
+    gold = scoring.gold_skills_scoring(TableFolder(spark, folder).silver()).collect()
+    expected = {
+        (hashlib.md5(row.skill_name.encode()).hexdigest(), hashlib.md5(row.seniority_level.encode()).hexdigest(),
+         int(row.processed_timestamp.strftime("%Y%m%d")), row.skill_name, row.seniority_level,
+         row.processed_timestamp.date(), row.frequency, row.demand_score_1_to_5, row.learning_url, row.processed_timestamp)
+        for row in gold
+    }
+    found = [tuple(row) for row in stored.gold_star_schema(spark, folder).collect()]
+    assert len(found) == len(expected) == len(gold) and set(found) == expected
