@@ -62,6 +62,7 @@ def adopt_bronze(lake: Lake, bronze: DataFrame, root: str) -> None:
     partitioned by path day, sorted by ingestion time inside each file so Parquet
     statistics skip row groups when a day's late ingestions are looked up."""
     rows = require_filled(_bronze_layout(bronze, root), schemas.BRONZE_REQUIRED, "bronze")
+    lake.note_arrivals(rows)
     overwrite_table(rows, lake.bronze_path, Lake.BRONZE_PARTITION, BRONZE_SORT)
 
 
@@ -105,9 +106,9 @@ def adopt_dlq(lake: Lake, dlq: DataFrame) -> None:
 
 def lake_day_scan(lake: Lake, day: dt.date, landing_only: bool = False) -> DataFrame:
     """The lake version of ``bronze_day_scan``: the same rows, read as the day's
-    partition, the NULL partition, and rows of other partitions ingested on the day.
-    The last part is a pushed-down filter on ``ingestion_timestamp``, so Parquet
-    statistics skip row groups of other days; ``landing_only`` leaves it out."""
+    partition, the NULL partition, and rows ingested on the day in those other partitions
+    that are known to hold some (``Lake.note_arrivals``). No other folder is opened;
+    ``landing_only`` leaves the late rows out."""
     bronze = lake.bronze()
     part = F.col(Lake.BRONZE_PARTITION)
     own = matching.bronze_day_scan(
@@ -117,7 +118,7 @@ def lake_day_scan(lake: Lake, day: dt.date, landing_only: bool = False) -> DataF
         return own.select(*schemas.BRONZE.fieldNames())
     start = dt.datetime.combine(day, dt.time(0, 0))
     ts = F.col("ingestion_timestamp")
-    late = bronze.where(part.isNotNull() & (part != F.lit(day))).where(
+    late = bronze.where(partition_in(Lake.BRONZE_PARTITION, lake.days_with_arrivals(day))).where(
         (ts >= F.lit(start)) & (ts < F.lit(start + dt.timedelta(days=1)))
     )
     return own.unionByName(late).select(*schemas.BRONZE.fieldNames())
@@ -171,6 +172,7 @@ def _write_days(lake: Lake, batch: DataFrame, days: Sequence[dt.date], root: str
     staging = _staging(lake, "batch")
     rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(lake.bronze_schema).parquet(staging)
+    lake.note_arrivals(staged)
     part = F.col(Lake.BRONZE_PARTITION)
     replace_partitions(
         staged.where(part.isNotNull()), lake.bronze_path, Lake.BRONZE_PARTITION, days, BRONZE_SORT
@@ -270,6 +272,7 @@ def upsert_bronze(lake: Lake, batch: DataFrame, root: str) -> None:
     staging_batch = _staging(lake, "upsert-batch")
     incoming.write.mode("overwrite").parquet(staging_batch)
     incoming = spark.read.schema(lake.bronze_schema).parquet(staging_batch)
+    lake.note_arrivals(incoming)
     parts = [r[0] for r in incoming.select(Lake.BRONZE_PARTITION).distinct().collect()]
     kept = lake.bronze().where(partition_in(Lake.BRONZE_PARTITION, parts)).join(
         incoming.select("file_path").distinct(), "file_path", "left_anti"

@@ -28,6 +28,8 @@ from skillgauge.session import prepare
 
 
 COPIES = ("first", "second")
+ARRIVAL = ("landing_date", "ingestion_timestamp")
+ARRIVALS = "landing_date date, ingestion_date date"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -49,7 +51,7 @@ def with_partition(schema: T.StructType, column: str, dtype: T.DataType) -> T.St
     return T.StructType(list(schema.fields) + [T.StructField(column, dtype)])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a table with its declared schema, or an empty frame when it does not exist."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -196,6 +198,10 @@ class Lake:
     def bronze_path(self) -> str:
         return f"{self.root}/bronze/raw_transcriptions"
 
+    @property
+    def arrivals_path(self) -> str:
+        return f"{self.root}/bronze/arrivals"
+
     @property
     def failures_path(self) -> str:
         return f"{self.root}/bronze/ingest_failures"
@@ -246,6 +252,26 @@ class Lake:
     def bronze(self) -> DataFrame:
         return read_or_empty(self.spark, self.bronze_path, self.bronze_schema)
 
+    def note_arrivals(self, rows: DataFrame) -> None:
+        """Keep, for Bronze rows about to be stored, which landing days hold rows ingested on which
+        other day, so that a day's scan finds late files without opening every day.
+
+        Pairs whose rows are replaced later stay; they only cost a look. The first call also
+        covers all rows stored so far."""
+        if not path_exists(self.spark, f"{self.arrivals_path}/_SUCCESS"):
+            rows = self.bronze().select(*ARRIVAL).unionByName(rows.select(*ARRIVAL))
+        ingested = F.to_date("ingestion_timestamp")
+        pairs = rows.select(self.BRONZE_PARTITION, ingested.alias("ingestion_date")).where(
+            F.col(self.BRONZE_PARTITION) != F.col("ingestion_date")
+        )
+        pairs.distinct().coalesce(1).write.mode("append").parquet(self.arrivals_path)
+
+    def days_with_arrivals(self, day: dt.date) -> list[dt.date]:
+        """Landing days other than ``day`` that may hold rows ingested on it."""
+        pairs = read_or_empty(self.spark, self.arrivals_path, ARRIVALS)
+        found = pairs.where(F.col("ingestion_date") == F.lit(day)).select(self.BRONZE_PARTITION).distinct()
+        return sorted(row[0] for row in found.collect())
+
     def ingest_reports(self) -> DataFrame:
         """Per landing day: status, files loaded and files set aside in its latest ingest."""
         schema = with_partition(schemas.INGEST_REPORT, "landing_date", T.DateType())

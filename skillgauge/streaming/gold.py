@@ -59,6 +59,7 @@ def _carry_batch(lake: Lake, keywords: DataFrame, root: str, checkpoint: str, fi
     rows = spark.read.schema(lake.bronze_schema).parquet(f"{staging}/bronze")
     if resumed:
         rows = not_in_bronze(lake, rows, "file_path").select(*lake.bronze_schema.fieldNames())
+    lake.note_arrivals(rows)
     rows.hint("rebalance", Lake.BRONZE_PARTITION).write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(
         lake.bronze_path
     )

@@ -44,6 +44,7 @@ def _load_batch(lake: Lake, root: str, files: DataFrame, batch_id: int) -> None:
     rows = require_filled(
         ingest.bronze_rows_from_decoded(fresh, now), schemas.BRONZE_REQUIRED, "bronze"
     ).withColumn(Lake.BRONZE_PARTITION, bronze_day_of(F.col("file_path"), root))
+    lake.note_arrivals(rows)
     rows.hint("rebalance", Lake.BRONZE_PARTITION).write.mode("append").partitionBy(Lake.BRONZE_PARTITION).parquet(
         lake.bronze_path
     )

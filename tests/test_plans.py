@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from skillgauge.operators import matching
 from skillgauge.plans import bronze, gold, landing, refresh, silver
 from skillgauge.session import run_folder
 from skillgauge.sources import TableFolder
@@ -37,12 +38,24 @@ def test_media_catalogue_reads_no_bytes(spark, folder):
     assert "content" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_day_scan_prunes_partitions(spark, folder):
+def test_day_scan_opens_only_folders_with_rows_of_the_day(spark, folder):
     lake = Lake(spark, run_folder(spark, "plan-scan"))
-    refresh.adopt_bronze(lake, TableFolder(spark, folder).bronze(), "file:/lake/landing")
-    text = plan_text(refresh.lake_day_scan(lake, dt.date(2026, 3, 3)))
-    assert "PartitionFilters: [((landing_date" in text
-    assert "GreaterThanOrEqual(ingestion_timestamp" in text
+    raw = TableFolder(spark, folder).bronze()
+    refresh.adopt_bronze(lake, raw, "file:/lake/landing")
+    day = dt.date(2026, 3, 3)
+    scan = refresh.lake_day_scan(lake, day)
+    assert "PartitionFilters: [((landing_date" in plan_text(scan)
+    assert "GreaterThanOrEqual(ingestion_timestamp" in plan_text(scan)
+    assert sorted(scan.collect(), key=str) == sorted(matching.bronze_day_scan(raw, day).collect(), key=str)
+    late = {row[0] for row in lake.bronze().where("to_date(ingestion_timestamp) = '2026-03-03'").select("landing_date").collect()}
+    assert set(lake.days_with_arrivals(day)) == late - {day, None}
+    assert 0 < len(late) < lake.bronze().select("landing_date").distinct().count() / 2
+
+
+def test_ingest_report_reads_no_media_bytes(spark, folder):
+    text = plan_text(landing.ingest_summary(spark, folder))
+    media = [part for part in text.split("ReadSchema:")[1:] if "content" not in part.split("\n")[0]]
+    assert media and text.count("content#") > 0
 
 
 def test_scores_aggregate_before_the_shuffle(spark, folder):
