@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgauge.llm.embedding_dedup import embedding_duplicates
-from skillgauge.llm.exact_dedup import exact_duplicates
+from skillgauge.llm.exact_dedup import WHITESPACE, exact_duplicates
 from skillgauge.llm.language import identify_languages, learn_languages
 from skillgauge.llm.licenses import scan_licenses
 from skillgauge.llm.line_dedup import without_repeated_lines
@@ -53,7 +53,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def with_mix_columns(docs: DataFrame) -> DataFrame:
     """``documents`` with the ``tokens`` and ``topic`` that the mix goes by.
 
-    Tokens are words between white space. The topic is ``listing`` for texts with cells between
+    Tokens are words between white space; texts without any have none. The topic is ``listing`` for texts with cells between
     bars, ``contact`` for those with an address or link, else ``prose``.
     """
     text = F.coalesce("text", F.lit(""))
@@ -62,7 +62,9 @@ def with_mix_columns(docs: DataFrame) -> DataFrame:
         .when(F.contains(text, F.lit("@")) | F.contains(text, F.lit("://")), "contact")
         .otherwise("prose")
     )
-    return docs.withColumn("tokens", F.size(F.split(F.trim(text), r"\s+"))).withColumn("topic", topic)
+    bare = F.btrim(text, F.lit(WHITESPACE))
+    tokens = F.when(bare == "", 0).otherwise(F.size(F.split(bare, r"\s+")))
+    return docs.withColumn("tokens", tokens).withColumn("topic", topic)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,7 @@ class WarcWriter(DataSourceArrowWriter):
 
 # Reading
 
+CUT_OFF = "the archive ends within a record"
 
 @dataclass
 class Files(InputPartition):
@@ -159,8 +160,8 @@ class HeaderFilters:
         return True
 
 
-def parse_header(head: bytes) -> tuple[dict, int]:
-    """The header's columns and the length of the block that follows."""
+def parse_header(head: bytes) -> tuple[dict, int, bool]:
+    """The header's columns, the length of the block that follows, and whether that is an HTTP message."""
     fields = {}
     for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
         name, _, value = line.partition(":")
@@ -169,15 +170,17 @@ def parse_header(head: bytes) -> tuple[dict, int]:
     for name in ("record_id", "refers_to"):
         if record[name]:
             record[name] = record[name].removeprefix("<").removesuffix(">")
-    return record, int(fields.get("content-length", 0))
+    usual = "application/http" if record["record_type"] in ("response", "request", "revisit") else ""
+    http = fields.get("content-type", usual).lower().startswith("application/http")
+    return record, int(fields.get("content-length", 0)), http
 
 
 class _Member:
-    """Reads one record's bytes in order, from a plain file or from a gzip member."""
+    """Reads bytes in order from a plain file or from one gzip member, which may hold many records."""
 
-    def __init__(self, file: io.BufferedReader):
-        self.file, self.start, self.length, self.inflate = file, file.tell(), None, None
-        self.ready = b""
+    def __init__(self, file: io.BufferedReader, size: int):
+        self.file, self.size, self.start = file, size, file.tell()
+        self.length, self.inflate, self.ready = None, None, b""
         # Not peek(): near the buffer's end it shows fewer bytes than there are.
         begin = file.read(20)
         file.seek(self.start)
@@ -188,21 +191,21 @@ class _Member:
 
     def more(self) -> bool:
         """Make more bytes ready; False at the end."""
+        data = b""
         if self.inflate is None:
             data = self.file.read(HEAD_BYTES)
-        else:
-            data = b""
-            while not data and not self.inflate.eof:
-                packed = self.inflate.unconsumed_tail or self.file.read(HEAD_BYTES)
-                if not packed:
-                    break
-                data = self.inflate.decompress(packed, 16 * HEAD_BYTES)
+        while self.inflate and not data and not self.inflate.eof:
+            packed = self.inflate.unconsumed_tail or self.file.read(HEAD_BYTES)
+            data = self.inflate.decompress(packed, 16 * HEAD_BYTES)
+            if not packed and not data:
+                raise EOFError(CUT_OFF)
         self.ready += data
         return bool(data)
 
     def until(self, mark: bytes) -> bytes:
-        while mark not in self.ready and self.more():
-            pass
+        while mark not in self.ready:
+            if not self.more():
+                raise EOFError(CUT_OFF)
         found, _, self.ready = self.ready.partition(mark)
         return found
 
@@ -211,41 +214,73 @@ class _Member:
         while size < count:
             self.ready = b""
             if not self.more():
-                break
+                raise EOFError(CUT_OFF)
             parts.append(self.ready)
             size += len(self.ready)
         data = b"".join(parts)
         self.ready = data[count:]
         return data[:count]
 
-    def finish(self, header_bytes: int, block: int) -> None:
-        """Move the file to the next record, without decoding if the record says how long it is."""
-        if self.inflate is None:
-            self.file.seek(self.start + header_bytes + len(END) + block + len(END))
-        elif self.length:
-            self.file.seek(self.start + self.length)
-        else:
-            while self.more():
-                self.ready = b""
-            self.file.seek(self.file.tell() - len(self.inflate.unused_data))
+    def skip(self, count: int) -> None:
+        while self.inflate and count > len(self.ready):
+            count -= len(self.ready)
+            self.ready = b""
+            if not self.more():
+                raise EOFError(CUT_OFF)
+        beyond = count - len(self.ready)
+        self.ready = self.ready[count:]
+        if beyond > 0:
+            self.go_to(self.file.tell() + beyond)
+
+    def go_to(self, place: int) -> None:
+        if place > self.size:
+            raise EOFError(CUT_OFF)
+        self.file.seek(place)
+
+    def ended(self) -> bool:
+        """Whether nothing but line breaks is left; the file is then at the next member."""
+        while not self.ready.lstrip(b"\r\n"):
+            self.ready = b""
+            if not self.more():
+                if self.inflate:
+                    self.file.seek(self.file.tell() - len(self.inflate.unused_data))
+                return True
+        self.ready = self.ready.lstrip(b"\r\n")
+        return False
 
 
 def read_records(file: io.BufferedReader, filters: HeaderFilters, with_payload: bool) -> Iterator[dict]:
-    """The records of one archive that pass the filters."""
-    while file.peek(1):
-        member = _Member(file)
-        head = member.until(END)
-        record, block = parse_header(head)
-        if filters.hold(record):
-            http = member.until(END) if block else b""
-            stated = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-            rest = block - len(http) - len(END)
-            record["payload_bytes"] = int(stated[1]) if stated else max(rest, 0)
-            record["payload"] = member.take(rest) if with_payload and rest > 0 else b"" if with_payload else None
-            if record["payload_digest"]:
-                record["payload_digest"] = record["payload_digest"].removeprefix("sha256:")
-            yield record
-        member.finish(len(head), block)
+    """The records of one archive that pass the filters.
+
+    The payload of an HTTP message is its body, that of any other record the whole block. An
+    archive that ends within a record raises EOFError."""
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    while file.tell() < size:
+        member = _Member(file, size)
+        while not member.ended():
+            record, block, http = parse_header(member.until(END))
+            read = 0
+            if filters.hold(record):
+                start, header = b"", b""
+                while http and END not in start and len(start) < block:
+                    start += member.take(min(HEAD_BYTES, block - len(start)))
+                read = len(start)
+                if END in start:
+                    header, _, start = start.partition(END)
+                stated = re.search(rb"(?im)^content-length:\s*(\d+)", header)
+                record["payload_bytes"] = int(stated[1]) if stated else block - read + len(start)
+                record["payload"] = None
+                if with_payload:
+                    record["payload"] = start + member.take(block - read)
+                    read = block
+                if record["payload_digest"]:
+                    record["payload_digest"] = record["payload_digest"].removeprefix("sha256:")
+                yield record
+            if member.length:  # a member of one record that says how long it is
+                member.go_to(member.start + member.length)
+                break
+            member.skip(block - read)
 
 
 class WarcReader(DataSourceReader):

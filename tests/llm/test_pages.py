@@ -6,6 +6,8 @@ import io
 import random
 import re
 
+import pytest
+
 from skillgauge.llm.urls import BLOCK_WORDS, UrlModel, filter_urls, learn_url_model
 from skillgauge.llm.warc import HeaderFilters, page_records, read_records, record_bytes, register_warc
 from skillgauge.session import run_folder
@@ -56,6 +58,28 @@ def test_foreign_archives(spark, tmp_path):
     assert archive.where("record_id = 'urn:x:3'").count() == 2
 
 
+def test_extracted_text_and_archives_packed_as_one(tmp_path):
+    """Records that are no HTTP messages, one gzip member for all, and archives cut anywhere. Made up."""
+    random.seed(9)
+    texts = [b"plain text\r\n\r\nwith a gap", b"", bytes(random.randrange(256) for _ in range(100_000)), b"last"]
+    form = "WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Type: text/plain\r\nContent-Length: %d\r\n\r\n"
+    kinds = ["conversion", "resource", "conversion", "response"]
+    records = [(form % (kind, n, len(text))).encode() + text + b"\r\n\r\n" for n, (kind, text) in enumerate(zip(kinds, texts))]
+    plain, apart = b"".join(records), b"".join(map(gzip.compress, records))
+    for archive in (plain, gzip.compress(plain), apart):
+        for filters in (HeaderFilters(), HeaderFilters([("record_type", "in", ["conversion"])])):
+            wanted = [n for n, kind in enumerate(kinds) if not filters.tests or kind == "conversion"]
+            for with_payload in (True, False):
+                found = list(read_records(io.BufferedReader(io.BytesIO(archive)), filters, with_payload))
+                assert [row["record_id"] for row in found] == [f"urn:x:{n}" for n in wanted]
+                assert [row["payload_bytes"] for row in found] == [len(texts[n]) for n in wanted]
+                assert [row["payload"] for row in found] == [texts[n] if with_payload else None for n in wanted]
+        for cut in (len(archive) // 2, len(archive) - 12):
+            for with_payload in (True, False):
+                with pytest.raises(EOFError):
+                    list(read_records(io.BufferedReader(io.BytesIO(archive[:cut])), HeaderFilters(), with_payload))
+
+
 def test_records_that_start_at_the_end_of_the_buffer():
     """Payloads are passed over, so that the reader jumps within its buffer."""
     body = random.Random(1).randbytes(9_000)
