@@ -5,6 +5,10 @@ a split go to both sides. Vectors that share a leaf of any tree are compared exa
 found in several trees count once. Trees are added until a pair right at the threshold is
 expected to be missed less often than the caller allows; closer pairs are missed more rarely
 still.
+
+Trees deepen with the table, so that leaves keep their size. Their splits are placed by a sample of
+bounded size. Where a node holds too little of it, the nodes below take their splits from that
+node's part of the sample.
 """
 
 from __future__ import annotations
@@ -23,41 +27,46 @@ from skillgauge.llm.tiles import Forest, cells, into_cells
 SAMPLE_ROWS = 50_000
 TILE_ROWS = 1_024
 CELL_ROWS = 20_000
+PLACING_ROWS = 32  # of the sample, at least, place a split
 PROBES = 2_000
 MOST_TREES = 60
 
 
 @dataclass
 class Tree:
-    """Per level a direction; per node of the level the bounds between which a vector goes both ways."""
+    """Per level a direction, and per node the bounds between which a vector goes both ways.
+
+    From level ``settled`` on, all nodes below one of that level share their bounds."""
 
     directions: np.ndarray
+    settled: int
     low: list[np.ndarray]
     high: list[np.ndarray]
 
     @classmethod
     def grow(cls, sample: np.ndarray, depth: int, spill: float, random: np.random.Generator) -> Tree:
         directions = random.standard_normal((depth, sample.shape[1]))
+        settled = int(np.log2(max(1, len(sample) // PLACING_ROWS)))
         node, low, high = np.zeros(len(sample), dtype=np.int64), [], []
         for level in range(depth):
             place = sample @ directions[level]
-            lows, highs = np.zeros(1 << level), np.zeros(1 << level)
-            middle = np.zeros(1 << level)
-            for n in range(1 << level):
-                inside = place[node == n]
-                if len(inside):
-                    lows[n], middle[n], highs[n] = np.quantile(inside, [0.5 - spill / 2, 0.5, 0.5 + spill / 2])
-            low.append(lows)
-            high.append(highs)
-            node = 2 * node + (place >= middle[node])
-        return cls(directions, low, high)
+            bounds = np.zeros((3, 1 << min(level, settled)))
+            order = np.argsort(node, kind="stable")
+            present, starts = np.unique(node[order], return_index=True)
+            for n, inside in zip(present, np.split(place[order], starts[1:])):
+                bounds[:, n] = np.quantile(inside, [0.5 - spill / 2, 0.5, 0.5 + spill / 2])
+            low.append(bounds[0])
+            high.append(bounds[2])
+            if level < settled:
+                node = 2 * node + (place >= bounds[1][node])
+        return cls(directions, settled, low, high)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row and a leaf that it reaches."""
         row, node = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
         for level, direction in enumerate(self.directions):
-            place = (vectors @ direction)[row]
-            left, right = place < self.high[level][node], place >= self.low[level][node]
+            place, placed = (vectors @ direction)[row], node >> max(0, level - self.settled)
+            left, right = place < self.high[level][placed], place >= self.low[level][placed]
             # On equal bounds one of the two holds; on none, as after a NaN, keep left.
             left |= ~(left | right)
             row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
@@ -67,22 +76,29 @@ class Tree:
 def grow_forest(
     sample: np.ndarray, rows: int, threshold: float, leaf_rows: int, spill: float, missed: float, seed: int
 ) -> tuple[list[Tree], float]:
-    """Trees for ``rows`` vectors, and the share of probe pairs at the threshold that they miss."""
+    """Trees for ``rows`` vectors, and the share of probe pairs at the threshold that they miss.
+
+    That share is never above ``missed``: if it takes too many trees, they become shallower.
+    """
     random = np.random.default_rng(seed)
-    enough = max(1, len(sample) // 32)  # a leaf needs some of the sample to place its splits
-    depth = int(np.clip(np.ceil(np.log2(max(rows, 1) / leaf_rows)), 0, np.log2(enough)))
     probe = sample[random.integers(len(sample), size=PROBES)]
     side = random.standard_normal(probe.shape)
     side -= (side * probe).sum(axis=1, keepdims=True) * probe
     side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300)
     partner = threshold * probe + np.sqrt(max(0.0, 1 - threshold**2)) * side
-    apart = np.ones(PROBES, dtype=bool)
-    trees: list[Tree] = []
-    while apart.mean() > missed and len(trees) < MOST_TREES:
-        tree = Tree.grow(sample, depth, spill, random)
-        trees.append(tree)
-        here, there = (set(zip(*map(np.ndarray.tolist, tree.leaves(x)))) for x in (probe, partner))
-        apart[[row for row, _ in here & there]] = False
+    # A level leaves each side half of the rows and half of the spill.
+    levels = np.log(max(rows / leaf_rows, 1)) / np.log(2 / (1 + spill))
+    # Without a level all pairs meet in the one leaf.
+    for depth in range(int(np.ceil(levels)), -1, -1):
+        apart = np.ones(PROBES, dtype=bool)
+        trees: list[Tree] = []
+        while apart.mean() > missed and len(trees) < MOST_TREES:
+            tree = Tree.grow(sample, depth, spill, random)
+            trees.append(tree)
+            here, there = (set(zip(*map(np.ndarray.tolist, tree.leaves(x)))) for x in (probe, partner))
+            apart[[row for row, _ in here & there]] = False
+        if apart.mean() <= missed:
+            break
     return trees, float(apart.mean())
 
 
@@ -91,15 +107,17 @@ def embedding_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    leaf_rows: int = 2_000,
-    spill: float = 0.2,
+    leaf_rows: int = 5_000,
+    spill: float = 0.1,
     missed: float = 0.001,
     seed: int = 5,
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and group those that links connect.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
-    ``component_id`` (the smallest id of the group) and ``kept`` (the id names its group).
+    ``component_id`` (the smallest id of the group), ``kept`` (the id names its group) and
+    ``missed_share`` (the measured share of pairs right at the threshold that the search
+    misses, the same in all rows and at most ``missed``).
     Equal vectors always link. Vectors that are NULL, empty or zero, or that hold NULL or
     non-finite components, link with nothing, and neither do vectors of different lengths.
     Trees are fitted on at most 50,000 vectors; all vectors are indexed, and leaves of any size
@@ -116,7 +134,8 @@ def embedding_duplicates(
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    found = _compare_leaves(distinct, threshold, leaf_rows, spill, missed, seed).checkpoint()
+    found, missed_share = _compare_leaves(distinct, threshold, leaf_rows, spill, missed, seed)
+    found = found.checkpoint()
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     labelled = (
@@ -137,6 +156,7 @@ def embedding_duplicates(
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("component_id", "id").eqNullSafe(F.col("id")).alias("kept"),
+        F.lit(missed_share).alias("missed_share"),
     )
 
 
@@ -151,16 +171,17 @@ def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
 
 def _compare_leaves(
     distinct: DataFrame, threshold: float, leaf_rows: int, spill: float, missed: float, seed: int
-) -> DataFrame:
-    """Per leaf and vector: ``links`` first found there, and a ``root`` that it connects to."""
+) -> tuple[DataFrame, float]:
+    """Per leaf and vector: ``links`` first found there, and a ``root`` that it connects to. Also
+    the share of pairs at the threshold that the leaves miss."""
     schema = "node long, root long, links long"
     count = distinct.count()
     if not count:
-        return distinct.select(F.col("node"), F.col("node").alias("root"), F.lit(0).cast("long").alias("links"))
+        return distinct.select(F.col("node"), F.col("node").alias("root"), F.lit(0).cast("long").alias("links")), 0.0
     chosen = distinct.sample(fraction=min(1.0, 0.9 * SAMPLE_ROWS / count), seed=seed) if count > SAMPLE_ROWS else distinct
     arrays = [np.array(row[0]) for row in chosen.select("vector").limit(SAMPLE_ROWS).collect()]
     width = max(map(len, arrays))
-    trees, _ = grow_forest(_unit(arrays, width), count, threshold, leaf_rows, spill, missed, seed)
+    trees, missed_share = grow_forest(_unit(arrays, width), count, threshold, leaf_rows, spill, missed, seed)
     shared = distinct.sparkSession.sparkContext.broadcast(trees)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +237,7 @@ def _compare_leaves(
                     {"node": nodes[linked], "root": nodes[forest.root[linked]], "links": links[linked]}
                 )
 
-    return into_cells(dealt, "node", CELL_ROWS).mapInArrow(compare, schema)
+    return into_cells(dealt, "node", CELL_ROWS).mapInArrow(compare, schema), missed_share
 
 
 def _near(unit: np.ndarray, first: np.ndarray, second: np.ndarray, threshold: float, same: bool) -> Iterator[tuple]:

@@ -141,6 +141,43 @@ def test_embedding_links(spark, monkeypatch, cell_rows):
     assert all(found[n].n_links == 0 and found[n].component_id == n and found[n].kept for n in range(count, len(data)))
 
 
+def test_embedding_links_below_the_sampled_splits(spark, monkeypatch):
+    """Trees many levels deeper than their sample can place find what comparing all pairs does."""
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_ROWS", 300)
+    values = np.random.default_rng(7)
+    centres = np.repeat(values.standard_normal((500, 24)), 5, axis=0)
+    rows = centres + values.standard_normal(centres.shape) * 0.25
+    found = embedding_duplicates(
+        spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"), leaf_rows=40
+    ).toPandas().sort_values("vec_id")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert near.sum() > 5_000
+    assert (found["n_links"].to_numpy() <= near.sum(axis=1)).all()
+    assert found["n_links"].sum() >= 0.99 * near.sum()
+    assert (found["missed_share"] <= 0.001).all()
+
+
+@pytest.mark.parametrize("rows", [5_000, 20_000, 80_000])
+def test_leaves_keep_their_size_as_vectors_grow(rows):
+    vectors = np.random.default_rng(3).standard_normal((rows, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    trees, missed = embedding_dedup.grow_forest(vectors[:2_000], rows, 0.9, 250, 0.1, 0.001, seed=1)
+    assert missed <= 0.001
+    for tree in trees[:3]:
+        row, leaf = tree.leaves(vectors)
+        assert len(np.unique(row)) == rows
+        assert np.bincount(leaf).max() <= 4 * 250
+
+
+def test_too_many_trees_make_shallower_ones(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MOST_TREES", 1)
+    vectors = np.random.default_rng(3).standard_normal((500, 32))
+    trees, missed = embedding_dedup.grow_forest(vectors, 500, 0.9, 10, 0.1, 0.001, seed=1)
+    assert len(trees) == 1 and missed <= 0.001
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_duplicates(docs).collect() == simhash_duplicates(docs).collect() == []
