@@ -170,7 +170,7 @@ def learn_url_model(
             for host, path, tokens in zip(batch["host"], batch["path"], batch["tokens"]):
                 rule = matching_rule(host, path, rules)
                 if rule:
-                    rows += [(token, rules[rule]) for token in ["", *(set(tokens) - own)]]
+                    rows += [(token, rules[rule]) for token in ["", *(token for token in tokens if token not in own)]]
             yield pd.DataFrame(rows, columns=["token", "verdict"])
 
     source = urls.select(host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
@@ -218,11 +218,17 @@ def token_odds(counts: dict[str, tuple[float, float]], block: float, allow: floa
 
 
 def filter_urls(
-    urls: DataFrame, counts: UrlCounts, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url"
+    urls: DataFrame,
+    counts: UrlCounts,
+    rules: dict[str, str],
+    id_col: str = "page_id",
+    url_col: str = "url",
+    block_from: float = 0.8,
 ) -> DataFrame:
     """Judge every url: the id, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
-    The longest fitting rule decides; ``rule`` is NULL where none fits and the words decide.
+    The longest fitting rule decides; ``rule`` is NULL where none fits and the words decide. They
+    block from a probability of ``block_from`` on, so that a url without telling words is allowed.
     A NULL url or one without ``://`` has an empty host and path. Repeated rows give repeated
     results.
     """
@@ -240,7 +246,7 @@ def filter_urls(
         for host, path, tokens in zip(urls["host"], urls["path"], urls["tokens"]):
             rule = matching_rule(host, path, rules)
             chance = model.block_probability(tokens)
-            found.append((rule, rules[rule] if rule else "block" if chance > 0.5 else "allow", chance))
+            found.append((rule, rules[rule] if rule else "block" if chance >= block_from else "allow", chance))
         judged = pd.DataFrame(found, columns=["rule", "verdict", "block_probability"])
         return pd.concat([urls[["id", "host", "path"]].reset_index(drop=True), judged], axis=1)
 
