@@ -357,22 +357,25 @@ def replay_dead_letters(lake: Lake, taxonomy: DataFrame, now: dt.datetime) -> No
     A case is a file name and an execution date. If that date's scan of Bronze still finds the
     name, the case is redone whole: its Silver rows and dead letters are replaced by what its
     documents give now. Other cases stay as they are. Running again with the same ``now``
-    changes nothing. Only the documents of cases are searched, and only the days of retried
-    cases are rewritten."""
+    changes nothing. Only the documents of cases are searched, each once however many days it
+    belongs to, and only the days of retried cases are rewritten."""
     spark = lake.spark
     case = ["file_name", "execution_date"]
     name = F.coalesce("file_name", F.lit(matching.UNKNOWN_FILE))
-    cases = lake.dlq().select(name.alias("file_name"), "execution_date").distinct()
+    cases = lake.dlq().groupBy(name.alias("file_name")).agg(F.collect_set("execution_date").alias("open_days"))
     days = matching.scan_days(F.col("file_path"), F.col("ingestion_timestamp"))
     selected = (
         lake.bronze()
-        .select(name.alias("file_name"), "extracted_content", F.explode(days).alias("execution_date"))
-        .join(cases, case, "left_semi")
+        .select(name.alias("file_name"), "extracted_content", days.alias("days"))
+        .join(cases, "file_name")
+        .withColumn("days", F.filter("days", lambda day: F.array_contains("open_days", day)))
+        .where(F.size("days") > 0)
+        .drop("open_days")
     )
     docs = matching.with_seniority(matching.with_search_text(selected))
     staging = _staging(lake, "replay")
     matching.match_keywords(docs, matching.taxonomy_load(taxonomy), "left").select(
-        *case, "seniority_level", "keyword", "standardized_name"
+        "file_name", F.explode("days").alias("execution_date"), "seniority_level", "keyword", "standardized_name"
     ).write.parquet(f"{staging}/matches")
     matched = spark.read.parquet(f"{staging}/matches")
     retried = matched.select(*case).distinct()
