@@ -10,7 +10,7 @@ import pytest
 
 from skillgauge.llm.language import fit_language_model, identify_languages, learn_languages, marginals
 from skillgauge.llm.licenses import TEMPLATES, Automaton, scan_licenses, words_of
-from skillgauge.llm.mixing import mix_to_targets
+from skillgauge.llm.mixing import largest_mix, mix_to_targets, rake
 from skillgauge.llm.sentencepiece import PieceModel, SentencePiece
 from skillgauge.llm.toxicity import ExampleIndex, learn_toxicity, score_toxicity
 
@@ -252,6 +252,35 @@ def test_mix_meets_its_targets(spark):
         mix_to_targets(docs, {"source": {"web": 1.5}})
 
 
+def test_the_largest_sample_that_meets_the_targets():
+    """Against all sizes of two-by-two samples, where the first cell and the size settle the rest.
+
+    Raking comes near its goal slowly if a cell must end up empty, so that such samples stay up to
+    a tenth smaller."""
+    values = np.random.default_rng(6)
+    shares = []
+    for _ in range(15):
+        tokens = values.integers(1, 100, size=(2, 2)).astype(float)
+        row, column = values.uniform(0.2, 0.8, size=2)
+        size = np.linspace(0, tokens.sum(), 100_001)
+        corner = (row + column - 1) * size
+        least = np.max([0 * size, row * size - tokens[0, 1], column * size - tokens[1, 0], corner], axis=0)
+        most = np.min([0 * size + tokens[0, 0], row * size, column * size, tokens[1, 1] + corner], axis=0)
+        chances, off = largest_mix(tokens, [np.array([row, 1 - row]), np.array([column, 1 - column])])
+        assert off < 0.001 and chances.max() <= 1
+        shares.append((tokens * chances).sum() / size[least <= most + 1e-9].max())
+    assert 0.9 <= min(shares) and max(shares) <= 1.01 and np.median(shares) >= 0.99, shares
+
+
+def test_raking_keeps_how_attributes_go_together():
+    """Scaling rows and columns leaves the odds ratio of a table as it is."""
+    tokens = np.array([[50.0, 20.0], [10.0, 90.0]])
+    chances, _ = rake(tokens, [np.array([0.5, 0.5]), np.array([0.3, 0.7])], 5.0)
+    mix = tokens * chances
+    assert np.allclose(mix.sum(axis=1), [2.5, 2.5], atol=1e-3) and np.allclose(mix.sum(axis=0), [1.5, 3.5], atol=1e-3)
+    assert np.isclose(mix[0, 0] * mix[1, 1] / (mix[0, 1] * mix[1, 0]), 22.5, rtol=1e-3)
+
+
 def test_targets_that_contradict_each_other(spark):
     """All French texts are from one source, which may hold less than French needs."""
     rows = [(n, "src0" if n % 5 == 0 else "src1", "fr" if n % 5 == 0 else "en", 10) for n in range(5_000)]
