@@ -8,7 +8,7 @@ the taxonomy size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgauge.operators.audits import content_key, keep_latest_rows
@@ -47,19 +47,22 @@ def _keyed_documents(bronze: DataFrame) -> DataFrame:
     )
 
 
+def document_skills(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """``(file_path, skills)``: the sorted distinct skills of each path's latest Bronze row that has any."""
+    matched = match_keywords(_keyed_documents(bronze), taxonomy_load(taxonomy)).select(
+        "file_path", "ingestion_timestamp", "_content_key", "standardized_name"
+    )
+    latest = keep_latest_rows(matched, bronze)
+    return latest.groupBy("file_path").agg(F.array_sort(F.collect_set("standardized_name")).alias("skills"))
+
+
 def cooccurrence(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Unordered pairs of distinct skills (a < b) found together in a document, one
     document per path (its latest Bronze row), with the number of such documents.
 
     Every row is matched where it is read; the narrow match rows are then restricted to
     each path's latest row, so texts are never shuffled."""
-    matched = match_keywords(_keyed_documents(bronze), taxonomy_load(taxonomy)).select(
-        "file_path", "ingestion_timestamp", "_content_key", "standardized_name"
-    )
-    latest = keep_latest_rows(matched, bronze)
-    skills = latest.groupBy("file_path").agg(
-        F.array_sort(F.collect_set("standardized_name")).alias("_skills")
-    )
+    skills = document_skills(bronze, taxonomy).withColumnRenamed("skills", "_skills")
     n = F.size("_skills")
     pairs = skills.where(n >= 2).select(
         F.explode(
@@ -151,22 +154,26 @@ JSON_STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+":?'
 JSON_ESCAPE = r"\\(u[0-9a-fA-F]{4}|.)"
 
 
+def terms_in(search_text: Column) -> Column:
+    """The terms of a search text, repeats included: runs of letters, digits, '+' and '#' (two or
+    more) in its string values. Keys are left out, and escapes separate terms."""
+    tokens = F.regexp_extract_all(search_text, F.lit(JSON_STRING_TOKEN), 0)
+    values = F.filter(tokens, lambda t: ~t.endswith('":'))
+    text = F.array_join(F.transform(values, lambda v: F.regexp_replace(v, JSON_ESCAPE, " ")), " ")
+    return F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)
+
+
 def unmatched_terms(bronze: DataFrame, taxonomy: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` terms found in most documents that matched no keyword (one document
-    per path, its latest Bronze row). Terms are runs of letters, digits, '+' and '#'
-    (two or more) in the lower-cased string values of the payload, keys excluded;
-    escapes in the JSON text act as separators. Terms are extracted where each row is
-    read, so only term lists, not texts, reach the shuffle."""
+    per path, its latest Bronze row). Terms are extracted where each row is read, so only
+    term lists, not texts, reach the shuffle."""
     matched = match_keywords(_keyed_documents(bronze), taxonomy_load(taxonomy), "left")
     unmatched = matched.where(F.col("keyword").isNull())
-    tokens = F.regexp_extract_all(F.col("search_text"), F.lit(JSON_STRING_TOKEN), 0)
-    values = F.filter(tokens, lambda t: ~t.endswith('":'))
-    text = F.array_join(F.transform(values, lambda v: F.regexp_replace(v, JSON_ESCAPE, " ")), " ")
     with_terms = unmatched.select(
         "file_path",
         "ingestion_timestamp",
         "_content_key",
-        F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("_terms"),
+        F.array_distinct(terms_in(F.col("search_text"))).alias("_terms"),
     )
     latest = keep_latest_rows(with_terms, bronze).dropDuplicates(["file_path"])
     terms = latest.select("file_path", F.explode("_terms").alias("term"))

@@ -8,21 +8,27 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgauge.functions.levels import seniority_of
+from skillgauge.functions.paths import JSON_EXTENSION, landing_day_of
+from skillgauge.functions.payload import is_single_json, parsed_json, utf8_text
 from skillgauge.operators.audits import content_key, keep_latest_rows
 from skillgauge.operators.bronze_json import valid_payloads, variant_string
 from skillgauge.operators.ingest import classify_files
-from skillgauge.operators.matching import match_keywords, taxonomy_load
+from skillgauge.operators.matching import match_keywords, taxonomy_load, with_search_text, with_seniority
 from skillgauge.session import shared_dir
 
 # Where a record names its role, and where it lists the skills: the first pair present counts.
 ROLE_FIELDS = (("role", "core_skills"), ("titulo", "requisitos"))
 
+# What a role's own name says about its level; names without any of these words state none.
+STATED_LEVEL_RULES = (("Senior", ("senior",)), ("Arquitecto", ("architect", "arquitect")), ("Junior", ("junior",)))
+
 DEMAND_HEADER = "skill_category,skill_name,demand_level,related_roles,emerging_trend"
 # One field and what ends it. A quoted field holds anything, with its quotes doubled.
 CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|((?!")[^,\n]*?))(,|\r?\n|\Z)')
@@ -38,14 +44,15 @@ def skills_in(texts: DataFrame, column: str, taxonomy: DataFrame) -> DataFrame:
     return found.select(column, F.col("standardized_name").alias("skill_name")).distinct()
 
 
-def role_records(bronze: DataFrame) -> DataFrame:
+def role_records(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(file_path, item_index, role, items)``: records that name a role, in each path's latest
-    Bronze row, with the strings of their skill list."""
+    Bronze row, with the strings of their skill list. ``keep`` names further columns of Bronze
+    that each record takes along."""
     parsed = valid_payloads(bronze).withColumn("_content_key", content_key())
     value = F.col("_value")
     elements = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
     records = parsed.select(
-        "file_path", "ingestion_timestamp", "_content_key", F.posexplode(elements).alias("item_index", "_item")
+        "file_path", "ingestion_timestamp", "_content_key", *keep, F.posexplode(elements).alias("item_index", "_item")
     ).withColumn("_record", F.try_variant_get("_item", "$", "map<string,variant>"))
 
     def strings(field: str) -> Column:
@@ -57,34 +64,55 @@ def role_records(bronze: DataFrame) -> DataFrame:
         named = variant_string(F.col("_record")[name])
         role, items = F.coalesce(named, role), F.when(named.isNotNull(), strings(skills)).otherwise(items)
     narrow = records.select(
-        "file_path", "ingestion_timestamp", "_content_key", "item_index", role.alias("role"), items.alias("items")
+        "file_path", "ingestion_timestamp", "_content_key", *keep, "item_index", role.alias("role"), items.alias("items")
     ).where(F.col("role").isNotNull())
     # A Bronze row stored twice gives the same records twice.
     return (
         keep_latest_rows(narrow, bronze)
         .dropDuplicates(["file_path", "item_index"])
-        .select("file_path", "item_index", "role", "items")
+        .select("file_path", "item_index", "role", "items", *keep)
     )
 
 
+def record_skills(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """``(file_path, item_index, role, skill_name)``: the distinct skills each record lists."""
+    listed = records.select("file_path", "item_index", "role", F.explode(F.array_distinct("items")).alias("item"))
+    found = listed.join(skills_in(listed, "item", taxonomy), "item")
+    return found.select("file_path", "item_index", "role", "skill_name").distinct()
+
+
 def role_profiles(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per role and skill: records with the skill, all records of the role, and the share."""
     shared_dir(bronze.sparkSession)
     records = role_records(bronze).checkpoint()
-    listed = records.select("file_path", "item_index", "role", F.explode(F.array_distinct("items")).alias("item"))
-    counts = (
-        listed.join(skills_in(listed, "item", taxonomy), "item")
-        .select("file_path", "item_index", "role", "skill_name")
-        .distinct()
-        .groupBy("role", "skill_name")
-        .agg(F.count("*").alias("records"))
-    )
+    counts = record_skills(records, taxonomy).groupBy("role", "skill_name").agg(F.count("*").alias("records"))
     totals = records.groupBy("role").agg(F.count("*").alias("role_records"))
     return counts.join(totals, "role").select(
         "role", "skill_name", "records", "role_records", (F.col("records") / F.col("role_records")).alias("share")
     )
 
 
+def level_placements(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Records by the level that their role states and the level that their whole file is scored
+    under, with the skills they list and their share of all records that state that level."""
+    shared_dir(bronze.sparkSession)
+    classified = with_seniority(with_search_text(bronze)).drop("search_text")
+    stated = seniority_of(F.lower("role"), STATED_LEVEL_RULES, None)
+    records = (
+        role_records(classified, ("seniority_level",))
+        .select("*", stated.alias("stated_level"), F.col("seniority_level").alias("file_level"))
+        .checkpoint()
+    )
+    skills = record_skills(records, taxonomy).groupBy("file_path", "item_index").agg(F.count("*").alias("skills"))
+    placed = (
+        records.join(skills, ["file_path", "item_index"], "left")
+        .groupBy("stated_level", "file_level")
+        .agg(F.count("*").alias("records"), F.coalesce(F.sum("skills"), F.lit(0)).alias("skill_mentions"))
+    )
+    stating = F.sum("records").over(Window.partitionBy("stated_level"))
+    return placed.withColumn("share", F.col("records") / stating)
+
+
 def guide_roles(content: bytes) -> list[tuple[str | None, str | None, float, str]]:
     """Country, currency, salary and requirements of each role of a salary guide; none if the
     bytes are not well-formed XML or not a guide."""
@@ -191,3 +219,45 @@ def demand_sheets(files: DataFrame) -> DataFrame:
     trend = F.lower("trend")
     emerging = F.when(trend == "true", True).when(trend == "false", False)
     return rows.select(*rows.columns[:6], emerging.alias("emerging_trend"), "reason")
+
+
+def trend_texts(files: DataFrame) -> DataFrame:
+    """``(path, trend)``: what files call a trend. JSON files list trends under keys that end in
+    '_trends', as strings or as objects with a 'trend'; demand sheets mark skills as emerging."""
+    text = F.col("text")
+    reports = (
+        classify_files(files)
+        .where(F.col("file_ext") == JSON_EXTENSION)
+        .select("path", utf8_text(F.col("content")).alias("text"))
+        .where(is_single_json(text))
+        .select("path", parsed_json(text).alias("_value"))
+    )
+    value = F.col("_value")
+    roots = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
+    fields = F.try_variant_get("_root", "$", "map<string,variant>")
+    lists = F.map_values(F.map_filter(fields, lambda key, _: key.endswith("_trends")))
+    named = F.try_variant_get("_item", "$", "map<string,variant>")["trend"]
+    listed = (
+        reports.select("path", F.explode(roots).alias("_root"))
+        .select("path", F.explode(lists).alias("_list"))
+        .select("path", F.explode(F.try_variant_get("_list", "$", "array<variant>")).alias("_item"))
+        .select("path", F.coalesce(variant_string(F.col("_item")), variant_string(named)).alias("trend"))
+    )
+    marked = demand_sheets(files).where("reason IS NULL AND emerging_trend").select("path", F.col("skill_name").alias("trend"))
+    return listed.unionByName(marked).where("trend IS NOT NULL")
+
+
+def emerging_trends(files: DataFrame, taxonomy: DataFrame, silver: DataFrame, root: str) -> DataFrame:
+    """Per skill and month: landing files that call it a trend, and its mentions in Silver."""
+    shared_dir(files.sparkSession)
+    texts = trend_texts(files).checkpoint()
+    month = F.trunc(landing_day_of(F.col("path"), root), "month").alias("month")
+    named = (
+        texts.join(skills_in(texts, "trend", taxonomy), "trend")
+        .groupBy("skill_name", month)
+        .agg(F.count_distinct("path").alias("trend_files"))
+    )
+    mentions = silver.groupBy("skill_name", F.trunc("execution_date", "month").alias("month")).agg(
+        F.count("*").alias("mentions")
+    )
+    return named.join(mentions, ["skill_name", "month"], "left").fillna(0, ["mentions"])

@@ -47,3 +47,11 @@ TAXONOMY_CHANGES = (
 # First day and length of the mention forecast.
 FORECAST_START = dt.date(2026, 3, 22)
 FORECAST_DAYS = 14
+
+# Smallest share and number of documents for a technology stack.
+STACK_SHARE = 0.01
+STACK_DOCUMENTS = 5
+
+# Searches answered from the document index, and the documents listed for each.
+SEARCHES = ("microservicios kafka", "remote payments platform", "banca seguros logística")
+SEARCH_RESULTS = 50

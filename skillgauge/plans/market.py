@@ -1,12 +1,12 @@
-"""Jobs for hiring and training: what roles ask for and pay, the business's demand sheets, and
-what a changed taxonomy would do."""
+"""Jobs for hiring and training: what roles ask for and pay, which skills go together, document
+search, trends, the business's demand sheets, and what a changed taxonomy would do."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgauge.operators import documents, market
+from skillgauge.operators import documents, market, search, stacks
 from skillgauge.plans import defaults as D
 from skillgauge.session import run_folder
 from skillgauge.sources import TableFolder
@@ -19,6 +19,34 @@ def role_skill_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return market.role_profiles(t.bronze(), t.taxonomy())
 
 
+def level_placement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many roles, and skills in them, are scored under another level than they state,
+    because each file gets only one level."""
+    t = TableFolder(spark, folder)
+    return market.level_placements(t.bronze(), t.taxonomy())
+
+
+def technology_stacks(
+    spark: SparkSession, folder: str, min_share=D.STACK_SHARE, min_documents=D.STACK_DOCUMENTS
+) -> DataFrame:
+    """Stacks of three or more skills that documents ask for together, to search for whole profiles."""
+    t = TableFolder(spark, folder)
+    return stacks.technology_stacks(t.bronze(), t.taxonomy(), min_share, min_documents)
+
+
+def document_search(spark: SparkSession, folder: str, queries=D.SEARCHES, results=D.SEARCH_RESULTS) -> DataFrame:
+    """Index all documents once, then answer free-text queries from the index, best first."""
+    index = run_folder(spark, "document_search")
+    search.store_index(TableFolder(spark, folder).bronze(), index)
+    return search.search(spark, index, queries, results)
+
+
+def emerging_trend_tracker(spark: SparkSession, folder: str, root: str = D.LANDING_ROOT) -> DataFrame:
+    """Technologies that landing files call emerging against their real mentions, month by month."""
+    t = TableFolder(spark, folder)
+    return market.emerging_trends(landing_files_all_days(t.landing_files(), root), t.taxonomy(), t.silver(), root)
+
+
 def salary_by_skill(spark: SparkSession, folder: str, root: str = D.LANDING_ROOT) -> DataFrame:
     """What roles asking for each skill pay, per country and currency, from the salary guides."""
     t = TableFolder(spark, folder)
