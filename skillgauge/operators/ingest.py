@@ -29,6 +29,7 @@ from skillgauge.functions.payload import is_single_json, json_or_wrapped, utf8_t
 MEDIA_PLACEHOLDER = "[PROCESSED BY API] External processing requested for "
 
 NOT_UTF8_ERROR = "content is not valid UTF-8 text"
+UNOPENED_ERROR = "file cannot be opened or read to its end"
 
 
 def classify_files(listing: DataFrame) -> DataFrame:

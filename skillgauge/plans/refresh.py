@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 
 from skillgauge import schemas
 from skillgauge.functions.levels import DEFAULT_LEVEL, DEFAULT_LEVEL_RULES
-from skillgauge.functions.paths import bronze_day_of, path_day_token, prefix_day_of
+from skillgauge.functions.paths import bronze_day_of, file_name_of, path_day_token, prefix_day_of
 from skillgauge.functions.payload import is_single_json
 from skillgauge.operators import ingest, matching, quality, scoring
-from skillgauge.sources.landing import landing_files_all_days, landing_scan
+from skillgauge.sources.landing import landing_files_all_days, landing_scan, read_landing_files
 from skillgauge.sources.lake import (
     Lake,
     drop_staging,
@@ -253,12 +253,57 @@ def backfill_bronze(
     return lake.ingest_reports().where(F.col("landing_date").between(F.lit(first), F.lit(last)))
 
 
+def load_folder(lake: Lake, folder: str, root: str, now: dt.datetime) -> DataFrame:
+    """Load all files of all landing days below a real ``folder``, replacing those days in Bronze.
+
+    Paths are recorded as if the files were below ``root``, so a copy of the landing zone can be
+    loaded in its place; give the folder itself if it is no copy.
+
+    Returns one row per file, from the stored tables: ``path``, ``file_name``, ``status`` ('loaded' or
+    'failed'), ``extracted_content`` and, if failed, the ``error``. A file that cannot be opened
+    fails alone. Days that the folder lacks stay as they are."""
+    spark = lake.spark
+    staging = _staging(lake, "folder")
+    recorded = F.concat(F.lit(root.rstrip("/")), F.substring("path", F.lit(len(folder.rstrip("/")) + 1), F.length("path")))
+
+    def files_of_days(files: DataFrame) -> DataFrame:
+        return landing_files_all_days(files.withColumn("path", recorded), root)
+
+    names = files_of_days(read_landing_files(spark, folder)).select("path", "landing_date")
+    names.write.parquet(f"{staging}/names")
+    names = spark.read.parquet(f"{staging}/names")
+    files = files_of_days(read_landing_files(spark, folder, pass_over_unreadable=True))
+    ingest.decode_files(files).write.parquet(f"{staging}/decoded")
+    decoded = spark.read.parquet(f"{staging}/decoded").join(names, ["path", "landing_date"], "left_semi")
+    days = [row[0] for row in names.select("landing_date").distinct().collect()]
+    _write_days(lake, ingest.bronze_rows_from_decoded(decoded, now), days, root)
+    unopened = names.join(decoded.select("path"), "path", "left_anti").withColumn("error", F.lit(ingest.UNOPENED_ERROR))
+    undecoded = decoded.where(~F.col("readable")).withColumn("error", F.lit(ingest.NOT_UTF8_ERROR))
+    columns = [F.col("path").alias("file"), "error", "landing_date"]
+    failures = unopened.select(*columns).unionByName(undecoded.select(*columns))
+    replace_partitions(failures, lake.failures_path, "landing_date", days)
+    drop_staging(spark, staging)
+
+    in_folder = partition_in("landing_date", days)
+    below = f"{root.rstrip('/')}/"
+    loaded = lake.bronze().where((in_folder | F.col("landing_date").isNull()) & F.col("file_path").startswith(below))
+    failed = spark.read.schema(lake.failures_schema).parquet(lake.failures_path).where(in_folder)
+    nothing = F.lit(None).cast("string")
+    return loaded.select(
+        F.col("file_path").alias("path"), "file_name", F.lit("loaded").alias("status"), "extracted_content", nothing.alias("error")
+    ).unionByName(
+        failed.select(
+            F.col("file").alias("path"), file_name_of(F.col("file")).alias("file_name"), F.lit("failed").alias("status"),
+            nothing.alias("extracted_content"), "error",
+        )
+    )
+
+
 def _replace_failure_days(lake: Lake, failures: DataFrame, first: dt.date, last: dt.date) -> None:
     """Replace the failures of the days in [first, last]. Only days that hold failures, before or
     now, are written."""
-    schema = with_partition(schemas.FAILURES, "landing_date", T.DateType())
     day = F.col("landing_date")
-    stored = read_or_empty(lake.spark, lake.failures_path, schema).where(day.between(F.lit(first), F.lit(last)))
+    stored = read_or_empty(lake.spark, lake.failures_path, lake.failures_schema).where(day.between(F.lit(first), F.lit(last)))
     days = [row[0] for row in stored.select(day).distinct().collect()]
     replace_partitions(failures, lake.failures_path, "landing_date", days)
 

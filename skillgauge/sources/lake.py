@@ -238,6 +238,7 @@ class Lake:
         return f"{self.root}/quarantine/{name}"
 
     bronze_schema = with_partition(schemas.BRONZE, "landing_date", T.DateType())
+    failures_schema = with_partition(schemas.FAILURES, "landing_date", T.DateType())
     silver_schema = schemas.SILVER
     dlq_schema = schemas.DLQ
     gold_schema = with_partition(schemas.GOLD, "processed_date", T.DateType())

@@ -35,7 +35,7 @@ def leave_media_unread(files: DataFrame) -> DataFrame:
 
 
 def read_landing_files(
-    spark: SparkSession, root: str, day: dt.date | None = None, skipped: bool = True
+    spark: SparkSession, root: str, day: dt.date | None = None, skipped: bool = True, pass_over_unreadable: bool = False
 ) -> DataFrame:
     """List landing files at any depth.
 
@@ -44,7 +44,8 @@ def read_landing_files(
     Media files are listed without their bytes. Spark's ``binaryFile`` source reads the bulk.
     Empty files and names that start with '_' or '.', which it skips, come from
     :mod:`skillgauge.sources.skipped`; turn them off with ``skipped`` on file systems that
-    pyarrow cannot open.
+    pyarrow cannot open. A file that cannot be read ends the job that asks for its bytes, unless
+    ``pass_over_unreadable`` leaves it out.
     """
     prepare(spark)
     if not path_exists(spark, root):
@@ -55,6 +56,7 @@ def read_landing_files(
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
+        .option("ignoreCorruptFiles", str(pass_over_unreadable).lower())
         .load(location)
     )
     # Paths come with the scheme that the file system reports; give them the root's own.

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from skillgauge.plans import refresh
@@ -157,3 +158,33 @@ def test_empty_and_hidden_files_are_loaded_once(spark, tmp_path):
     failed = spark.read.parquet(streamed.stream_failures_path).collect()
     assert sorted(row.file.rsplit("/", 1)[1] for row in failed) == ["_bad.txt", "sheet.xls"]
     assert not os.path.exists(f"{streamed.root.removeprefix('file:')}/_staging") or not os.listdir(f"{streamed.root.removeprefix('file:')}/_staging")
+
+
+def test_whole_folder_with_odd_files(spark, tmp_path):
+    base, root = landing_zone(tmp_path)
+    write(base, "2026/03/04/archivos/_drafts/año 100%.txt", "café".encode())
+    write(base, "2026/03/04/archivos/.hidden.json", b'{"a": 1}')
+    write(base, "2026/03/04/archivos/empty.txt", b"")
+    write(base, "2026/03/04/elsewhere/left.txt", b"outside of the landing folders")
+    # Hadoop refuses to read a file whose checksum file says something else.
+    write(base, "2026/03/05/archivos/damaged.txt", b"kafka")
+    write(base, "2026/03/05/archivos/.damaged.txt.crc", b"crc\x00\x00\x00\x02\x00" + b"\x01" * 4)
+    lake = Lake(spark, run_folder(spark, "landing-folder"))
+    for _ in range(2):
+        found = {r.path: r for r in refresh.load_folder(lake, root, "s3://zone", NOW).collect()}
+        assert {path.removeprefix("s3://zone/2026/03/"): (r.file_name, r.status) for path, r in found.items()} == {
+            "03/archivos/offer.txt": ("offer.txt", "loaded"),
+            "03/archivos/roles.json": ("roles.json", "loaded"),
+            "03/archivos/nested/deck.PDF": ("deck.PDF", "loaded"),
+            "03/archivos/sheet.xls": ("sheet.xls", "failed"),
+            "04/archivos/other.txt": ("other.txt", "loaded"),
+            "04/archivos/_drafts/año 100%.txt": ("año 100%.txt", "loaded"),
+            "04/archivos/.hidden.json": (".hidden.json", "loaded"),
+            "04/archivos/empty.txt": ("empty.txt", "loaded"),
+            "05/archivos/damaged.txt": ("damaged.txt", "failed"),
+            "05/archivos/.damaged.txt.crc": (".damaged.txt.crc", "loaded"),
+        }
+        assert all((r.error is None) == (r.status == "loaded") == (r.extracted_content is not None) for r in found.values())
+        assert lake.bronze().count() == 8
+    with pytest.raises(FileNotFoundError):
+        refresh.load_folder(lake, root + "-absent", root, NOW)
