@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillgauge.functions.paths import (
@@ -83,9 +83,9 @@ def decode_files(listing: DataFrame) -> DataFrame:
 
 
 def bronze_rows_from_decoded(
-    decoded: DataFrame, now: dt.datetime, placeholder: str = MEDIA_PLACEHOLDER
+    decoded: DataFrame, now: dt.datetime | Column, placeholder: str = MEDIA_PLACEHOLDER
 ) -> DataFrame:
-    """Bronze rows of readable decoded files, stamped with ``now``."""
+    """Bronze rows of readable decoded files, stamped with ``now`` (a time, or a column of times)."""
     content = (
         F.when(
             F.col("route") == ROUTE_MEDIA,

@@ -156,8 +156,9 @@ def _file_name_or_unknown() -> Column:
     return F.coalesce(F.col("file_name"), F.lit(UNKNOWN_FILE)).alias("file_name")
 
 
-def dated_mentions(matches: DataFrame, now: dt.datetime) -> DataFrame:
-    """Silver rows from matched documents that carry ``execution_date``, stamped with ``now``."""
+def dated_mentions(matches: DataFrame, now: dt.datetime | Column) -> DataFrame:
+    """Silver rows from matched documents that carry ``execution_date``, stamped with ``now`` (a time,
+    or a column of times)."""
     return matches.where(F.col("keyword").isNotNull()).select(
         _file_name_or_unknown(),
         F.col("standardized_name").alias("skill_name"),

@@ -80,8 +80,8 @@ def rebuild_daily_counts(lake: Lake) -> None:
     overwrite_table(scoring.daily_counts(lake.silver()), lake.daily_counts_path)
 
 
-def refresh_day_counts(lake: Lake, day: dt.date) -> None:
-    """Replace one day's daily counts, computed from that day's Silver partition alone;
+def refresh_day_counts(lake: Lake, *days: dt.date) -> None:
+    """Replace the daily counts of ``days``, computed from those days' Silver partitions alone;
     a lake without whole daily counts (none yet, or a write that stopped before it marked
     its end) has them built from all of Silver instead. The small
     table is rewritten through a staging folder, since it is read while being replaced."""
@@ -89,9 +89,9 @@ def refresh_day_counts(lake: Lake, day: dt.date) -> None:
     if not path_exists(spark, f"{lake.daily_counts_path}/_SUCCESS"):
         rebuild_daily_counts(lake)
         return
-    day_col = F.col(Lake.SILVER_PARTITION)
-    fresh = scoring.daily_counts(lake.silver().where(day_col == F.lit(day)))
-    kept = lake.daily_counts().where(day_col != F.lit(day))
+    replaced = partition_in(Lake.SILVER_PARTITION, days)
+    fresh = scoring.daily_counts(lake.silver().where(replaced))
+    kept = lake.daily_counts().where(~replaced)
     staging = _staging(lake, "daily-counts")
     kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
     overwrite_table(spark.read.schema(lake.daily_counts_schema).parquet(staging), lake.daily_counts_path)
@@ -218,6 +218,21 @@ def ingest_day(
     return report
 
 
+def store_bronze_days(lake: Lake, rows: DataFrame, decoded: DataFrame, days: Sequence[dt.date], root: str) -> None:
+    """Replace consecutive ``days`` in Bronze with ``rows``, and their failures and reports with those
+    of the ``decoded`` files."""
+    _write_days(lake, rows, days, root)
+    failures = decoded.where(~F.col("readable")).select(
+        F.col("path").alias("file"), F.lit(ingest.NOT_UTF8_ERROR).alias("error"), "landing_date"
+    )
+    _replace_failure_days(lake, failures, days[0], days[-1])
+    span = lake.spark.range(1).select(F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))).alias("landing_date"))
+    reports = span.join(ingest.summary_from_decoded(decoded), "landing_date", "left").fillna(
+        {"status": "success", "processed_count": 0, "failed_count": 0}
+    )
+    replace_partitions(reports.coalesce(1), lake.reports_path, "landing_date", days)
+
+
 def backfill_bronze(
     lake: Lake,
     listing: DataFrame,
@@ -239,16 +254,7 @@ def backfill_bronze(
     staging = _staging(lake, "decoded-span")
     ingest.decode_files(files).write.mode("overwrite").parquet(staging)
     decoded = spark.read.parquet(staging)
-    _write_days(lake, ingest.bronze_rows_from_decoded(decoded, now), days, root)
-    failures = decoded.where(~F.col("readable")).select(
-        F.col("path").alias("file"), F.lit(ingest.NOT_UTF8_ERROR).alias("error"), "landing_date"
-    )
-    _replace_failure_days(lake, failures, first, last)
-    span = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("landing_date"))
-    reports = span.join(ingest.summary_from_decoded(decoded), "landing_date", "left").fillna(
-        {"status": "success", "processed_count": 0, "failed_count": 0}
-    )
-    replace_partitions(reports.coalesce(1), lake.reports_path, "landing_date", days)
+    store_bronze_days(lake, ingest.bronze_rows_from_decoded(decoded, now), decoded, days, root)
     drop_staging(spark, staging)
     return lake.ingest_reports().where(F.col("landing_date").between(F.lit(first), F.lit(last)))
 

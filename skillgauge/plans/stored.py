@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillgauge import schemas
 from skillgauge.operators import ingest, matching, modeling, quality, scoring
 from skillgauge.plans import defaults as D
-from skillgauge.plans import refresh
+from skillgauge.plans import backfill, refresh
 from skillgauge.session import run_folder
 from skillgauge.sources import TableFolder
 from skillgauge.sources.lake import Lake, overwrite_partition, require_filled
@@ -146,6 +146,18 @@ def daily_refresh(
     return lake.gold().select(*schemas.GOLD.fieldNames())
 
 
+def refresh_backfill(
+    spark: SparkSession, folder: str, first=D.SPAN_START, last=D.SPAN_END, root: str = D.LANDING_ROOT
+) -> DataFrame:
+    """Rerun the daily refresh for every landing day of the span; returns the log of its days."""
+    t = TableFolder(spark, folder)
+    lake = _lake(spark, "refresh_backfill")
+    refresh.adopt_bronze(lake, t.bronze(), root)
+    refresh.adopt_silver(lake, t.silver())
+    refresh.adopt_dlq(lake, t.dlq())
+    return backfill.refresh_days(lake, t.landing_files(), t.taxonomy(), root, first, last)
+
+
 def silver_full_rebuild(spark: SparkSession, folder: str, root: str = D.LANDING_ROOT) -> DataFrame:
     """Rebuild Silver and the dead letters from all Bronze history."""
     t = TableFolder(spark, folder)

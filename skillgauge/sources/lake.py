@@ -267,10 +267,10 @@ class Lake:
         )
         pairs.distinct().coalesce(1).write.mode("append").parquet(self.arrivals_path)
 
-    def days_with_arrivals(self, day: dt.date) -> list[dt.date]:
-        """Landing days other than ``day`` that may hold rows ingested on it."""
+    def days_with_arrivals(self, day: dt.date, last: dt.date | None = None) -> list[dt.date]:
+        """Landing days that may hold rows ingested on another day, that being ``day`` or one up to ``last``."""
         pairs = read_or_empty(self.spark, self.arrivals_path, ARRIVALS)
-        found = pairs.where(F.col("ingestion_date") == F.lit(day)).select(self.BRONZE_PARTITION).distinct()
+        found = pairs.where(F.col("ingestion_date").between(F.lit(day), F.lit(last or day))).select(self.BRONZE_PARTITION).distinct()
         return sorted(row[0] for row in found.collect())
 
     def ingest_reports(self) -> DataFrame:
