@@ -237,18 +237,19 @@ def replay_risk(day_files: DataFrame, bronze: DataFrame, root: str) -> DataFrame
     )
 
 
+def awaits_transcript(payload, placeholder: str):
+    """Whether a payload is that of a media file with the placeholder for its text."""
+    is_object = F.regexp_extract(payload, r"^[ \t\r\n]*(.)", 1) == "{"
+    raw_text = _string_field(parsed_json(payload), "raw_text")
+    return F.coalesce(is_single_json(payload) & is_object & raw_text.startswith(placeholder), F.lit(False))
+
+
 def media_backlog(bronze: DataFrame, placeholder: str) -> DataFrame:
     """Catalogued media rows still awaiting transcription, per ingestion day and format."""
     payload = F.col("extracted_content")
-    is_object = F.regexp_extract(payload, r"^[ \t\r\n]*(.)", 1) == "{"
-    value = parsed_json(payload)
-    raw_text = _string_field(value, "raw_text")
-    media = bronze.where(is_single_json(payload) & is_object).select(
-        "file_path",
-        "ingestion_timestamp",
-        raw_text.alias("_raw_text"),
-        _string_field(value, "format").alias("format"),
-    ).where(F.col("_raw_text").startswith(placeholder))
+    media = bronze.where(awaits_transcript(payload, placeholder)).select(
+        "file_path", "ingestion_timestamp", _string_field(parsed_json(payload), "format").alias("format")
+    )
     return media.groupBy(F.to_date("ingestion_timestamp").alias("ingestion_date"), "format").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file_path").alias("files")
     )

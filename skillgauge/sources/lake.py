@@ -222,6 +222,10 @@ class Lake:
     def dlq_path(self) -> str:
         return f"{self.root}/silver/normalized_skills_dlq"
 
+    @property
+    def transcript_skills_path(self) -> str:
+        return f"{self.root}/silver/transcript_skills"
+
     @property
     def daily_counts_path(self) -> str:
         return f"{self.root}/silver/skill_daily_counts"
