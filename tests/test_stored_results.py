@@ -4,6 +4,7 @@ up for the test."""
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -97,7 +98,8 @@ def test_validation_keeps_valid_rows_unchanged(spark):
 def test_scoring_stores_gold_by_date(spark, data_root):
     stored = gold.gold_skills_scoring(spark, os.path.join(data_root, "sf0.001"))
     assert stored.count() > 0
-    assert all("/gold/skills_scoring/processed_date=" in path for path in stored.inputFiles())
+    layout = re.compile(r"/gold/skills_scoring/(first|second)/processed_date=")
+    assert all(layout.search(path) for path in stored.inputFiles())
 
 
 @pytest.mark.parametrize("stop_at", ["replace_partitions", "_rewrite_unfiled", "_replace_failure_days"])
