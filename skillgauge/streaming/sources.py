@@ -30,8 +30,9 @@ def landing_file_stream(
 def table_stream(
     spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
-    """New Parquet files of ``<folder>/<name>.parquet`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """New Parquet files of ``<folder>/<name>.parquet`` as a stream, be it one file or a folder of files."""
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # As a plain path, a stream takes folders only; a pattern may match either.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}[.]parquet")

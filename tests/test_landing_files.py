@@ -113,6 +113,24 @@ def test_silver_stream_handles_each_bronze_row_once(spark, tmp_path):
     assert [(r.file_name, r.error_reason) for r in dead] == [("b.txt", matching.NO_SKILLS_REASON)]
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_tables_of_one_or_many_files_are_streamed_whole(spark, tmp_path, parts):
+    from skillgauge.plans.incremental import silver_stream_normalize
+    from skillgauge.schemas import BRONZE, TAXONOMY
+
+    def store(name, rows, schema):
+        table = spark.createDataFrame(rows, schema)
+        if parts > 1:
+            table.repartition(parts).write.parquet(f"{tmp_path}/{name}.parquet")
+        else:
+            table.toPandas().to_parquet(f"{tmp_path}/{name}.parquet", coerce_timestamps="us")
+
+    store("raw_transcriptions", [(f"{n}.txt", f"file:/zone/{n}.txt", '{"raw_text": "java"}', NOW) for n in range(9)], BRONZE)
+    store("skills_taxonomy", [("java", "Java", "language", "java")], TAXONOMY)
+    found = silver_stream_normalize(spark, str(tmp_path)).collect()
+    assert sorted(tuple(row) for row in found) == [(f"{n}.txt", "Java", "Junior", DAY) for n in range(9)]
+
+
 def test_missing_root_raises_but_missing_day_is_empty(spark, tmp_path):
     import pytest
 
