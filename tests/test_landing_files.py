@@ -115,8 +115,8 @@ def test_silver_stream_handles_each_bronze_row_once(spark, tmp_path):
 
 @pytest.mark.parametrize("parts", [1, 3])
 def test_tables_of_one_or_many_files_are_streamed_whole(spark, tmp_path, parts):
-    from skillgauge.plans.incremental import silver_stream_normalize
-    from skillgauge.schemas import BRONZE, TAXONOMY
+    from skillgauge.plans.incremental import silver_stream_normalize, skill_counts_stream
+    from skillgauge.schemas import BRONZE, SILVER, TAXONOMY
 
     def store(name, rows, schema):
         table = spark.createDataFrame(rows, schema)
@@ -126,9 +126,11 @@ def test_tables_of_one_or_many_files_are_streamed_whole(spark, tmp_path, parts):
             table.toPandas().to_parquet(f"{tmp_path}/{name}.parquet", coerce_timestamps="us")
 
     store("raw_transcriptions", [(f"{n}.txt", f"file:/zone/{n}.txt", '{"raw_text": "java"}', NOW) for n in range(9)], BRONZE)
+    store("normalized_skills", [(f"{n}.txt", "Java", "Junior", DAY, NOW) for n in range(9)], SILVER)
     store("skills_taxonomy", [("java", "Java", "language", "java")], TAXONOMY)
     found = silver_stream_normalize(spark, str(tmp_path)).collect()
     assert sorted(tuple(row) for row in found) == [(f"{n}.txt", "Java", "Junior", DAY) for n in range(9)]
+    assert [tuple(row) for row in skill_counts_stream(spark, str(tmp_path)).collect()] == [("Java", "Junior", 9, NOW)]
 
 
 def test_missing_root_raises_but_missing_day_is_empty(spark, tmp_path):
