@@ -208,3 +208,19 @@ def test_whole_folder_with_odd_files(spark, tmp_path):
         assert lake.bronze().count() == 8
     with pytest.raises(FileNotFoundError):
         refresh.load_folder(lake, root + "-absent", root, NOW)
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    base, root = landing_zone(tmp_path)
+    for n in range(800):
+        write(base, f"2026/03/0{3 + n % 2}/archivos/{n % 7}/{n}.txt", b"kafka")
+    context = spark.sparkContext
+    context.setJobGroup("many-files", "load a folder of many small files")
+    try:
+        loaded = refresh.load_folder(Lake(spark, run_folder(spark, "many-files")), root, root, NOW)
+        assert loaded.where("status = 'loaded'").count() == 804
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
