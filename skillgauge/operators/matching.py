@@ -5,8 +5,8 @@ keyword that is a substring of it is one mention (no word boundaries: 'java' mat
 'javascript'). The document's seniority level comes from ordered phrase rules on the
 same text. Documents with no keyword go to the dead-letter table.
 
-All keywords are searched for at once by one pattern, in the task that reads the text, so
-documents are never shuffled and the number of keywords hardly matters.
+Keywords are searched for in the task that reads the text, so documents are never shuffled. A long
+list is searched for at once by one pattern, so that the number of keywords hardly matters.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 from itertools import groupby
 from os.path import commonprefix
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ NO_SKILLS_REASON = "No relevant Java skills detected"
 INVALID_PAYLOAD_REASON = "Payload is missing or is not valid JSON"
 UNKNOWN_FILE = "UNKNOWN"
 
+# Up to so many keywords, looking for each by itself takes less time than one pattern for all.
+FEW_KEYWORDS = 100
 PUNCTUATION = re.compile(r"[!-/:-@\[-^`{-~]")
 
 
@@ -86,6 +89,21 @@ def keyword_pattern(keywords: list[str]) -> str:
     return f"(?:{'|'.join(branches)})" + ("?" if "" in keywords else "")
 
 
+def contained_keywords(text: Column, keywords: list[str]) -> Column:
+    """The keywords (sorted, distinct, not empty) that ``text`` contains. Of a long list, those that
+    another one found begins with may be missing."""
+    if not keywords:
+        return F.array().cast("array<string>")
+    if len(keywords) > FEW_KEYWORDS:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({keyword_pattern(keywords)}))"), F.lit(1)))
+
+    @F.pandas_udf("array<string>")
+    def contained(texts: pd.Series) -> pd.Series:
+        return pd.Series([[word for word in keywords if word in text] if text is not None else None for text in texts])
+
+    return contained(text)
+
+
 def _with_beginnings(keywords: list[str]) -> list[tuple[str, str]]:
     """Each keyword (sorted, distinct, not empty) with itself and all others that it begins with."""
     pairs, open_keywords = [], []
@@ -102,9 +120,8 @@ def match_keywords(docs: DataFrame, keywords: DataFrame, how: str = "inner") ->
     ``keyword`` and ``standardized_name``. ``how='left'`` keeps unmatched documents with
     NULL keyword. Repeated documents are kept and matched separately.
 
-    One pattern finds the longest keyword at every place of a text; a small table adds the
-    shorter ones that it begins with. The keyword list passes through the driver, and each
-    task holds it, as text and as a pattern.
+    A small table adds the shorter keywords that those found begin with. The keyword list passes
+    through the driver, and each task holds it.
     """
     names = {row.keyword: row.standardized_name for row in keywords.select("keyword", "standardized_name").collect()}
     words = sorted(filter(None, names))
@@ -113,9 +130,7 @@ def match_keywords(docs: DataFrame, keywords: DataFrame, how: str = "inner") ->
         [(longest, keyword, names[keyword]) for longest, keyword in pairs],
         "_longest string, keyword string, standardized_name string",
     )
-    found = F.array().cast("array<string>")
-    if words:
-        found = F.array_distinct(F.regexp_extract_all("search_text", F.lit(f"(?=({keyword_pattern(words)}))"), F.lit(1)))
+    found = contained_keywords(F.col("search_text"), words)
     if "" in names:
         found = F.array_append(found, F.lit(""))
     spread = F.explode_outer if how == "left" else F.explode

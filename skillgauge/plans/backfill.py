@@ -31,6 +31,7 @@ from skillgauge.sources.lake import (
 from skillgauge.sources.landing import landing_files_all_days
 
 RUN_TIME = "INTERVAL 6 HOURS"  # after midnight UTC, when a day's run starts
+SEARCHES_PER_CORE = 4  # tasks that a block's texts are dealt out to
 LOG = (
     "landing_date date, status string, processed_count long, failed_count long, silver_rows long,"
     " dead_letters long, block date"
@@ -75,6 +76,8 @@ def _prepare_block(
     ingest.decode_files(landing_files_all_days(listing, root).where(in_block)).write.mode("overwrite").parquet(f"{work}/decoded")
     loaded = loaded_rows(spark.read.parquet(f"{work}/decoded"), root)
     selected = rows_per_day(lake, loaded, first, last).select("file_name", "extracted_content", "days")
+    # Stored files hold very unequal numbers of texts, and the search takes most of the time.
+    selected = selected.repartition(SEARCHES_PER_CORE * spark.sparkContext.defaultParallelism)
     docs = matching.with_seniority(matching.with_search_text(selected))
     matching.match_keywords(docs, matching.taxonomy_load(taxonomy), "left").select(
         "file_name", F.explode("days").alias("execution_date"), "seniority_level", "keyword", "standardized_name"
