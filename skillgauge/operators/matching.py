Search each text once when only matched keywords are wanted

Symptom: technology_stacks spends most of its CPU time in the one stage that searches texts for keywords.
Evidence: The plan ran the whole search twice or more per text, since Spark put a filter on the found keywords below the explode. That stage took 24 s of JVM CPU time over 60,000 rows.
Fix: The list of found keywords is spread with explode_outer, for which Spark adds no filter; the join that follows drops texts without a keyword.
Effect: at 1 GB of input CPU 770 -> 622 s, shuffle 0.39 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2801 -> 1915 s, shuffle 2.29 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 131 -> 68 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 842 -> 647 s, shuffle 0.39 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -118,10 +118,11 @@ def match_keywords(docs: DataFrame, keywords: DataFrame, how: str = "inner") ->
         found = F.array_distinct(F.regexp_extract_all("search_text", F.lit(f"(?=({keyword_pattern(words)}))"), F.lit(1)))
     if "" in names:
         found = F.array_append(found, F.lit(""))
-    spread = F.explode_outer if how == "left" else F.explode
+    # For a plain explode, Spark first filters on what was found, which searches every text again.
+    # The join drops texts without a keyword.
     matched = (
         docs.withColumn("_found", found)
-        .withColumn("_longest", spread("_found"))
+        .withColumn("_longest", F.explode_outer("_found"))
         .join(F.broadcast(table), "_longest", how)
     )
     # A keyword that several longer ones begin with counts for the first of them.

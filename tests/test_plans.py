@@ -33,6 +33,12 @@ def test_keyword_match_pairs_no_texts_with_keywords_and_moves_none(spark, folder
     assert "hashpartitioning" not in text
 
 
+@pytest.mark.parametrize("job", [bronze.skill_match, bronze.taxonomy_coverage, bronze.document_skill_profile], ids=lambda f: f.__name__)
+def test_each_text_is_searched_once(spark, folder, job):
+    plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_media_catalogue_reads_no_bytes(spark, folder):
     text = plan_text(landing.media_manifest(spark, folder))
     assert "content" not in text.split("ReadSchema:")[1].split("\n")[0]
