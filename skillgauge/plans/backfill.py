Read the landing files once for all blocks of a refresh backfill

Symptom: refresh_backfill reads the whole landing listing again for every 31 days of its span, and each block's match results and decoded files once more for the log.
Evidence: The three blocks each scanned 160,000 listing rows (80,000 files, read once for media and once for texts). The run read 2,763,453 rows in all.
Fix: One pass decodes the files of all open days, stored by block, and each block reads its own part. The log takes its counts from the stored reports, the daily counts and the block's dead letters, and goes through a small shuffle into its one file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1019 -> 941 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.77 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2787 -> 2578 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 22.79 -> 10.66 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 957 -> 1012 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.77 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -2,7 +2,8 @@
 
 Running day after day, each run reads the Bronze that the one before left. Which rows a day's run
 would see follows from their paths and times alone, so a block of days is worked out at once:
-each file is decoded and each text searched once, however many days select it.
+each file is decoded and each text searched once, however many days select it. The files of all
+blocks are decoded in one pass over the landing zone.
 
 A block's results are stored before any table changes. A run that stopped goes on from there, or
 works the block out again if nothing had changed yet.
@@ -14,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skillgauge import schemas
 from skillgauge.functions.paths import landing_day_of
@@ -27,6 +29,7 @@ from skillgauge.sources.lake import (
     read_or_empty,
     replace_partitions,
     require_filled,
+    with_partition,
 )
 from skillgauge.sources.landing import landing_files_all_days
 
@@ -67,14 +70,20 @@ def rows_per_day(lake: Lake, loaded: DataFrame, first: dt.date, last: dt.date) -
     return rows.withColumn("days", selected).where(F.size("days") > 0)
 
 
+def _decode_blocks(files: DataFrame, first: dt.date, last: dt.date, days_at_once: int, path: str) -> None:
+    """Decode the files of the days from ``first`` to ``last`` and store them by the first day of their block."""
+    since_block = F.pmod(F.date_diff("landing_date", F.lit(first)), F.lit(days_at_once))
+    span = files.where(F.col("landing_date").between(F.lit(first), F.lit(last)))
+    decoded = ingest.decode_files(span).withColumn("block", F.date_sub("landing_date", since_block))
+    decoded.write.mode("overwrite").partitionBy("block").parquet(path)
+
+
 def _prepare_block(
-    lake: Lake, listing: DataFrame, taxonomy: DataFrame, root: str, first: dt.date, last: dt.date, work: str
+    lake: Lake, decoded: DataFrame, taxonomy: DataFrame, root: str, first: dt.date, last: dt.date, work: str
 ) -> None:
     """Work out what the days from ``first`` to ``last`` load, find and miss, without changing a table."""
     spark = lake.spark
-    in_block = F.col("landing_date").between(F.lit(first), F.lit(last))
-    ingest.decode_files(landing_files_all_days(listing, root).where(in_block)).write.mode("overwrite").parquet(f"{work}/decoded")
-    loaded = loaded_rows(spark.read.parquet(f"{work}/decoded"), root)
+    loaded = loaded_rows(decoded, root)
     selected = rows_per_day(lake, loaded, first, last).select("file_name", "extracted_content", "days")
     # Stored files hold very unequal numbers of texts, and the search takes most of the time.
     selected = selected.repartition(SEARCHES_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -84,7 +93,8 @@ def _prepare_block(
     ).write.mode("overwrite").parquet(f"{work}/matches")
     dead = matching.dated_dead_letters(spark.read.parquet(f"{work}/matches"))
     earlier = lake.dlq().where(F.col("execution_date").between(F.lit(first), F.lit(last))).select(*dead.columns)
-    earlier.unionByName(dead).write.mode("overwrite").parquet(f"{work}/dead_letters")
+    added = earlier.withColumn("added", F.lit(False)).unionByName(dead.withColumn("added", F.lit(True)))
+    added.write.mode("overwrite").parquet(f"{work}/dead_letters")
 
 
 def loaded_rows(decoded: DataFrame, root: str) -> DataFrame:
@@ -94,11 +104,10 @@ def loaded_rows(decoded: DataFrame, root: str) -> DataFrame:
     return rows.withColumn("landed", landing_day_of(F.col("file_path"), root))
 
 
-def _store_block(lake: Lake, root: str, first: dt.date, last: dt.date, work: str) -> None:
+def _store_block(lake: Lake, decoded: DataFrame, root: str, first: dt.date, last: dt.date, work: str) -> None:
     """Bring all tables to what a prepared block says. Each step replaces whole days, so it can be repeated."""
     spark = lake.spark
     days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
-    decoded = spark.read.parquet(f"{work}/decoded")
     matches = spark.read.parquet(f"{work}/matches")
     lasting = loaded_rows(decoded, root).where(~removed_by(F.lit(last), first))
     refresh.store_bronze_days(lake, lasting.drop("landed"), decoded, days, root)
@@ -108,7 +117,18 @@ def _store_block(lake: Lake, root: str, first: dt.date, last: dt.date, work: str
         require_filled(silver, schemas.SILVER_REQUIRED, "silver"), lake.silver_path, Lake.SILVER_PARTITION, days
     )
     refresh.refresh_day_counts(lake, *days)
-    replace_partitions(spark.read.parquet(f"{work}/dead_letters"), lake.dlq_path, Lake.DLQ_PARTITION, days)
+    dead = spark.read.parquet(f"{work}/dead_letters").drop("added")
+    replace_partitions(dead, lake.dlq_path, Lake.DLQ_PARTITION, days)
+
+
+def _block_log(lake: Lake, first: dt.date, last: dt.date, work: str) -> DataFrame:
+    """What a stored block did on each of its days, from the small tables that it left."""
+    day = F.col("execution_date").alias("landing_date")
+    found = lake.daily_counts().groupBy(day).agg(F.sum("mentions").alias("silver_rows"))
+    dead = lake.spark.read.parquet(f"{work}/dead_letters").groupBy(day).agg(F.count_if("added").alias("dead_letters"))
+    reports = lake.ingest_reports().where(F.col("landing_date").between(F.lit(first), F.lit(last)))
+    log = reports.join(found, "landing_date", "left").join(dead, "landing_date", "left")
+    return log.fillna(0, ["silver_rows", "dead_letters"])
 
 
 def refresh_days(
@@ -125,28 +145,31 @@ def refresh_days(
 
     Returns the log that ``run`` keeps of its finished days: status, files loaded and set aside, rows put
     into Silver and dead letters added. Called again with the same ``run``, the job goes on after the
-    last finished day; a new name starts over. ``days_at_once`` bounds the days worked out in one pass."""
+    last finished day; a new name starts over. ``days_at_once`` bounds the days worked out in one pass;
+    the decoded files of all unfinished days are kept until the end."""
     spark = lake.spark
     lake.ensure_tables()
     base = f"{lake.root}/runs/{run}"
-    log_path = f"{base}/log"
+    log_path, decoded_path = f"{base}/log", f"{base}/decoded"
+    files = landing_files_all_days(listing, root)
+    decoded_schema = with_partition(ingest.decode_files(files).schema, "block", T.DateType())
+    decoded_all = False
     finished = read_or_empty(spark, log_path, LOG).agg(F.max("landing_date")).first()[0]
     start = finished + dt.timedelta(1) if finished else first
     while start <= last:
         end = min(start + dt.timedelta(days_at_once - 1), last)
         work = f"{base}/{start}"
-        if not path_exists(spark, f"{work}/dead_letters/_SUCCESS"):
-            _prepare_block(lake, listing, taxonomy, root, start, end, work)
-        _store_block(lake, root, start, end, work)
-        span = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("landing_date"))
-        found = spark.read.parquet(f"{work}/matches").groupBy(F.col("execution_date").alias("landing_date")).agg(
-            F.count("keyword").alias("silver_rows"), F.count_if(F.col("keyword").isNull()).alias("dead_letters")
-        )
-        files = ingest.summary_from_decoded(spark.read.parquet(f"{work}/decoded"))
-        counts = ["processed_count", "failed_count", "silver_rows", "dead_letters"]
-        log = span.join(files, "landing_date", "left").join(found, "landing_date", "left").fillna(0, counts)
-        log.fillna("success", ["status"]).coalesce(1).write.mode("overwrite").parquet(f"{log_path}/block={start}")
+        prepared = path_exists(spark, f"{work}/dead_letters/_SUCCESS")
+        if not prepared and not decoded_all:
+            _decode_blocks(files, start, last, days_at_once, decoded_path)
+            decoded_all = True
+        decoded = spark.read.schema(decoded_schema).parquet(decoded_path).where(F.col("block") == F.lit(start)).drop("block")
+        if not prepared:
+            _prepare_block(lake, decoded, taxonomy, root, start, end, work)
+        _store_block(lake, decoded, root, start, end, work)
+        _block_log(lake, start, end, work).repartition(1).write.mode("overwrite").parquet(f"{log_path}/block={start}")
         drop_staging(spark, work)
         start = end + dt.timedelta(1)
+    drop_staging(spark, decoded_path)
     refresh.refresh_gold(lake)
     return read_or_empty(spark, log_path, LOG).drop("block")

@@ -108,3 +108,19 @@ def test_goes_on_after_stops(spark, listing, taxonomy, day_after_day, monkeypatc
         log = backfill.refresh_days(lake, listing, taxonomy, ROOT, FIRST, LAST, days_at_once=3)
         assert sorted(tuple(row) for row in log.collect()) == day_after_day[1]
         assert contents(lake) == day_after_day[0]
+
+
+def test_landing_files_are_read_once_for_all_blocks(spark, listing, taxonomy):
+    looks = []
+    for days_at_once in (1, 4):
+        seen = spark.sparkContext.accumulator(0)
+
+        @F.udf("string")
+        def looked_at(path, seen=seen):
+            seen.add(1)
+            return path
+
+        watched = listing.withColumn("path", looked_at("path"))
+        backfill.refresh_days(new_lake(spark), watched, taxonomy, ROOT, FIRST, LAST, days_at_once=days_at_once)
+        looks.append(seen.value)
+    assert looks[0] == looks[1] > 0
